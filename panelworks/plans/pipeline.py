@@ -1,0 +1,63 @@
+"""The lazy audit pipeline shared by the named queries.
+
+raw observations -> current values -> dense panel -> forward-filled panel.
+Each stage is a lazy DataFrame; nothing runs until a query's result is used.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from panelworks.operators import observations as obs_ops
+from panelworks.operators import panel as panel_ops
+from panelworks.sources.tables import PanelTables, load_tables
+from panelworks.spec import DEFAULT_GRID, DEFAULT_INDEX, DEFAULT_WINDOWS, GridSpec, IndexSpec, PanelWindows
+
+
+@dataclass
+class Pipeline:
+    """Lazy stages of the audit flow over one panel folder."""
+
+    tables: PanelTables
+    grid_spec: GridSpec = DEFAULT_GRID
+    windows: PanelWindows = DEFAULT_WINDOWS
+    index_spec: IndexSpec = DEFAULT_INDEX
+
+    @cached_property
+    def current(self) -> DataFrame:
+        t = self.tables
+        return obs_ops.current_observations(t.observations, t.areas, t.indicators, self.grid_spec)
+
+    @cached_property
+    def grid_with_names(self) -> DataFrame:
+        t = self.tables
+        return panel_ops.build_grid(
+            t.areas, t.indicators, self.grid_spec.first_year, self.grid_spec.last_year, with_short_name=True
+        )
+
+    @cached_property
+    def grid(self) -> DataFrame:
+        return self.grid_with_names.select(*panel_ops.GRID_COLUMNS)
+
+    @cached_property
+    def panel_with_names(self) -> DataFrame:
+        return panel_ops.complete_panel(self.grid_with_names, self.current)
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        return self.panel_with_names.select(*panel_ops.PANEL_COLUMNS)
+
+    @cached_property
+    def clean_with_names(self) -> DataFrame:
+        return panel_ops.clean_panel(self.panel_with_names, self.windows, keep_short_name=True)
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return self.clean_with_names.select(*panel_ops.CLEAN_COLUMNS)
+
+
+def pipeline(spark: SparkSession, folder: str, **specs) -> Pipeline:
+    return Pipeline(load_tables(spark, folder), **specs)
