@@ -61,3 +61,46 @@ class Pipeline:
 
 def pipeline(spark: SparkSession, folder: str, **specs) -> Pipeline:
     return Pipeline(load_tables(spark, folder), **specs)
+
+
+@dataclass
+class IndexPipeline(Pipeline):
+    """The audit stages plus the wide table, scaling and indices."""
+
+    @cached_property
+    def wide(self) -> DataFrame:
+        from panelworks.operators.index import pivot_wide
+
+        return pivot_wide(self.clean_with_names)
+
+    @cached_property
+    def bounds(self) -> dict:
+        from panelworks.operators.index import fit_bounds
+
+        return fit_bounds(self.wide)
+
+    @cached_property
+    def scaled(self) -> DataFrame:
+        from panelworks.operators.index import minmax_normalize
+
+        return minmax_normalize(self.wide, bounds=self.bounds)
+
+    @cached_property
+    def indexed(self) -> DataFrame:
+        from panelworks.operators.index import weighted_index
+
+        return weighted_index(self.scaled, self.index_spec)
+
+    @cached_property
+    def index(self) -> DataFrame:
+        from panelworks.operators.index import index_table
+
+        return index_table(self.indexed)
+
+    def snapshot(self, index: DataFrame | None = None) -> DataFrame:
+        src = self.index if index is None else index
+        return src.where(src["year"] == self.windows.snapshot_year)
+
+
+def index_pipeline(spark: SparkSession, folder: str, **specs) -> IndexPipeline:
+    return IndexPipeline(load_tables(spark, folder), **specs)
