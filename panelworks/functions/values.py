@@ -3,8 +3,13 @@
 Delivered values are text.  A value is a plain decimal number with an
 optional sign, decimals and exponent, possibly wrapped in white space.
 Everything else (``..``, ``NaN``, empty text, infinities, hexadecimal or
-Java-style ``1.5d`` literals) is missing.  The pattern gate matters: a bare
-``try_cast`` would accept ``NaN``, ``Infinity``, ``0x1p3`` and ``1.5d``.
+Java-style ``1.5d`` literals) is missing.  A bare ``try_cast`` would accept
+``NaN``, ``Infinity``, ``0x1p3`` and ``1.5d``, so parsing first checks that
+the text uses only the characters of a decimal number (a ``translate`` that
+deletes them must leave nothing) and lets the cast reject malformed
+arrangements such as ``1e`` or ``1.2.3``.  That gate is a per-character
+mapping, several times cheaper than a regular expression on the largest
+table.
 """
 
 from __future__ import annotations
@@ -20,9 +25,17 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+# White space removed around delivered text: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+BLANKS = " \t\n\r\f\u000b"
+
+# The only characters a decimal number may use.
+DECIMAL_CHARS = "0123456789+-.eE"
+
+
 def strip_blanks(text: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(BLANKS))
 
 
 def is_decimal_text(text: Column) -> Column:
@@ -36,7 +49,8 @@ def parse_decimal(text: Column) -> Column:
     Overflowing exponents (``1e999``) read as infinity and are missing too.
     """
     trimmed = strip_blanks(text)
-    number = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+    only_number_chars = F.translate(trimmed, DECIMAL_CHARS, "") == F.lit("")
+    number = F.when(only_number_chars, trimmed.try_cast("double"))
     return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 

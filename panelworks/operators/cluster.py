@@ -52,8 +52,21 @@ def nearest_centre(centres: list[tuple[float, ...]], features=FEATURES) -> Colum
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
+def seed_centres(points: DataFrame, k: int, descending: bool = False, features=FEATURES) -> list[tuple[float, ...]]:
+    """Feature values of the ``k`` complete points with the smallest (or largest) area codes.
+
+    A distributed top-k: each partition keeps its own k candidates and only
+    those k rows reach the driver.
+    """
+    order = F.col("area_code").desc() if descending else F.col("area_code").asc()
+    rows = _complete(points, features).orderBy(order).limit(k).select(*features).collect()
+    return [tuple(float(r[f]) for f in features) for r in rows]
+
+
 def assign_to_centres(points: DataFrame, centres: list[tuple[float, ...]], features=FEATURES) -> DataFrame:
     """Add ``cluster`` = nearest centre for points with every feature, NULL otherwise."""
+    if not centres:
+        return points.withColumn("cluster", F.lit(None).cast("int"))
     complete = None
     for f in features:
         c = F.col(f).isNotNull()
@@ -92,6 +105,8 @@ def prepared_points(points: DataFrame, features=FEATURES) -> DataFrame:
 def kmeans_sweep(vectors: DataFrame, spec: KMeansSpec = DEFAULT_KMEANS) -> list[SeedFit]:
     """Fit one model per seed and record its within-cluster sum of squares."""
     fits = []
+    if vectors.limit(1).count() == 0:
+        return fits
     for seed in spec.seeds:
         model = KMeans(k=spec.k, maxIter=spec.max_iter, seed=seed, featuresCol="features").fit(vectors)
         fits.append(SeedFit(seed, float(model.summary.trainingCost), int(model.summary.numIter), model))

@@ -18,8 +18,9 @@ SERIES_ATTRS = ["area_name", "is_benchmark", "indicator_name", "indicator_group"
 def coverage_by_series(panel: DataFrame) -> DataFrame:
     """Per area and indicator: cell counts, the missing years and the coverage rate."""
     has_value = F.col("value").isNotNull()
-    agg = panel.groupBy("area_code", "indicator_code").agg(
-        *[F.any_value(c).alias(c) for c in SERIES_ATTRS],
+    # Attributes depend on the series key alone; grouping by them keeps the
+    # aggregation hash-based.
+    agg = panel.groupBy("area_code", "indicator_code", *SERIES_ATTRS).agg(
         F.count(F.lit(1)).alias("total_years"),
         F.count_if(has_value).alias("available_years"),
         F.sort_array(F.collect_list(F.when(~has_value, F.col("year")))).alias("missing_years"),
@@ -50,9 +51,7 @@ def coverage_by_area(panel: DataFrame) -> DataFrame:
     coverage first, then area code.
     """
     has_value = F.col("value").isNotNull()
-    agg = panel.groupBy("area_code").agg(
-        F.any_value("area_name").alias("area_name"),
-        F.any_value("is_benchmark").alias("is_benchmark"),
+    agg = panel.groupBy("area_code", "area_name", "is_benchmark").agg(
         F.count(F.lit(1)).alias("total_data_points"),
         F.count_if(has_value).alias("available_data_points"),
     )
@@ -104,9 +103,7 @@ def residual_missing(clean: DataFrame) -> DataFrame:
 
 def coverage_after_cleaning(clean: DataFrame) -> DataFrame:
     """Per index indicator: rows, cells still missing, filled cells and the clean coverage rate."""
-    agg = clean.groupBy("indicator_code").agg(
-        F.any_value("indicator_group").alias("indicator_group"),
-        F.any_value("indicator_name").alias("indicator_name"),
+    agg = clean.groupBy("indicator_code", "indicator_group", "indicator_name").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("value_cleaned").isNull()).alias("missing_after_cleaning"),
         F.count_if(F.col("was_imputed")).alias("imputed_values"),

@@ -1,14 +1,14 @@
 """Wide table, min-max scaling and the composite indices.
 
 The scaling bounds are one global aggregate over the wide table (all eight
-variables in one pass); the sixteen resulting numbers are folded into the
-plan as literals, so every row is scaled with the same bounds and the
-scaling step needs neither a join nor a second shuffle.
+variables in one pass).  Its single row is broadcast back to the wide rows,
+so every row is scaled with the same bounds, the plan stays lazy and the
+wide table is not shuffled again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.spec import DEFAULT_INDEX, INDEX_COLUMNS, VARIABLES, IndexSpec
@@ -25,44 +25,52 @@ def pivot_wide(clean: DataFrame, variables: tuple[str, ...] = VARIABLES) -> Data
     """
     present = clean.where(F.col("value_cleaned").isNotNull() & F.col("short_name").isin(list(variables)))
     aggs = [F.max(F.when(F.col("short_name") == v, F.col("value_cleaned"))).alias(v) for v in variables]
-    wide = present.groupBy("area_code", "year").agg(
-        F.any_value("area_name").alias("area_name"), F.any_value("is_benchmark").alias("is_benchmark"), *aggs
-    )
+    # Name and flag depend on the area alone; as grouping keys they keep the
+    # aggregation hash-based (a string aggregate would force a sort).
+    wide = present.groupBy("area_code", "area_name", "is_benchmark", "year").agg(*aggs)
     return wide.select(*WIDE_KEYS, *variables)
 
 
-def fit_bounds(wide: DataFrame, variables: tuple[str, ...] = VARIABLES) -> dict[str, tuple[float | None, float | None]]:
-    """Smallest and largest non-null value of each variable over all rows (one aggregate)."""
+def bounds_row(wide: DataFrame, variables: tuple[str, ...] = VARIABLES) -> DataFrame:
+    """One row: ``min_<v>`` and ``max_<v>`` of every variable over all rows, in a single aggregate."""
     aggs = [F.min(v).alias(f"min_{v}") for v in variables] + [F.max(v).alias(f"max_{v}") for v in variables]
-    row = wide.agg(*aggs).collect()[0]
-    return {v: (row[f"min_{v}"], row[f"max_{v}"]) for v in variables}
+    return wide.agg(*aggs)
 
 
-def scaled(column: str, bounds: tuple[float | None, float | None]) -> Column:
+def scaled(column: str) -> Column:
     """``(v - min) / (max - min)``; NULL when the variable is constant or has no value."""
-    lo, hi = bounds
-    if lo is None or hi is None or hi == lo:
-        return F.lit(None).cast("double")
-    return (F.col(column) - F.lit(lo)) / F.lit(hi - lo)
+    lo, hi = F.col(f"min_{column}"), F.col(f"max_{column}")
+    return F.when(hi > lo, (F.col(column) - lo) / (hi - lo))
+
 
+def minmax_normalize(wide: DataFrame, variables: tuple[str, ...] = VARIABLES, bounds: DataFrame | None = None) -> DataFrame:
+    """Add ``<v>_n`` for each variable, with bounds pooled over every row of ``wide``.
 
-def minmax_normalize(
-    wide: DataFrame, variables: tuple[str, ...] = VARIABLES, bounds: dict | None = None
-) -> DataFrame:
-    """Add ``<v>_n`` for each variable, with bounds pooled over every row of ``wide``."""
-    bounds = bounds if bounds is not None else fit_bounds(wide, variables)
-    return wide.select(*wide.columns, *[scaled(v, bounds[v]).alias(f"{v}_n") for v in variables])
+    The bounds are a global aggregate, so exactly one row: it is broadcast
+    and joined to every row without a shuffle of ``wide``.  Spark reuses the
+    exchange that built ``wide`` for both branches.
+    """
+    bounds = bounds if bounds is not None else bounds_row(wide, variables)
+    joined = wide.crossJoin(F.broadcast(bounds))
+    return joined.select(*wide.columns, *[scaled(v).alias(f"{v}_n") for v in variables])
 
 
-def normalization_metadata(
-    spark: SparkSession, bounds: dict, indicators: DataFrame, spec: IndexSpec = DEFAULT_INDEX
-) -> DataFrame:
+def normalization_metadata(bounds: DataFrame, indicators: DataFrame, spec: IndexSpec = DEFAULT_INDEX) -> DataFrame:
     """Per variable: fitted bounds, method, direction note and the index it feeds."""
     use = dict(spec.index_use)
-    rows = [(v, lo, hi, "min-max", use.get(v)) for v, (lo, hi) in bounds.items()]
-    fitted = spark.createDataFrame(
-        rows, "variable string, min_value double, max_value double, normalization string, index_use string"
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(v).alias("variable"),
+                F.col(f"min_{v}").cast("double").alias("min_value"),
+                F.col(f"max_{v}").cast("double").alias("max_value"),
+                F.lit("min-max").alias("normalization"),
+                F.lit(use.get(v)).cast("string").alias("index_use"),
+            )
+            for v in VARIABLES
+        ]
     )
+    fitted = bounds.select(F.explode(rows).alias("_r")).select("_r.*")
     notes = indicators.where(F.col("short_name").isNotNull()).select(
         F.col("short_name").alias("variable"), "direction"
     )

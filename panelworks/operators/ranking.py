@@ -80,9 +80,7 @@ def rank_stability(variants: DataFrame, spec: IndexSpec = DEFAULT_INDEX, per_yea
 def period_average(index: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Per-area means of the index columns over ``first_year..last_year``, ignoring NULL."""
     rows = index.where(F.col("year").between(first_year, last_year))
-    return rows.groupBy("area_code").agg(
-        F.any_value("area_name").alias("area_name"),
-        F.any_value("is_benchmark").alias("is_benchmark"),
+    return rows.groupBy("area_code", "area_name", "is_benchmark").agg(
         *[F.avg(c).alias(f"{c}_avg") for c in INDEX_COLUMNS],
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelworks.operators import coverage as cov_ops
 from panelworks.operators import observations as obs_ops
-from panelworks.plans.pipeline import pipeline
+from panelworks.plans.stages import audit_stages
 from panelworks.sources.tables import load_tables
 
 
@@ -29,7 +29,7 @@ def orphan_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_observations(spark: SparkSession, folder: str) -> DataFrame:
     """One current value per grid cell, latest delivery winning."""
-    return pipeline(spark, folder).current
+    return audit_stages(spark, folder).current
 
 
 def map_indicator_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,67 +56,67 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Every area x indicator x year cell of 2015-2025."""
-    return pipeline(spark, folder).grid
+    return audit_stages(spark, folder).grid
 
 
 def complete_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The dense panel: every grid cell with its current value or an explicit missing flag."""
-    return pipeline(spark, folder).panel
+    return audit_stages(spark, folder).panel
 
 
 def build_clean_panel_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The forward-filled 2015-2024 panel of the eight index indicators (lazy, no writes)."""
-    return pipeline(spark, folder).clean
+    return audit_stages(spark, folder).clean
 
 
 def coverage_by_series(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of each series over the whole grid, 2015-2025."""
-    return cov_ops.coverage_by_series(pipeline(spark, folder).panel)
+    return cov_ops.coverage_by_series(audit_stages(spark, folder).panel)
 
 
 def coverage_by_series_window(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of each series over the analysis window, 2015-2024."""
-    p = pipeline(spark, folder)
+    p = audit_stages(spark, folder)
     w = p.windows
     return cov_ops.coverage_by_series(p.panel.where(F.col("year").between(w.analysis_first, w.analysis_last)))
 
 
 def coverage_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Overall coverage of each area over all indicators and grid years, in report order."""
-    return cov_ops.coverage_by_area(pipeline(spark, folder).panel)
+    return cov_ops.coverage_by_area(audit_stages(spark, folder).panel)
 
 
 def coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of each grid year over all areas and indicators."""
-    return cov_ops.coverage_by_year(pipeline(spark, folder).panel)
+    return cov_ops.coverage_by_year(audit_stages(spark, folder).panel)
 
 
 def missing_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells of the analysis window before filling."""
-    p = pipeline(spark, folder)
+    p = audit_stages(spark, folder)
     return cov_ops.missing_cells(p.panel, p.windows.analysis_first, p.windows.analysis_last)
 
 
 def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of the cleaned panel filled from an earlier year."""
-    return cov_ops.imputation_audit(pipeline(spark, folder).clean)
+    return cov_ops.imputation_audit(audit_stages(spark, folder).clean)
 
 
 def residual_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of the cleaned panel still missing after filling."""
-    return cov_ops.residual_missing(pipeline(spark, folder).clean)
+    return cov_ops.residual_missing(audit_stages(spark, folder).clean)
 
 
 def coverage_after_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Per index indicator: completeness of the cleaned panel and filled values."""
-    return cov_ops.coverage_after_cleaning(pipeline(spark, folder).clean)
+    return cov_ops.coverage_after_cleaning(audit_stages(spark, folder).clean)
 
 
 def series_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Gap classes of every index series beside its observed count."""
-    return cov_ops.series_gap_profile(pipeline(spark, folder).clean)
+    return cov_ops.series_gap_profile(audit_stages(spark, folder).clean)
 
 
 def audit_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Decision-summary lines for filled and still-missing cells."""
-    return cov_ops.audit_lines(pipeline(spark, folder).clean)
+    return cov_ops.audit_lines(audit_stages(spark, folder).clean)

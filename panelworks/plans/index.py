@@ -9,7 +9,7 @@ from panelworks.operators import index as idx_ops
 from panelworks.operators import quantiles as q_ops
 from panelworks.operators import ranking as rank_ops
 from panelworks.operators.observations import coerce_values
-from panelworks.plans.pipeline import index_pipeline
+from panelworks.plans.stages import index_stages
 from panelworks.sources.tables import load_tables
 from panelworks.spec import VARIABLES
 
@@ -18,85 +18,85 @@ DEFAULT_TREND_AREAS = ("XLA", "XNH")
 
 def pivot_wide(spark: SparkSession, folder: str) -> DataFrame:
     """One row per area and year with the eight cleaned variables as columns."""
-    return index_pipeline(spark, folder).wide
+    return index_stages(spark, folder).wide
 
 
 def minmax_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """The eight variables min-max scaled with bounds pooled over all areas and years."""
-    scaled = index_pipeline(spark, folder).scaled
+    scaled = index_stages(spark, folder).scaled
     return scaled.select("area_code", "year", *[f"{v}_n" for v in VARIABLES])
 
 
 def normalization_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted scaling bounds, method, direction note and index use of each variable."""
-    p = index_pipeline(spark, folder)
-    return idx_ops.normalization_metadata(spark, p.bounds, p.tables.indicators, p.index_spec)
+    p = index_stages(spark, folder)
+    return idx_ops.normalization_metadata(p.bounds, p.tables.indicators, p.index_spec)
 
 
 def area_year_index_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The area-year index table (lazy, no writes)."""
-    return index_pipeline(spark, folder).index
+    return index_stages(spark, folder).index
 
 
 def column_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Minimum, maximum and missing count of every scaled variable and index column."""
-    return idx_ops.column_ranges(index_pipeline(spark, folder).indexed)
+    return idx_ops.column_ranges(index_stages(spark, folder).indexed)
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values of every column of the wide table."""
-    return idx_ops.null_counts(index_pipeline(spark, folder).wide)
+    return idx_ops.null_counts(index_stages(spark, folder).wide)
 
 
 def top_k_raw_values(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 area-years with the highest raw mobile subscription value."""
-    return idx_ops.top_k(index_pipeline(spark, folder).scaled, "mobile_sub", 15)
+    return idx_ops.top_k(index_stages(spark, folder).scaled, "mobile_sub", 15)
 
 
 def period_average(spark: SparkSession, folder: str) -> DataFrame:
     """Per-area means of the seven index columns over 2019-2024."""
-    p = index_pipeline(spark, folder)
+    p = index_stages(spark, folder)
     return rank_ops.period_average(p.index, p.windows.average_first, p.windows.average_last)
 
 
 def regional_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly mean EVI, DRI and gap of non-benchmark areas, per region."""
-    p = index_pipeline(spark, folder)
+    p = index_stages(spark, folder)
     return rank_ops.regional_trend(p.index, p.tables.areas)
 
 
 def area_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Year-by-year EVI, DRI and gap of the two reference areas."""
-    return rank_ops.area_trend(index_pipeline(spark, folder).index, list(DEFAULT_TREND_AREAS))
+    return rank_ops.area_trend(index_stages(spark, folder).index, list(DEFAULT_TREND_AREAS))
 
 
 def period_ranking_gap(spark: SparkSession, folder: str) -> DataFrame:
     """All areas of the snapshot year by risk gap, largest first."""
-    p = index_pipeline(spark, folder)
+    p = index_stages(spark, folder)
     return rank_ops.period_ranking(p.index, p.windows.snapshot_year, "risk_gap")
 
 
 def period_ranking_evi(spark: SparkSession, folder: str) -> DataFrame:
     """All areas of the snapshot year by employment vulnerability, largest first."""
-    p = index_pipeline(spark, folder)
+    p = index_stages(spark, folder)
     return rank_ops.period_ranking(p.index, p.windows.snapshot_year, "evi_main")
 
 
 def period_ranking_dri(spark: SparkSession, folder: str) -> DataFrame:
     """All areas of the snapshot year by digital readiness, largest first."""
-    p = index_pipeline(spark, folder)
+    p = index_stages(spark, folder)
     return rank_ops.period_ranking(p.index, p.windows.snapshot_year, "dri")
 
 
 def rank_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot-year risk-gap ranks under the main and robustness weightings."""
-    p = index_pipeline(spark, folder)
+    p = index_stages(spark, folder)
     return rank_ops.rank_variants_report(p.snapshot(), p.index_spec)
 
 
 def rank_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the snapshot ranking is stable under the robustness weightings."""
-    p = index_pipeline(spark, folder)
+    p = index_stages(spark, folder)
     return rank_ops.rank_stability(rank_ops.rank_variants(p.snapshot(), p.index_spec), p.index_spec)
 
 
@@ -107,7 +107,7 @@ def _window_index(p) -> DataFrame:
 
 def rank_variants_all_years(spark: SparkSession, folder: str) -> DataFrame:
     """Main and robustness risk-gap ranks within every year of the window."""
-    p = index_pipeline(spark, folder)
+    p = index_stages(spark, folder)
     out = rank_ops.rank_variants(_window_index(p), p.index_spec, per_year=True)
     return out.select(
         "area_code", "year", "rank_main", "rank_robust_010", "rank_robust_020", "rank_change_010", "rank_change_020"
@@ -116,14 +116,14 @@ def rank_variants_all_years(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_stability_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Ranking stability verdict per year and robustness variant."""
-    p = index_pipeline(spark, folder)
+    p = index_stages(spark, folder)
     variants = rank_ops.rank_variants(_window_index(p), p.index_spec, per_year=True)
     return rank_ops.rank_stability(variants, p.index_spec, per_year=True)
 
 
 def approx_risk_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate yearly deciles of the risk gap over non-benchmark areas."""
-    p = index_pipeline(spark, folder)
+    p = index_stages(spark, folder)
     sample = _window_index(p).where(~F.col("is_benchmark"))
     probs = [i / 10 for i in range(1, 10)]
     return q_ops.approx_quantiles_by(sample, "year", "risk_gap", probs, accuracy=1_000)

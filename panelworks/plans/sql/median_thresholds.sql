@@ -1,0 +1,2 @@
+SELECT 'evi_cut' AS threshold_name, evi_cut AS value FROM cuts
+UNION ALL SELECT 'dri_cut', dri_cut FROM cuts

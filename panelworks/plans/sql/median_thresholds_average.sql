@@ -1,0 +1,2 @@
+SELECT 'evi_avg_cut' AS threshold_name, evi_avg_cut AS value FROM avg_cuts
+UNION ALL SELECT 'dri_avg_cut', dri_avg_cut FROM avg_cuts

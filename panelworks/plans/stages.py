@@ -1,7 +1,13 @@
-"""The lazy audit pipeline shared by the named queries.
+"""The lazy stages shared by the named queries and the jobs.
 
-raw observations -> current values -> dense panel -> forward-filled panel.
-Each stage is a lazy DataFrame; nothing runs until a query's result is used.
+raw observations -> current values -> dense panel -> forward-filled panel
+-> wide table -> scaled variables -> indices.
+
+Every stage is a lazy DataFrame.  The index table is the one stage that many
+reports read several times (rankings, medians, quadrants, averages), so
+``IndexStages.index`` is materialised once: written to the session's
+checkpoint folder, which cuts the lineage back to the raw feed and survives
+the loss of an executor.
 """
 
 from __future__ import annotations
@@ -10,15 +16,18 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelworks.operators import index as idx_ops
 from panelworks.operators import observations as obs_ops
 from panelworks.operators import panel as panel_ops
+from panelworks.session import checkpoint_dir
 from panelworks.sources.tables import PanelTables, load_tables
 from panelworks.spec import DEFAULT_GRID, DEFAULT_INDEX, DEFAULT_WINDOWS, GridSpec, IndexSpec, PanelWindows
 
 
 @dataclass
-class Pipeline:
+class AuditStages:
     """Lazy stages of the audit flow over one panel folder."""
 
     tables: PanelTables
@@ -26,6 +35,10 @@ class Pipeline:
     windows: PanelWindows = DEFAULT_WINDOWS
     index_spec: IndexSpec = DEFAULT_INDEX
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.tables.areas.sparkSession
+
     @cached_property
     def current(self) -> DataFrame:
         t = self.tables
@@ -59,48 +72,50 @@ class Pipeline:
         return self.clean_with_names.select(*panel_ops.CLEAN_COLUMNS)
 
 
-def pipeline(spark: SparkSession, folder: str, **specs) -> Pipeline:
-    return Pipeline(load_tables(spark, folder), **specs)
+def audit_stages(spark: SparkSession, folder: str, **specs) -> AuditStages:
+    return AuditStages(load_tables(spark, folder), **specs)
 
 
 @dataclass
-class IndexPipeline(Pipeline):
-    """The audit stages plus the wide table, scaling and indices."""
+class IndexStages(AuditStages):
+    """The audit stages plus the wide table, scaling and indices.
 
-    @cached_property
-    def wide(self) -> DataFrame:
-        from panelworks.operators.index import pivot_wide
+    ``clean_source`` replaces the forward-filled panel computed from the raw
+    feed, for example with a cleaned panel read back from an export.
+    """
 
-        return pivot_wide(self.clean_with_names)
+    clean_source: DataFrame | None = None
 
     @cached_property
-    def bounds(self) -> dict:
-        from panelworks.operators.index import fit_bounds
+    def clean_input(self) -> DataFrame:
+        return self.clean_with_names if self.clean_source is None else self.clean_source
 
-        return fit_bounds(self.wide)
+    @cached_property
+    def wide(self) -> DataFrame:
+        return idx_ops.pivot_wide(self.clean_input)
 
     @cached_property
-    def scaled(self) -> DataFrame:
-        from panelworks.operators.index import minmax_normalize
+    def bounds(self) -> DataFrame:
+        return idx_ops.bounds_row(self.wide)
 
-        return minmax_normalize(self.wide, bounds=self.bounds)
+    @cached_property
+    def scaled(self) -> DataFrame:
+        return idx_ops.minmax_normalize(self.wide, bounds=self.bounds)
 
     @cached_property
     def indexed(self) -> DataFrame:
-        from panelworks.operators.index import weighted_index
-
-        return weighted_index(self.scaled, self.index_spec)
+        return idx_ops.weighted_index(self.scaled, self.index_spec)
 
     @cached_property
     def index(self) -> DataFrame:
-        from panelworks.operators.index import index_table
-
-        return index_table(self.indexed)
+        """The area-year index table, materialised once in the checkpoint folder."""
+        checkpoint_dir(self.spark)
+        return idx_ops.index_table(self.indexed).checkpoint(eager=True)
 
     def snapshot(self, index: DataFrame | None = None) -> DataFrame:
         src = self.index if index is None else index
-        return src.where(src["year"] == self.windows.snapshot_year)
+        return src.where(F.col("year") == self.windows.snapshot_year)
 
 
-def index_pipeline(spark: SparkSession, folder: str, **specs) -> IndexPipeline:
-    return IndexPipeline(load_tables(spark, folder), **specs)
+def index_stages(spark: SparkSession, folder: str, **specs) -> IndexStages:
+    return IndexStages(load_tables(spark, folder), **specs)
