@@ -16,8 +16,16 @@ CELL_COLUMNS = ["row_key", "family", "qualifier", "value"]
 
 
 def double_text(value: Column) -> Column:
-    """The shortest decimal text that reads back to the same double (Java's ``Double.toString``)."""
-    return value.cast("string")
+    """The shortest decimal text that reads back to exactly the same double.
+
+    Tries 1 to 17 significant digits and keeps the first text whose value is
+    the double itself (17 digits always are); NULL stays NULL.
+    """
+    candidates = []
+    for digits in range(1, 18):
+        text = F.format_string(f"%.{digits}g", value)
+        candidates.append(F.when(text.try_cast("double") == value, text))
+    return F.when(value.isNotNull(), F.coalesce(*candidates))
 
 
 def profile_cells(index: DataFrame, year: int) -> DataFrame:

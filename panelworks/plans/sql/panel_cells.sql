@@ -23,7 +23,7 @@ current_obs AS (
     FROM (
         SELECT k.*, row_number() OVER (
             PARTITION BY area_code, indicator_code, year
-            ORDER BY reported_at DESC, release_id DESC, value DESC NULLS LAST) AS _rn
+            ORDER BY reported_at DESC, release_id DESC, value DESC NULLS LAST, source DESC NULLS LAST) AS _rn
         FROM kept k
     ) WHERE _rn = 1
 ),
