@@ -256,9 +256,16 @@ class PanelJobs:
             if final_table is None or not self.committed(final_table):
                 run()
             if name == stop_after:
-                break
+                return self.committed_row_counts()
         return self.row_counts()
 
+    def committed_row_counts(self) -> DataFrame:
+        """Row counts of the published tables that are committed so far."""
+        tables = {name: self.read(name) for name in EXPORT_TABLES if self.committed(name)}
+        if not tables:
+            return self.spark.createDataFrame([], "table_name string, row_count bigint")
+        return rec_ops.table_row_counts(tables)
+
 
 def jobs_for(spark: SparkSession, folder: str, out_root: str | None = None) -> PanelJobs:
     """Jobs of ``folder`` publishing under ``out_root`` (a fresh folder under the work root by default)."""
