@@ -9,33 +9,45 @@ past the bound the ordinary join path is used and Spark plans it.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension that is inlined into a plan as literals.
 INLINE_ROW_LIMIT = 10_000
 
+# Rows already fetched per dimension frame, so one plan that consults a
+# dimension several times checks and fetches it once.
+_FETCHED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
 
 def bounded_rows(dim: DataFrame, limit: int = INLINE_ROW_LIMIT):
     """The rows of ``dim`` if it has at most ``limit`` rows, else None."""
+    key = _FETCHED.get(dim)
+    if key is not None and key[0] == limit:
+        return key[1]
     rows = dim.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
+    result = rows if len(rows) <= limit else None
+    _FETCHED[dim] = (limit, result)
+    return result
 
 
 def _literal_struct(row, fields) -> Column:
     return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields])
 
 
-def expand_by_dimension(df: DataFrame, dim: DataFrame) -> DataFrame:
-    """Every row of ``df`` once per row of ``dim``, with the columns of ``dim`` appended.
+def expand_by_dimension(df: DataFrame, dim: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Every row of ``df`` once per row of ``dim``, with ``columns`` of ``dim`` (all by default) appended.
 
     Used to expand each area into its indicator series.  The output grows
     linearly with ``df``; ``dim`` is inlined when it is small.
     """
+    columns = columns or dim.columns
     rows = bounded_rows(dim)
     if rows is None:
-        return df.crossJoin(dim)
-    fields = dim.schema.fields
+        return df.crossJoin(dim.select(*columns))
+    fields = [dim.schema[c] for c in columns]
     if not rows:
         return df.select(*df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
     values = F.array(*[_literal_struct(r, fields) for r in rows])
@@ -49,7 +61,7 @@ def lookup(dim: DataFrame, key: str, value: str, df: DataFrame, out: str | None
     (no shuffle, no join); a large one a left join.
     """
     out = out or value
-    rows = bounded_rows(dim.select(key, value))
+    rows = bounded_rows(dim)
     if rows is None:
         right = dim.select(F.col(key).alias("_lk"), F.col(value).alias(out))
         return df.join(right, df[key] == right["_lk"], "left").drop("_lk")
@@ -63,8 +75,8 @@ def lookup(dim: DataFrame, key: str, value: str, df: DataFrame, out: str | None
 
 def member_codes(dim: DataFrame, key: str) -> list | None:
     """Distinct non-null keys of a small dimension, or None when it is large."""
-    rows = bounded_rows(dim.select(key).where(F.col(key).isNotNull()).distinct())
-    return None if rows is None else [r[0] for r in rows]
+    rows = bounded_rows(dim)
+    return None if rows is None else sorted({r[key] for r in rows if r[key] is not None})
 
 
 def keep_members(df: DataFrame, column: str, dim: DataFrame, key: str) -> DataFrame:

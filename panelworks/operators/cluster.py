@@ -10,6 +10,7 @@ code generation on every executor.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -93,24 +94,47 @@ class SeedFit:
     model: KMeansModel
 
 
+# Points per partition of the k-means input: enough rows per task that each
+# Lloyd iteration is not dominated by task start-up.
+POINTS_PER_PARTITION = 200_000
+
+
 def prepared_points(points: DataFrame, features=FEATURES) -> DataFrame:
-    """Complete points with a feature vector, in a fixed partitioning and order, persisted."""
+    """Complete points with a feature vector, in a fixed partitioning and order, persisted.
+
+    The partition count follows the number of points (one partition per
+    ``POINTS_PER_PARTITION``, at most the shuffle partition count), so the
+    same points always give the same partitioning and the same fit per seed.
+    """
     spark = points.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    complete = _complete(points, features)
+    n = complete.count()
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // POINTS_PER_PARTITION)))
     vec = VectorAssembler(inputCols=list(features), outputCol="features")
-    ordered = _complete(points, features).repartitionByRange(parts, "area_code").sortWithinPartitions("area_code")
+    ordered = complete.repartitionByRange(parts, "area_code").sortWithinPartitions("area_code")
     return vec.transform(ordered).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def kmeans_sweep(vectors: DataFrame, spec: KMeansSpec = DEFAULT_KMEANS) -> list[SeedFit]:
-    """Fit one model per seed and record its within-cluster sum of squares."""
-    fits = []
+# Seeds fitted at the same time; each fit is a chain of small Spark jobs, so
+# concurrent fits keep the executors busy.
+CONCURRENT_FITS = 4
+
+
+def kmeans_sweep(vectors: DataFrame, spec: KMeansSpec = DEFAULT_KMEANS, concurrent: int = CONCURRENT_FITS) -> list[SeedFit]:
+    """Fit one model per seed and record its within-cluster sum of squares, in seed order.
+
+    Fits are independent, so several run at once from driver threads; each
+    fit's result depends only on its seed and the fixed input partitioning.
+    """
     if vectors.limit(1).count() == 0:
-        return fits
-    for seed in spec.seeds:
+        return []
+
+    def fit(seed: int) -> SeedFit:
         model = KMeans(k=spec.k, maxIter=spec.max_iter, seed=seed, featuresCol="features").fit(vectors)
-        fits.append(SeedFit(seed, float(model.summary.trainingCost), int(model.summary.numIter), model))
-    return fits
+        return SeedFit(seed, float(model.summary.trainingCost), int(model.summary.numIter), model)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        return list(pool.map(fit, spec.seeds))
 
 
 def seed_costs_frame(spark, fits: list[SeedFit]) -> DataFrame:

@@ -87,7 +87,7 @@ def _weighted_sum(terms: list[tuple[float, Column]]) -> Column:
 
 
 def weighted_index(scaled_wide: DataFrame, spec: IndexSpec = DEFAULT_INDEX) -> DataFrame:
-    """Add the vulnerability, readiness and risk-gap indices.
+    """Add the vulnerability, readiness and risk-gap indices in one projection.
 
     Terms are added in the written order; one missing input makes the index
     missing and weights are never rescaled.
@@ -98,15 +98,11 @@ def weighted_index(scaled_wide: DataFrame, spec: IndexSpec = DEFAULT_INDEX) -> D
     for m in members[1:]:
         total = total + m
     dri = total / F.lit(float(len(members)))
-    out = scaled_wide.withColumn("evi_main", evi)
-    for b in spec.blends:
-        out = out.withColumn(
-            b.name, F.lit(b.base_weight) * F.col("evi_main") + F.lit(b.extra_weight) * F.col(f"{spec.blend_extra}_n")
-        )
-    out = out.withColumn("dri", dri).withColumn("risk_gap", F.col("evi_main") - F.col("dri"))
-    for b in spec.blends:
-        out = out.withColumn(b.gap_name, F.col(b.name) - F.col("dri"))
-    return out
+    extra = F.col(f"{spec.blend_extra}_n")
+    blends = {b.name: F.lit(b.base_weight) * evi + F.lit(b.extra_weight) * extra for b in spec.blends}
+    gaps = {b.gap_name: blends[b.name] - dri for b in spec.blends}
+    columns = {"evi_main": evi, **blends, "dri": dri, "risk_gap": evi - dri, **gaps}
+    return scaled_wide.select(*scaled_wide.columns, *[c.alias(n) for n, c in columns.items()])
 
 
 def index_table(indexed: DataFrame) -> DataFrame:

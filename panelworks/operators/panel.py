@@ -56,8 +56,8 @@ def area_dimension(areas: DataFrame) -> DataFrame:
 
 def _series(areas: DataFrame, indicators: DataFrame, with_short_name: bool) -> DataFrame:
     extra = ["short_name"] if with_short_name else []
-    dim = indicators.select("indicator_code", "indicator_name", "indicator_group", *extra)
-    return expand_by_dimension(area_dimension(areas), dim)
+    columns = ["indicator_code", "indicator_name", "indicator_group", *extra]
+    return expand_by_dimension(area_dimension(areas), indicators, columns)
 
 
 def build_grid(

@@ -88,6 +88,7 @@ class PanelJobs:
         p = self.stages()
         t = p.tables
         w = p.windows
+        p.materialize_panel()
         self.publish(obs_ops.duplicate_rows(t.observations), "duplicate_rows")
         self.publish(cardinality_checks(p), "cardinality_checks")
         self.publish(cov_ops.coverage_by_series(p.panel), "coverage_by_series")

@@ -166,4 +166,16 @@ indexed_all AS (
     SELECT i.*, evi_main - dri AS risk_gap, evi_robust_010 - dri AS risk_gap_robust_010,
            evi_robust_020 - dri AS risk_gap_robust_020
     FROM indexed i
+),
+api_attempts AS (
+    SELECT DISTINCT response_id, area_code, indicator_code, attempt, url, status, body, error,
+           coalesce(status = 200 AND CASE WHEN json_valid(body)
+                                          THEN json_type(body) = 'ARRAY' AND json_array_length(body) >= 2 END,
+                    false) AS ok,
+           CASE WHEN status IS NULL THEN error
+                WHEN status <> 200 THEN 'status code ' || status
+                WHEN NOT coalesce(CASE WHEN json_valid(body)
+                                       THEN json_type(body) = 'ARRAY' AND json_array_length(body) >= 2 END, false)
+                THEN 'invalid json structure' END AS err
+    FROM api_responses
 )

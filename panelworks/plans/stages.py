@@ -37,7 +37,7 @@ class AuditStages:
 
     @property
     def spark(self) -> SparkSession:
-        return self.tables.areas.sparkSession
+        return self.tables.spark
 
     @cached_property
     def current(self) -> DataFrame:
@@ -71,6 +71,17 @@ class AuditStages:
     def clean(self) -> DataFrame:
         return self.clean_with_names.select(*panel_ops.CLEAN_COLUMNS)
 
+    def materialize_panel(self) -> None:
+        """Write the dense panel once to the checkpoint folder; later stages read it from there.
+
+        Used by jobs that derive many tables from the panel, so the raw feed
+        is resolved once instead of once per table.
+        """
+        checkpoint_dir(self.spark)
+        self.__dict__["panel_with_names"] = self.panel_with_names.checkpoint(eager=True)
+        for stale in ("panel", "clean_with_names", "clean"):
+            self.__dict__.pop(stale, None)
+
 
 def audit_stages(spark: SparkSession, folder: str, **specs) -> AuditStages:
     return AuditStages(load_tables(spark, folder), **specs)

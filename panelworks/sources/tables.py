@@ -1,28 +1,32 @@
-"""The panel's input tables, read lazily from Parquet with their declared columns."""
+"""The panel's input tables, read lazily from Parquet with declared schemas.
+
+Schemas are declared rather than inferred, so opening a table reads no
+file footer on the driver, and only the declared columns are scanned.
+Each table is opened on first use.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Declared columns of each input table, in order.
-TABLE_COLUMNS = {
-    "areas": ("area_id", "area_code", "area_name", "region", "is_benchmark"),
-    "indicators": ("indicator_code", "indicator_name", "indicator_group", "short_name", "unit", "direction"),
-    "observations": ("area_code", "indicator_code", "year", "value", "source", "release_id", "reported_at"),
+# Declared schema of each input table, columns in order.
+TABLE_SCHEMAS = {
+    "areas": "area_id bigint, area_code string, area_name string, region string, is_benchmark boolean",
+    "indicators": (
+        "indicator_code string, indicator_name string, indicator_group string, short_name string, "
+        "unit string, direction string"
+    ),
+    "observations": (
+        "area_code string, indicator_code string, year int, value string, source string, "
+        "release_id string, reported_at timestamp"
+    ),
     "api_responses": (
-        "response_id",
-        "area_code",
-        "indicator_code",
-        "attempt",
-        "url",
-        "status",
-        "body",
-        "error",
-        "fetched_at",
+        "response_id bigint, area_code string, indicator_code string, attempt int, url string, "
+        "status int, body string, error string, fetched_at timestamp"
     ),
-    "landed_lines": ("file_name", "line_no", "line"),
+    "landed_lines": "file_name string, line_no int, line string",
 }
 
 
@@ -31,28 +35,37 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table; only the declared columns are selected, so scans prune the rest."""
-    return spark.read.parquet(table_path(folder, name)).select(*TABLE_COLUMNS[name])
+    """One input table with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-@dataclass(frozen=True)
 class PanelTables:
-    """Lazy handles on the five input tables of one panel folder."""
+    """Handles on the five input tables of one panel folder, each opened on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    @cached_property
+    def areas(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "areas")
+
+    @cached_property
+    def indicators(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "indicators")
+
+    @cached_property
+    def observations(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "observations")
+
+    @cached_property
+    def api_responses(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "api_responses")
 
-    areas: DataFrame
-    indicators: DataFrame
-    observations: DataFrame
-    api_responses: DataFrame
-    landed_lines: DataFrame
-    folder: str
+    @cached_property
+    def landed_lines(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "landed_lines")
 
 
 def load_tables(spark: SparkSession, folder: str) -> PanelTables:
-    return PanelTables(
-        areas=read_table(spark, folder, "areas"),
-        indicators=read_table(spark, folder, "indicators"),
-        observations=read_table(spark, folder, "observations"),
-        api_responses=read_table(spark, folder, "api_responses"),
-        landed_lines=read_table(spark, folder, "landed_lines"),
-        folder=folder,
-    )
+    return PanelTables(spark, folder)
