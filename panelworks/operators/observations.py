@@ -183,10 +183,12 @@ def late_arrivals(obs: DataFrame, min_delay_days: int = 14) -> DataFrame:
     """Rows delivered ``min_delay_days`` or more after their release day, per release and area.
 
     A release's day is the earliest UTC date among its rows.  Release days are
-    one row per release; the join back is planned by adaptive execution.
+    one row per monthly release, a table bounded by time rather than by data
+    volume, so it is broadcast: the feed is never shuffled on ``release_id``,
+    where one release could hold a large share of all rows.
     """
     days = obs.groupBy("release_id").agg(F.min(F.to_date("reported_at")).alias("_day"))
-    rows = obs.select("release_id", "area_code", "reported_at").join(days, "release_id")
+    rows = obs.select("release_id", "area_code", "reported_at").join(F.broadcast(days), "release_id")
     start = F.to_timestamp(F.col("_day"))
     delay_seconds = F.unix_micros(F.col("reported_at")) - F.unix_micros(start)
     rows = rows.withColumn("_delay", F.floor(delay_seconds / F.lit(86_400_000_000)))

@@ -45,6 +45,17 @@ CLEAN_COLUMNS = GRID_COLUMNS + [
 FILL_ASSUMPTION = "previous available year is used as a conservative proxy"
 
 
+def filter_period(df: DataFrame, first_year: int, last_year: int | None = None) -> DataFrame:
+    """Rows of an inclusive range of years (one year when ``last_year`` is omitted); pushed to the scan."""
+    last_year = first_year if last_year is None else last_year
+    return df.where(F.col("year").between(first_year, last_year))
+
+
+def select_members(df: DataFrame, column: str, members: list[str]) -> DataFrame:
+    """Rows whose ``column`` is one of the listed values (exact match)."""
+    return df.where(F.col(column).isin(list(members)))
+
+
 def area_dimension(areas: DataFrame) -> DataFrame:
     """Area attributes with a NULL benchmark flag read as false."""
     return areas.select(

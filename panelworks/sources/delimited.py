@@ -74,6 +74,15 @@ def read_delimited(spark: SparkSession, path: str, schema: str, header: bool) ->
     return spark.read.options(header=str(header).lower(), **READ_OPTIONS).schema(schema).csv(path)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read delimited text with a header line, inferring column types (one extra pass over the files).
+
+    For files whose layout is not declared in advance; published tables are
+    always read back with ``read_delimited`` and a declared schema.
+    """
+    return spark.read.options(header="true", inferSchema="true", **READ_OPTIONS).csv(path)
+
+
 def differing_rows(left: DataFrame, right: DataFrame) -> int:
     """Rows in one frame and not the other, multiplicities counted (0 means equal)."""
     return left.exceptAll(right).count() + right.exceptAll(left).count()
