@@ -15,9 +15,14 @@ HERE = Path(__file__).parent
 SHARED = "panel_cells"
 
 
+def shared_steps() -> str:
+    """The shared common table expressions (a ``WITH`` list, without a final ``SELECT``)."""
+    return (HERE / f"{SHARED}.sql").read_text().rstrip()
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> complete SQL statement (shared steps followed by the query's own select)."""
-    shared = (HERE / f"{SHARED}.sql").read_text()
+    shared = shared_steps()
     return {
         path.stem: shared + "\n" + path.read_text()
         for path in sorted(HERE.glob("*.sql"))

@@ -178,4 +178,69 @@ api_attempts AS (
                                        THEN json_type(body) = 'ARRAY' AND json_array_length(body) >= 2 END, false)
                 THEN 'invalid json structure' END AS err
     FROM api_responses
+),
+standin_seeds AS (
+    SELECT * FROM (
+        SELECT evi_main_avg AS sx, dri_avg AS sy, CAST(row_number() OVER (ORDER BY area_code) - 1 AS INTEGER) AS cid
+        FROM points WHERE evi_main_avg IS NOT NULL AND dri_avg IS NOT NULL
+    ) WHERE cid < 3
+),
+standin_right_seeds AS (
+    SELECT * FROM (
+        SELECT evi_main_avg AS sx, dri_avg AS sy, CAST(row_number() OVER (ORDER BY area_code DESC) - 1 AS INTEGER) AS cid
+        FROM points WHERE evi_main_avg IS NOT NULL AND dri_avg IS NOT NULL
+    ) WHERE cid < 3
+),
+standin AS (
+    SELECT p.*,
+           CASE WHEN p.evi_main_avg IS NOT NULL AND p.dri_avg IS NOT NULL THEN (
+               SELECT s.cid FROM standin_seeds s
+               ORDER BY (p.evi_main_avg - s.sx) * (p.evi_main_avg - s.sx) + (p.dri_avg - s.sy) * (p.dri_avg - s.sy), s.cid
+               LIMIT 1) END AS cluster
+    FROM points p
+),
+standin_right AS (
+    SELECT p.*,
+           CASE WHEN p.evi_main_avg IS NOT NULL AND p.dri_avg IS NOT NULL THEN (
+               SELECT s.cid FROM standin_right_seeds s
+               ORDER BY (p.evi_main_avg - s.sx) * (p.evi_main_avg - s.sx) + (p.dri_avg - s.sy) * (p.dri_avg - s.sy), s.cid
+               LIMIT 1) END AS cluster
+    FROM points p
+),
+standin_summary AS (
+    SELECT cluster, count(*) AS area_count, avg(evi_main_avg) AS avg_evi, avg(dri_avg) AS avg_dri,
+           avg(risk_gap_avg) AS avg_risk_gap
+    FROM standin WHERE cluster IS NOT NULL GROUP BY cluster
+),
+standin_labels AS (
+    SELECT s.*,
+           CASE WHEN avg_evi >= evi_avg_cut THEN 'High vulnerability' ELSE 'Low vulnerability' END || ' - ' ||
+           CASE WHEN avg_dri >= dri_avg_cut THEN 'High readiness' ELSE 'Low readiness' END AS cluster_label
+    FROM standin_summary s CROSS JOIN avg_cuts
+),
+standin_right_labels AS (
+    SELECT cluster,
+           CASE WHEN avg(evi_main_avg) >= any_value(evi_avg_cut) THEN 'High vulnerability' ELSE 'Low vulnerability' END || ' - ' ||
+           CASE WHEN avg(dri_avg) >= any_value(dri_avg_cut) THEN 'High readiness' ELSE 'Low readiness' END AS cluster_label
+    FROM standin_right CROSS JOIN avg_cuts WHERE cluster IS NOT NULL GROUP BY cluster
+),
+avg_quadrants AS (
+    SELECT area_code, evi_main_avg, dri_avg,
+           CASE WHEN evi_main_avg >= evi_avg_cut THEN 'High vulnerability' ELSE 'Low vulnerability' END || ' + ' ||
+           CASE WHEN dri_avg >= dri_avg_cut THEN 'High readiness' ELSE 'Low readiness' END AS avg_readiness_quadrant
+    FROM points CROSS JOIN avg_cuts
+),
+comparison AS (
+    SELECT p.area_code, p.area_name, p.evi_main_avg, p.dri_avg, p.risk_gap_avg, q.avg_readiness_quadrant,
+           m.readiness_quadrant AS quadrant_2024, s.cluster, l.cluster_label
+    FROM points p
+    LEFT JOIN avg_quadrants q ON p.area_code = q.area_code
+    LEFT JOIN qm m ON p.area_code = m.area_code
+    LEFT JOIN standin s ON p.area_code = s.area_code
+    LEFT JOIN standin_labels l ON s.cluster = l.cluster
+),
+agreement AS (
+    SELECT c.*, CASE WHEN coalesce(avg_readiness_quadrant = replace(cluster_label, ' - ', ' + '), false)
+                     THEN 'Same' ELSE 'Different' END AS method_agreement
+    FROM comparison c
 )
