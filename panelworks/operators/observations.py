@@ -128,6 +128,44 @@ def current_observations(
     )
 
 
+WINNER_FIELDS = ("reported_at", "release_id", "value", "source")
+
+
+def series_winners(obs: DataFrame, indicators: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """One row per delivered (area, indicator) series with the winning delivery of every grid year.
+
+    ``winners`` is an array with one slot per grid year (NULL where nothing
+    was delivered), each slot the ``max`` of ``struct(reported_at,
+    release_id, value, source)`` over that cell's deliveries.  Grouping by
+    the series key rather than the cell key means the panel built from it is
+    already partitioned by series: the grid joins it on that key and forward
+    filling needs no further shuffle.  Every slot is a partial aggregate, so
+    repeats collapse map-side before the shuffle.
+    """
+    rows = screen_for_grid(obs, indicators, grid)
+    winner = F.struct(*WINNER_FIELDS)
+    years = range(grid.first_year, grid.last_year + 1)
+    slots = [F.max(F.when(F.col("year") == y, winner)).alias(f"_y{y}") for y in years]
+    per_series = rows.groupBy("area_code", "indicator_code").agg(*slots)
+    return per_series.select("area_code", "indicator_code", F.array(*[F.col(f"_y{y}") for y in years]).alias("winners"))
+
+
+def current_from_series(series: DataFrame, areas: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """Current values (one row per delivered cell of a known area) from ``series_winners``."""
+    known = series.join(areas.select("area_code"), "area_code", "left_semi")
+    cells = known.select("area_code", "indicator_code", F.posexplode("winners").alias("_pos", "_w"))
+    cells = cells.where(F.col("_w").isNotNull())
+    return cells.select(
+        "area_code",
+        "indicator_code",
+        (F.col("_pos") + F.lit(grid.first_year)).cast("int").alias("year"),
+        parse_decimal(F.col("_w.value")).alias("value"),
+        F.col("_w.source").alias("source"),
+        F.col("_w.release_id").alias("release_id"),
+        F.col("_w.reported_at").alias("reported_at"),
+    )
+
+
 def kept_deliveries(
     obs: DataFrame, areas: DataFrame, indicators: DataFrame, grid: GridSpec = DEFAULT_GRID
 ) -> DataFrame:

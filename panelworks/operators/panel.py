@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.dimensions import expand_by_dimension
+from panelworks.functions.values import parse_decimal
 from panelworks.operators.observations import CELL_KEYS
 from panelworks.spec import DEFAULT_GRID, DEFAULT_WINDOWS, GridSpec, PanelWindows
 
@@ -85,6 +86,71 @@ def build_grid(
     return series.select(*series.columns, years).select(*GRID_COLUMNS, *extra)
 
 
+def series_values(series: DataFrame, first_year: int, last_year: int, windows: PanelWindows = DEFAULT_WINDOWS) -> DataFrame:
+    """Add ``_values`` (parsed value per grid year) and ``_filled`` (forward-filled within the analysis window).
+
+    Both arrays are computed once per series, before the series are joined
+    to the grid, so the per-year rows only index into them.
+    ``_filled[i]`` is the last non-missing value from the window's first
+    year up to year ``i`` (NULL outside the window).
+    """
+    n = last_year - first_year + 1
+    positions = F.sequence(F.lit(0), F.lit(n - 1))
+    parsed = series.withColumn("_values", F.transform(positions, lambda i: parse_decimal(F.col("winners")[i]["value"])))
+    start = windows.analysis_first - first_year
+
+    def filled(i):
+        upto = F.slice(F.col("_values"), F.lit(start + 1), i - F.lit(start) + 1)
+        in_window = (i >= F.lit(start)) & (i <= F.lit(windows.analysis_last - first_year))
+        return F.when(in_window, F.try_element_at(F.filter(upto, lambda v: v.isNotNull()), F.lit(-1)))
+
+    return parsed.withColumn("_filled", F.transform(positions, filled))
+
+
+def series_panel(
+    areas: DataFrame,
+    indicators: DataFrame,
+    series: DataFrame,
+    first_year: int = DEFAULT_GRID.first_year,
+    last_year: int = DEFAULT_GRID.last_year,
+    windows: PanelWindows = DEFAULT_WINDOWS,
+) -> DataFrame:
+    """The dense panel built from per-series winners (``observations.series_winners``).
+
+    Each grid series (area x indicator) is left-joined to its delivered
+    series on the series key, then expanded into its years.  Besides the
+    panel columns every row carries ``short_name`` and ``_filled``, the
+    series' forward-filled values, which ``fill_from_series`` reads.
+    """
+    grid_series = _series(areas, indicators, with_short_name=True)
+    prepared = series_values(series, first_year, last_year, windows)
+    joined = grid_series.join(prepared, ["area_code", "indicator_code"], "left")
+    cells = joined.select("*", F.posexplode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("_i", "year"))
+    value = F.col("_values")[F.col("_i")]
+    return cells.select(
+        *GRID_COLUMNS[:6],
+        "year",
+        value.alias("value"),
+        F.col("winners")[F.col("_i")]["source"].alias("source"),
+        value.isNull().alias("is_missing"),
+        "short_name",
+        F.col("_filled")[F.col("_i")].alias("_cleaned"),
+    )
+
+
+def fill_from_series(panel: DataFrame, windows: PanelWindows = DEFAULT_WINDOWS) -> DataFrame:
+    """The forward-filled window panel of the index indicators, from ``series_panel`` rows.
+
+    The result equals ``clean_panel`` on the same cells; the carried values
+    were computed per series by ``series_values``.
+    """
+    rows = panel.where(F.col("year").between(windows.analysis_first, windows.analysis_last))
+    rows = rows.where(F.col("short_name").isNotNull())
+    filled = rows.withColumn("value_original", F.col("value")).withColumn("value_cleaned", F.col("_cleaned"))
+    out = imputation_provenance(filled, windows.analysis_last)
+    return out.select(*CLEAN_COLUMNS, "short_name")
+
+
 def complete_panel(grid: DataFrame, current: DataFrame) -> DataFrame:
     """Grid cells matched with their current observation; absent values become missing cells."""
     cur = current.select(*CELL_KEYS, "value", "source")

@@ -1,8 +1,13 @@
 """The lazy stages shared by the named queries and the jobs.
 
-raw observations -> current values -> dense panel -> forward-filled panel
+raw observations -> per-series winners -> dense panel -> forward-filled panel
 -> wide table -> scaled variables -> indices.
 
+The feed is resolved per series (area x indicator), so the dense panel is
+joined and filled on the series key: the only shuffles between the raw
+feed and the wide table are the series aggregation, the (small) grid side
+of the series join and the pivot.
+
 Every stage is a lazy DataFrame.  The index table is the one stage that many
 reports read several times (rankings, medians, quadrants, averages), so
 ``IndexStages.index`` is materialised once: written to the session's
@@ -40,9 +45,14 @@ class AuditStages:
         return self.tables.spark
 
     @cached_property
-    def current(self) -> DataFrame:
+    def series(self) -> DataFrame:
+        """Winning delivery per grid year of every delivered (area, indicator) series."""
         t = self.tables
-        return obs_ops.current_observations(t.observations, t.areas, t.indicators, self.grid_spec)
+        return obs_ops.series_winners(t.observations, t.indicators, self.grid_spec)
+
+    @cached_property
+    def current(self) -> DataFrame:
+        return obs_ops.current_from_series(self.series, self.tables.areas, self.grid_spec)
 
     @cached_property
     def grid_with_names(self) -> DataFrame:
@@ -57,7 +67,9 @@ class AuditStages:
 
     @cached_property
     def panel_with_names(self) -> DataFrame:
-        return panel_ops.complete_panel(self.grid_with_names, self.current)
+        t = self.tables
+        g = self.grid_spec
+        return panel_ops.series_panel(t.areas, t.indicators, self.series, g.first_year, g.last_year, self.windows)
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -65,7 +77,7 @@ class AuditStages:
 
     @cached_property
     def clean_with_names(self) -> DataFrame:
-        return panel_ops.clean_panel(self.panel_with_names, self.windows, keep_short_name=True)
+        return panel_ops.fill_from_series(self.panel_with_names, self.windows)
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -151,3 +151,32 @@ def test_duplicate_rows_keeps_every_copy(spark):
     ]
     out = obs_ops.duplicate_rows(spark.createDataFrame(rows, OBS_SCHEMA)).collect()
     assert len(out) == 3 and {r.key_rows for r in out} == {3}
+
+
+def test_series_path_equals_row_path(spark):
+    # two series with leading, middle and trailing gaps, repeats and a revised delivery
+    rows = []
+    for area, present in (("A", [2016, 2018, 2019, 2023]), ("B", [2015, 2024, 2025])):
+        for y in present:
+            rows.append((area, "I", y, f"{y / 100:.2f}", "api", "R2020-001", ts(1)))
+            rows.append((area, "I", y, f"{y / 100:.2f}", "api", "R2020-001", ts(1)))
+    rows.append(("A", "I", 2019, "NaN", "bulk_csv", "R2021-001", ts(9)))
+    obs = spark.createDataFrame(rows, OBS_SCHEMA)
+    areas = spark.createDataFrame(
+        [("A", "Area A", None), ("B", "Area B", True), ("C", "Empty", False)],
+        "area_code string, area_name string, is_benchmark boolean",
+    )
+    indicators = spark.createDataFrame(
+        [("I", "Ind", "EVI", "ind_emp"), ("J", "Context", None, None)],
+        "indicator_code string, indicator_name string, indicator_group string, short_name string",
+    )
+    series = obs_ops.series_winners(obs, indicators)
+    by_series = panel_ops.fill_from_series(panel_ops.series_panel(areas, indicators, series)).drop("short_name")
+    grid = panel_ops.build_grid(areas, indicators, 2015, 2025, with_short_name=True)
+    panel = panel_ops.complete_panel(grid, obs_ops.current_observations(obs, areas, indicators))
+    by_rows = panel_ops.clean_panel(panel, PanelWindows())
+    assert sorted(by_series.collect()) == sorted(by_rows.collect())
+    assert by_series.count() == 30
+    assert sorted(obs_ops.current_from_series(series, areas).collect()) == sorted(
+        obs_ops.current_observations(obs, areas, indicators).collect()
+    )
