@@ -44,11 +44,12 @@ def coverage_by_series(panel: DataFrame) -> DataFrame:
     )
 
 
-def coverage_by_area(panel: DataFrame) -> DataFrame:
+def coverage_by_area(panel: DataFrame, areas: DataFrame | None = None) -> DataFrame:
     """Per area: total, available and missing cells, and the report position.
 
     Non-benchmark areas come first, then benchmarks; within each, higher
-    coverage first, then area code.
+    coverage first, then area code.  ``areas`` (one row per area) bounds the
+    row count for the ordering's size check.
     """
     has_value = F.col("value").isNotNull()
     agg = panel.groupBy("area_code", "area_name", "is_benchmark").agg(
@@ -65,7 +66,7 @@ def coverage_by_area(panel: DataFrame) -> DataFrame:
         (F.col("available_data_points") / F.col("total_data_points")).alias("overall_coverage_rate"),
     )
     order = [F.col("is_benchmark").asc(), F.col("overall_coverage_rate").desc(), F.col("area_code").asc()]
-    return with_positions(agg, order)
+    return with_positions(agg, order, bounded_by=areas)
 
 
 def coverage_by_year(panel: DataFrame) -> DataFrame:

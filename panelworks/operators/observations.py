@@ -182,8 +182,10 @@ def revision_audit(
     rows = screen_for_grid(rows, indicators, grid)
     per_cell = rows.groupBy(*CELL_KEYS).agg(
         F.count(F.lit(1)).alias("delivered_rows"),
-        F.count_distinct("release_id").alias("distinct_releases"),
-        F.count_distinct("_num").alias("distinct_values"),
+        # A cell's deliveries are few, so small per-cell sets replace two
+        # distinct aggregates (which would make Spark expand every row).
+        F.size(F.collect_set("release_id")).cast("long").alias("distinct_releases"),
+        F.size(F.collect_set("_num")).cast("long").alias("distinct_values"),
         (F.max("_num") - F.min("_num")).alias("value_spread"),
         F.min("reported_at").alias("first_reported_at"),
         F.max("reported_at").alias("last_reported_at"),

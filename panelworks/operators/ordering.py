@@ -63,12 +63,16 @@ def with_positions(
     partition_by: Sequence[str] = (),
     name: str = "position",
     single_task_rows: int = SINGLE_TASK_ROWS,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add a 1-based ``name`` that numbers rows in ``order`` within each ``partition_by`` group.
 
     ``order`` must be a total order within a group (end it with a unique key).
+    ``bounded_by``, when given, is a cheaper frame with at least as many rows
+    as ``df`` (for example the dimension ``df`` has one row per); the size
+    check counts it instead of computing ``df`` twice.
     """
-    if _fits_one_task(df, single_task_rows):
+    if _fits_one_task(df if bounded_by is None else bounded_by, single_task_rows):
         w = Window.partitionBy(*partition_by).orderBy(*order)
         return df.select(*df.columns, F.row_number().over(w).cast("int").alias(name))
     return _ranged_positions(df, order, partition_by, name)

@@ -83,7 +83,8 @@ def coverage_by_series_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Overall coverage of each area over all indicators and grid years, in report order."""
-    return cov_ops.coverage_by_area(audit_stages(spark, folder).panel)
+    p = audit_stages(spark, folder)
+    return cov_ops.coverage_by_area(p.panel, p.tables.areas)
 
 
 def coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:

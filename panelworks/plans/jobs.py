@@ -94,7 +94,7 @@ class PanelJobs:
         self.publish(cov_ops.coverage_by_series(p.panel), "coverage_by_series")
         window_panel = p.panel.where(F.col("year").between(w.analysis_first, w.analysis_last))
         self.publish(cov_ops.coverage_by_series(window_panel), "coverage_by_series_window")
-        self.publish(cov_ops.coverage_by_area(p.panel), "coverage_by_area")
+        self.publish(cov_ops.coverage_by_area(p.panel, t.areas), "coverage_by_area")
         self.publish(cov_ops.coverage_by_year(p.panel), "coverage_by_year")
         # The cleaned panel is written once and the later tables read it back;
         # it is committed last, which marks the job complete.
