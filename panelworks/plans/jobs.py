@@ -11,6 +11,7 @@ after a stop: a job whose last table is committed is skipped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,12 @@ class PanelJobs:
         self.log.append(name)
         return path
 
+    def publish_many(self, tables: dict[str, DataFrame], concurrent: int = 4) -> None:
+        """Publish independent tables as concurrent Spark jobs (driver threads share the session)."""
+        with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+            for future in [pool.submit(self.publish, df, name) for name, df in tables.items()]:
+                future.result()
+
     def committed(self, name: str) -> bool:
         return store.committed_path(self.spark, self.out_root, name) is not None
 
@@ -89,20 +96,24 @@ class PanelJobs:
         t = p.tables
         w = p.windows
         p.materialize_panel()
-        self.publish(obs_ops.duplicate_rows(t.observations), "duplicate_rows")
-        self.publish(cardinality_checks(p), "cardinality_checks")
-        self.publish(cov_ops.coverage_by_series(p.panel), "coverage_by_series")
-        window_panel = p.panel.where(F.col("year").between(w.analysis_first, w.analysis_last))
-        self.publish(cov_ops.coverage_by_series(window_panel), "coverage_by_series_window")
-        self.publish(cov_ops.coverage_by_area(p.panel, t.areas), "coverage_by_area")
-        self.publish(cov_ops.coverage_by_year(p.panel), "coverage_by_year")
-        # The cleaned panel is written once and the later tables read it back;
+        # The cleaned panel is written once and the audit tables read it back;
         # it is committed last, which marks the job complete.
         staged = store.write_attempt(p.clean, self.out_root, "core_long")
         clean = self.spark.read.parquet(staged)
-        self.publish(cov_ops.imputation_audit(clean), "imputation_audit")
-        self.publish(cov_ops.residual_missing(clean), "residual_missing")
-        self.publish(summary_row(p, clean=clean), "run_summary")
+        window_panel = p.panel.where(F.col("year").between(w.analysis_first, w.analysis_last))
+        self.publish_many(
+            {
+                "duplicate_rows": obs_ops.duplicate_rows(t.observations),
+                "cardinality_checks": cardinality_checks(p),
+                "coverage_by_series": cov_ops.coverage_by_series(p.panel),
+                "coverage_by_series_window": cov_ops.coverage_by_series(window_panel),
+                "coverage_by_area": cov_ops.coverage_by_area(p.panel, t.areas),
+                "coverage_by_year": cov_ops.coverage_by_year(p.panel),
+                "imputation_audit": cov_ops.imputation_audit(clean),
+                "residual_missing": cov_ops.residual_missing(clean),
+                "run_summary": summary_row(p, clean=clean),
+            }
+        )
         store.commit(self.spark, self.out_root, "core_long", staged)
         self.log.append("core_long")
         return self.read("core_long")

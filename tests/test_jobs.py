@@ -51,7 +51,7 @@ def test_merge_resumes_from_the_next_release(spark, small_dir, scratch):
 
 
 def test_stream_survives_a_restart(spark, small_dir, scratch):
-    # The feed is split into delivery files that arrive in two rounds, rows in reverse order.
+    # The feed is split into delivery files that arrive in two batches, rows in reverse order.
     table = pq.read_table(os.path.join(small_dir, "observations.parquet"))
     table = table.take(list(range(table.num_rows - 1, -1, -1)))
     landing = os.path.join(scratch, "landing")
