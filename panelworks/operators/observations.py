@@ -166,14 +166,6 @@ def current_from_series(series: DataFrame, areas: DataFrame, grid: GridSpec = DE
     )
 
 
-def kept_deliveries(
-    obs: DataFrame, areas: DataFrame, indicators: DataFrame, grid: GridSpec = DEFAULT_GRID
-) -> DataFrame:
-    """All delivered rows that can enter the grid, repeats included."""
-    screened = screen_for_grid(obs, indicators, grid)
-    return screened.join(areas.select("area_code"), "area_code", "left_semi")
-
-
 def revision_audit(
     obs: DataFrame, areas: DataFrame, indicators: DataFrame, grid: GridSpec = DEFAULT_GRID
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.operators.ordering import with_competition_rank, with_positions
+from panelworks.operators.panel import filter_period, select_members
 from panelworks.spec import DEFAULT_INDEX, INDEX_COLUMNS, IndexSpec
 
 RANKING_COLUMNS = ["position", "area_code", "area_name", "is_benchmark", "evi_main", "dri", "risk_gap"]
@@ -13,7 +14,7 @@ RANKING_COLUMNS = ["position", "area_code", "area_name", "is_benchmark", "evi_ma
 
 def period_ranking(index: DataFrame, year: int, by: str) -> DataFrame:
     """One year's areas by ``by`` descending on the full value, NULL last, ties by area code."""
-    rows = index.where(F.col("year") == year)
+    rows = filter_period(index, year)
     ranked = with_positions(rows, [F.col(by).desc_nulls_last(), F.col("area_code").asc()])
     return ranked.select(*RANKING_COLUMNS)
 
@@ -79,7 +80,7 @@ def rank_stability(variants: DataFrame, spec: IndexSpec = DEFAULT_INDEX, per_yea
 
 def period_average(index: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Per-area means of the index columns over ``first_year..last_year``, ignoring NULL."""
-    rows = index.where(F.col("year").between(first_year, last_year))
+    rows = filter_period(index, first_year, last_year)
     return rows.groupBy("area_code", "area_name", "is_benchmark").agg(
         *[F.avg(c).alias(f"{c}_avg") for c in INDEX_COLUMNS],
     )
@@ -103,7 +104,7 @@ def regional_trend(index: DataFrame, areas: DataFrame) -> DataFrame:
 
 def area_trend(index: DataFrame, area_codes: list[str]) -> DataFrame:
     """Year-by-year EVI, DRI and gap of the chosen areas, numbered by area and year."""
-    rows = index.where(F.col("area_code").isin(list(area_codes))).select(
+    rows = select_members(index, "area_code", list(area_codes)).select(
         "area_code", "year", "evi_main", "dri", "risk_gap"
     )
     ranked = with_positions(rows, [F.col("area_code").asc(), F.col("year").asc()])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from panelworks.sources import api, landed, store
+from panelworks.sources import api, delimited, landed, store
 
 RESPONSE_SCHEMA = (
     "response_id bigint, area_code string, indicator_code string, attempt int, url string, "
@@ -92,3 +92,22 @@ def test_publish_commits_and_replaces_without_deleting(spark, scratch):
     assert spark.read.parquet(first).collect()[0].x == 1
     assert first != second
     assert store.committed_path(spark, scratch, "absent") is None
+
+
+def test_export_reads_back_with_declared_and_inferred_types(spark, scratch):
+    # Made-up rows for the test: names with commas, quotes, accents and blanks, and NULLs.
+    rows = [
+        ("A1", 'Port "North", Upper', True, "I.X", "EVI", 2020, 1.5),
+        ("A2", "  Çepra  ", None, "I.X", None, 2021, None),
+        ("A3", "", False, "I.Y", "DRI", 2022, 1e-7),
+    ]
+    df = spark.createDataFrame(rows, delimited.CORE_LONG_SCHEMA)
+    for header in (True, False):
+        path = delimited.write_delimited(df, scratch, f"t_{header}", header)
+        back = delimited.read_delimited(spark, path, delimited.CORE_LONG_SCHEMA, header)
+        # an empty name reads back as NULL, every other field unchanged
+        expected = df.na.replace("", None, subset=["area_name"])
+        assert delimited.differing_rows(back, expected) == 0
+    inferred = delimited.read_csv_inferred(spark, store.committed_path(spark, scratch, "t_True"))
+    assert dict(inferred.dtypes)["year"] == "int" and dict(inferred.dtypes)["value"] == "double"
+    assert inferred.count() == 3
