@@ -117,7 +117,7 @@ def prepared_points(points: DataFrame, features=FEATURES) -> DataFrame:
 
 # Seeds fitted at the same time; each fit is a chain of small Spark jobs, so
 # concurrent fits keep the executors busy.
-CONCURRENT_FITS = 4
+CONCURRENT_FITS = 8
 
 
 def kmeans_sweep(vectors: DataFrame, spec: KMeansSpec = DEFAULT_KMEANS, concurrent: int = CONCURRENT_FITS) -> list[SeedFit]:

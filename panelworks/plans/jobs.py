@@ -191,13 +191,15 @@ class PanelJobs:
         }
         rows = []
         for name, df in sources.items():
+            expected = delimited.fingerprint(df)
             for header in (True, False):
                 folder = f"export_{name}" + ("" if header else "_noheader")
                 path = delimited.write_delimited(df, self.out_root, folder, header)
                 back = delimited.read_delimited(self.spark, path, delimited.EXPORT_SCHEMAS[name], header)
-                if delimited.differing_rows(back, df) != 0:
+                got = delimited.fingerprint(back)
+                if got != expected:
                     raise RuntimeError(f"export of {name} (header={header}) does not read back unchanged")
-                rows.append((name, header, back.count()))
+                rows.append((name, header, got[0]))
         result = self.spark.createDataFrame(rows, "table_name string, with_header boolean, data_rows bigint")
         self.publish(result, "export_manifest")
         return self.read("export_manifest")

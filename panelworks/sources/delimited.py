@@ -83,6 +83,19 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(header="true", inferSchema="true", **READ_OPTIONS).csv(path)
 
 
+def fingerprint(df: DataFrame) -> tuple:
+    """Order-independent summary of a table: row count and the sum of a 64-bit hash of every row.
+
+    Equal tables have equal fingerprints; one aggregate per table, no shuffle
+    of rows.
+    """
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return (row["n"], row["h"])
+
+
 def differing_rows(left: DataFrame, right: DataFrame) -> int:
     """Rows in one frame and not the other, multiplicities counted (0 means equal)."""
     return left.exceptAll(right).count() + right.exceptAll(left).count()
