@@ -180,3 +180,28 @@ def test_series_path_equals_row_path(spark):
     assert sorted(obs_ops.current_from_series(series, areas).collect()) == sorted(
         obs_ops.current_observations(obs, areas, indicators).collect()
     )
+
+
+@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
+def test_grouped_ranks_and_positions_on_both_paths(spark, single_task_rows):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for year in (2020, 2021, 2022):
+        for i in range(40):
+            score = None if i % 13 == 0 else float(rng.randint(0, 9))  # many ties, some NULLs
+            rows.append((f"A{i:03d}", year, score))
+    df = spark.createDataFrame(rows, "area_code string, year int, score double")
+    ranked = with_competition_rank(df, "score", ["year"], name="rank", single_task_rows=single_task_rows).collect()
+    order = [F.col("score").desc_nulls_last(), F.col("area_code").asc()]
+    pos = with_positions(df, order, ["year"], single_task_rows=single_task_rows).collect()
+    for year in (2020, 2021, 2022):
+        mine = [r for r in rows if r[1] == year]
+        for r in [x for x in ranked if x.year == year]:
+            expected = None if r.score is None else 1 + sum(1 for m in mine if m[2] is not None and m[2] > r.score)
+            assert r.rank == expected
+        expected_order = sorted(mine, key=lambda m: (m[2] is None, -(m[2] or 0), m[0]))
+        got_order = sorted((x for x in pos if x.year == year), key=lambda x: x.position)
+        assert [x.area_code for x in got_order] == [m[0] for m in expected_order]
+        assert [x.position for x in got_order] == list(range(1, 41))
