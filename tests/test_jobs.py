@@ -35,6 +35,11 @@ def test_refresh_resumes_after_a_stop(spark, small_dir, scratch):
     listing = second.register("panel_test_db").collect()
     assert sorted(r.table_name for r in listing) == ["area_clusters", "area_year_index", "core_long"]
     assert spark.table("panel_test_db.core_long").count() == counts["core_long"]
+    # registering again drops and re-creates the tables; their files stay
+    again = second.register("panel_test_db").collect()
+    assert sorted(again) == sorted(listing)
+    assert spark.table("panel_test_db.core_long").count() == counts["core_long"]
+    assert os.listdir(second.export_path("core_long", header=False))
 
 
 def test_merge_resumes_from_the_next_release(spark, small_dir, scratch):
