@@ -243,4 +243,44 @@ agreement AS (
     SELECT c.*, CASE WHEN coalesce(avg_readiness_quadrant = replace(cluster_label, ' - ', ' + '), false)
                      THEN 'Same' ELSE 'Different' END AS method_agreement
     FROM comparison c
+),
+landed_clean AS (
+    SELECT file_name, line_no, line,
+           regexp_replace(CASE WHEN line_no = 1 THEN regexp_replace(line, '^' || chr(65279), '') ELSE line END,
+                          chr(13) || '$', '') AS clean,
+           NOT suffix(file_name, '_noheader.csv') AS has_header
+    FROM landed_lines
+),
+landed_fields AS (
+    SELECT l.*,
+           list_transform(regexp_extract_all(clean, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+                          lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND suffix(f, '"')
+                                    THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
+    FROM landed_clean l
+    WHERE clean <> '' AND NOT (has_header AND line_no = 1)
+),
+landed_checked AS (
+    SELECT f.*,
+           regexp_replace(fields[6], '^\s+|\s+$', '', 'g') AS year_text,
+           regexp_replace(fields[7], '^\s+|\s+$', '', 'g') AS value_text,
+           lower(regexp_replace(fields[3], '^\s+|\s+$', '', 'g')) AS flag_text
+    FROM landed_fields f
+),
+landed_rows AS (
+    SELECT c.*,
+           CASE WHEN len(fields) <> 7 THEN 'field_count'
+                WHEN NOT regexp_full_match(year_text, '[+-]?[0-9]+') OR TRY_CAST(year_text AS INTEGER) IS NULL THEN 'bad_year'
+                WHEN value_text <> '' AND NOT coalesce(
+                         regexp_full_match(value_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                         AND isfinite(TRY_CAST(value_text AS DOUBLE)), false) THEN 'bad_value'
+                WHEN flag_text NOT IN ('true', 'false', '') THEN 'bad_flag' END AS reason
+    FROM landed_checked c
+),
+landed_good AS (
+    SELECT file_name, line_no, has_header, NULLIF(fields[1], '') AS area_code, NULLIF(fields[2], '') AS area_name,
+           CASE flag_text WHEN 'true' THEN true WHEN 'false' THEN false END AS is_benchmark,
+           NULLIF(fields[4], '') AS indicator_code, NULLIF(fields[5], '') AS indicator_group,
+           CAST(year_text AS INTEGER) AS year,
+           CASE WHEN value_text <> '' THEN CAST(value_text AS DOUBLE) END AS value
+    FROM landed_rows WHERE reason IS NULL
 )
