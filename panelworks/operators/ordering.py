@@ -86,13 +86,15 @@ def with_competition_rank(
     name: str = "rank",
     descending: bool = True,
     single_task_rows: int = SINGLE_TASK_ROWS,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1 + number of rows of the group with a strictly better non-null score.
 
     Ties share a rank and the next rank skips (1, 1, 3); a NULL score has no rank.
+    ``bounded_by`` works as in ``with_positions``.
     """
     order_score = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_last()
-    if _fits_one_task(df, single_task_rows):
+    if _fits_one_task(df if bounded_by is None else bounded_by, single_task_rows):
         w = Window.partitionBy(*partition_by).orderBy(order_score)
         rank = F.when(F.col(score).isNotNull(), F.rank().over(w)).cast("int")
         return df.select(*df.columns, rank.alias(name))

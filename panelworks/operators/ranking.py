@@ -22,9 +22,10 @@ def period_ranking(index: DataFrame, year: int, by: str) -> DataFrame:
 def rank_variants(index: DataFrame, spec: IndexSpec = DEFAULT_INDEX, per_year: bool = False) -> DataFrame:
     """Competition ranks of the main and robustness risk gaps and each variant's rank change."""
     part = ["year"] if per_year else []
-    out = with_competition_rank(index, "risk_gap", part, name="rank_main")
+    # Each rank adds one column to the same rows, so the input bounds every size check.
+    out = with_competition_rank(index, "risk_gap", part, name="rank_main", bounded_by=index)
     for b in spec.blends:
-        out = with_competition_rank(out, b.gap_name, part, name=f"rank_{b.name.removeprefix('evi_')}")
+        out = with_competition_rank(out, b.gap_name, part, name=f"rank_{b.name.removeprefix('evi_')}", bounded_by=index)
     for b in spec.blends:
         out = out.withColumn(b.rank_change, F.col(f"rank_{b.name.removeprefix('evi_')}") - F.col("rank_main"))
     return out
