@@ -29,25 +29,32 @@ BITS = 4
 PLACES = BANDS * ROWS
 CHANCE = 1 / 2**BITS
 HUB_ROUNDS = 3
-#: How far an estimate may lie below the threshold: over four standard errors of 128 places.
-MARGIN = 0.17
+#: Places of the longer signatures that tell similar sets of a large group apart.
+LONG_PLACES = 1024
 
 _random = np.random.default_rng(20)
-_FACTORS = (_random.integers(0, 2**32, PLACES, dtype=np.uint32) | np.uint32(1))[:, None]
-_OFFSETS = _random.integers(0, 2**32, PLACES, dtype=np.uint32)[:, None]
+_FACTORS = (_random.integers(0, 2**32, LONG_PLACES, dtype=np.uint32) | np.uint32(1))[:, None]
+_OFFSETS = _random.integers(0, 2**32, LONG_PLACES, dtype=np.uint32)[:, None]
 
 
-def minima(shingle_set: np.ndarray, block: int = 2048) -> np.ndarray:
+def minima(shingle_set: np.ndarray, places: int = PLACES) -> np.ndarray:
     """The smallest value of the set under each permutation, in blocks that fit the cache."""
     folded = (shingle_set >> np.uint64(32)).astype(np.uint32)
-    least = np.full(PLACES, 2**32 - 1, np.uint32)
+    least = np.full(places, 2**32 - 1, np.uint32)
+    block = 2**18 // places
     for start in range(0, len(folded), block):
-        np.minimum(least, (folded[start : start + block] * _FACTORS + _OFFSETS).min(axis=1), out=least)
+        np.minimum(least, (folded[start : start + block] * _FACTORS[:places] + _OFFSETS[:places]).min(axis=1), out=least)
     return least
 
 
+def lowest_estimate(threshold: int, places: int) -> float:
+    """The estimate that a pair at the threshold passes: it lies over four standard errors below."""
+    share = threshold / 100
+    return share - 4.6 * (share * (1 - share) / places) ** 0.5
+
+
 def packed_bits(least: np.ndarray) -> np.ndarray:
-    """Low bits of the minima, bit by bit: two unsigned 64-bit words for each of the four bits."""
+    """Low bits of the minima, bit by bit, in 64-bit words."""
     bits = (least[None, :] >> np.arange(BITS, dtype=np.uint32)[:, None]) & np.uint32(1)
     return np.packbits(bits.astype(np.uint8), axis=1).view(np.int64).ravel()
 
@@ -75,6 +82,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n_shingles", "content", "signature", "bands"])
 
 
+def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codes = WordCodes()
+    for batch in batches:
+        found = [packed_bits(minima(shingles(codes.of(spaced_words(text)), SHINGLE), LONG_PLACES)) for text in texts(batch.column(1))]
+        yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "long_signature"])
+
+
 def _confirmed(threshold: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
@@ -93,18 +107,18 @@ def _confirmed(threshold: int):
     return confirm
 
 
-def _estimate(left: str, right: str) -> F.Column:
+def _estimate(left: str, right: str, places: int = PLACES) -> F.Column:
     """Similarity of two packed signatures: equal places, less those expected by chance."""
-    half = PLACES // 64
+    words = places // 64
     differing = None
-    for word in range(half):
+    for word in range(words):
         unequal = None
         for bit in range(BITS):
-            place = bit * half + word
+            place = bit * words + word
             bits = F.col(left)[place].bitwiseXOR(F.col(right)[place])
             unequal = bits if unequal is None else unequal.bitwiseOR(bits)
         differing = F.bit_count(unequal) if differing is None else differing + F.bit_count(unequal)
-    return (1 - differing / PLACES - CHANCE) / (1 - CHANCE)
+    return (1 - differing / places - CHANCE) / (1 - CHANCE)
 
 
 def _links(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
@@ -146,7 +160,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = entries.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     entries = stored(entries.join(shared.select("bucket"), "bucket", "left_semi"), "buckets")
     signatures = sets.select("id", "signature")
-    lowest = threshold / 100 - MARGIN
+    lowest = lowest_estimate(threshold, PLACES)
 
     def alike(pairs: DataFrame) -> DataFrame:
         sides = pairs.join(signatures.toDF("a", "sign_a"), "a").join(signatures.toDF("b", "sign_b"), "b")
@@ -170,7 +184,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct()
             pairs = alike(pairs)
         else:
-            pairs = _across(members, signatures, lowest)
+            pairs = _across(members, signatures, docs, threshold)
         found = _links(pairs, docs, threshold)
         if roots is None:
             roots = components(found)
@@ -185,23 +199,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
-def _across(members: DataFrame, signatures: DataFrame, lowest: float) -> DataFrame:
+def _across(members: DataFrame, signatures: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
     """All promising pairs of a bucket that lie in different components.
 
     The bucket's largest component meets only the members outside it, so a large
-    joined group costs one pass per outsider, not a pass per member.
+    joined group costs one pass per outsider, not a pass per member.  Copies of
+    one text that are not quite alike enough would pass the short signatures by
+    the thousand; longer ones, made for these members only, sort most of them out.
     """
     counts = members.groupBy("bucket", "root").count()
     largest = counts.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
-    members = members.join(signatures, "id").join(largest, "bucket")
+    open_docs = docs.join(members.select("id").distinct(), "id", "left_semi").select("id", "text")
+    longer = stored(open_docs.mapInArrow(_long_signatures, "id long, long_signature array<long>").join(signatures, "id"), "long_signatures")
+    members = members.join(longer, "id").join(largest, "bucket")
     outside = members.where("root <> largest").select(
-        "bucket", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("signature").alias("sign_a"))
+        "bucket", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("signature").alias("sign_a"), F.col("long_signature").alias("long_a"))
     inside = members.select(
-        "bucket", F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("signature").alias("sign_b"),
+        "bucket", F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("signature").alias("sign_b"), F.col("long_signature").alias("long_b"),
         (F.col("root") == F.col("largest")).alias("is_largest"))
     met = (F.col("root_a") != F.col("root_b")) & (F.col("is_largest") | (F.col("a") > F.col("b")))
-    return (outside.join(inside, "bucket").where(met & (_estimate("sign_a", "sign_b") >= lowest))
-            .select("a", "b").distinct())
+    alike = (_estimate("sign_a", "sign_b") >= lowest_estimate(threshold, PLACES)) & (
+        _estimate("long_a", "long_b", LONG_PLACES) >= lowest_estimate(threshold, LONG_PLACES))
+    return outside.join(inside, "bucket").where(met & alike).select("a", "b").distinct()
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
