@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct()
             pairs = alike(pairs)
         else:
-            pairs = _across(members, signatures, docs, threshold)
+            pairs = _across(members, sets, docs, threshold)
         found = _links(pairs, docs, threshold)
         if roots is None:
             roots = components(found)
@@ -199,28 +199,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
-def _across(members: DataFrame, signatures: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
+def _across(members: DataFrame, sets: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
     """All promising pairs of a bucket that lie in different components.
 
     The bucket's largest component meets only the members outside it, so a large
     joined group costs one pass per outsider, not a pass per member.  Copies of
     one text that are not quite alike enough would pass the short signatures by
     the thousand; longer ones, made for these members only, sort most of them out.
+    A pair that shares several buckets is made in the first of them alone.
     """
     counts = members.groupBy("bucket", "root").count()
     largest = counts.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
     open_docs = docs.join(members.select("id").distinct(), "id", "left_semi").select("id", "text")
-    longer = stored(open_docs.mapInArrow(_long_signatures, "id long, long_signature array<long>").join(signatures, "id"), "long_signatures")
+    longer = stored(open_docs.mapInArrow(_long_signatures, "id long, long_signature array<long>").join(sets, "id"), "long_signatures")
     members = members.join(longer, "id").join(largest, "bucket")
     outside = members.where("root <> largest").select(
-        "bucket", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("signature").alias("sign_a"), F.col("long_signature").alias("long_a"))
+        "bucket", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("signature").alias("sign_a"), F.col("long_signature").alias("long_a"),
+        F.col("bands").alias("bands_a"))
     inside = members.select(
         "bucket", F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("signature").alias("sign_b"), F.col("long_signature").alias("long_b"),
+        F.col("bands").alias("bands_b"),
         (F.col("root") == F.col("largest")).alias("is_largest"))
     met = (F.col("root_a") != F.col("root_b")) & (F.col("is_largest") | (F.col("a") > F.col("b")))
     alike = (_estimate("sign_a", "sign_b") >= lowest_estimate(threshold, PLACES)) & (
         _estimate("long_a", "long_b", LONG_PLACES) >= lowest_estimate(threshold, LONG_PLACES))
-    return outside.join(inside, "bucket").where(met & alike).select("a", "b").distinct()
+    first = F.col("bucket") == F.array_min(F.array_intersect("bands_a", "bands_b"))
+    return outside.join(inside, "bucket").where(met & alike & first).select("a", "b")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
