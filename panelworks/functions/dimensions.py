@@ -1,95 +1,22 @@
-"""Small dimension tables attached to large ones.
-
-The indicator dimension has a fixed, small number of rows.  Rather than join
-every panel row against it, its rows are inlined into the plan as literals:
-either as a value array that each area row expands into (one row per
-indicator), or as a lookup map.  Both are checked against a row bound first;
-past the bound the ordinary join path is used and Spark plans it.
-"""
+"""Dimension tables attached to larger ones, as ordinary joins that Spark plans by their sizes."""
 
 from __future__ import annotations
 
-import weakref
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that is inlined into a plan as literals.
-INLINE_ROW_LIMIT = 10_000
-
-# Rows already fetched per dimension frame, so one plan that consults a
-# dimension several times checks and fetches it once.
-_FETCHED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
-
-
-def bounded_rows(dim: DataFrame, limit: int = INLINE_ROW_LIMIT):
-    """The rows of ``dim`` if it has at most ``limit`` rows, else None."""
-    key = _FETCHED.get(dim)
-    if key is not None and key[0] == limit:
-        return key[1]
-    rows = dim.limit(limit + 1).collect()
-    result = rows if len(rows) <= limit else None
-    _FETCHED[dim] = (limit, result)
-    return result
-
-
-def _literal_struct(row, fields) -> Column:
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields])
-
 
 def expand_by_dimension(df: DataFrame, dim: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Every row of ``df`` once per row of ``dim``, with ``columns`` of ``dim`` (all by default) appended.
-
-    Used to expand each area into its indicator series.  The output grows
-    linearly with ``df``; ``dim`` is inlined when it is small.
-    """
-    columns = columns or dim.columns
-    rows = bounded_rows(dim)
-    if rows is None:
-        return df.crossJoin(dim.select(*columns))
-    fields = [dim.schema[c] for c in columns]
-    if not rows:
-        return df.select(*df.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
-    values = F.array(*[_literal_struct(r, fields) for r in rows])
-    return df.select(*df.columns, F.explode(values).alias("_dim")).select(*df.columns, "_dim.*")
+    """Every row of ``df`` once per row of ``dim``: each area with each of its indicator series."""
+    return df.crossJoin(dim.select(*(columns or dim.columns)))
 
 
 def lookup(dim: DataFrame, key: str, value: str, df: DataFrame, out: str | None = None) -> DataFrame:
-    """Add ``dim.value`` to ``df`` by exact ``key`` match; NULL when absent.
-
-    ``dim.key`` must be unique.  A small dimension becomes a literal map lookup
-    (no shuffle, no join); a large one a left join.
-    """
-    out = out or value
-    rows = bounded_rows(dim)
-    if rows is None:
-        right = dim.select(F.col(key).alias("_lk"), F.col(value).alias(out))
-        return df.join(right, df[key] == right["_lk"], "left").drop("_lk")
-    pairs = [x for r in rows if r[key] is not None for x in (F.lit(r[key]), F.lit(r[value]))]
-    vtype = dim.schema[value].dataType
-    if not pairs:
-        return df.withColumn(out, F.lit(None).cast(vtype))
-    mapping = F.create_map(*pairs)
-    return df.withColumn(out, F.try_element_at(mapping, F.col(key)).cast(vtype))
-
-
-def member_codes(dim: DataFrame, key: str) -> list | None:
-    """Distinct non-null keys of a small dimension, or None when it is large."""
-    rows = bounded_rows(dim)
-    return None if rows is None else sorted({r[key] for r in rows if r[key] is not None})
+    """Add ``dim.value`` to ``df`` by exact ``key`` match; NULL when absent.  ``dim.key`` must be unique."""
+    right = dim.select(F.col(key).alias("_lk"), F.col(value).alias(out or value))
+    return df.join(right, df[key] == right["_lk"], "left").drop("_lk")
 
 
 def keep_members(df: DataFrame, column: str, dim: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals some ``dim.key`` exactly."""
-    codes = member_codes(dim, key)
-    if codes is None:
-        return df.join(dim.select(F.col(key).alias(column)).distinct(), column, "left_semi")
-    return df.where(F.col(column).isin(codes)) if codes else df.limit(0)
-
-
-def is_member(column: str, dim: DataFrame, key: str) -> Column | None:
-    """A literal membership test for small dimensions, or None when ``dim`` is large."""
-    codes = member_codes(dim, key)
-    if codes is None:
-        return None
-    return F.col(column).isin(codes) if codes else F.lit(False)
+    return df.join(dim.select(F.col(key).alias(column)), column, "left_semi")

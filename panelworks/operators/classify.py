@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.values import format_fixed
 from panelworks.operators.ordering import with_positions
-from panelworks.operators.quantiles import SINGLE_BUFFER_VALUES, exact_median
+from panelworks.operators.quantiles import exact_medians
 from panelworks.spec import DEFAULT_INDEX, IndexSpec
 
 
@@ -22,17 +22,8 @@ def sample_rows(df: DataFrame) -> DataFrame:
 
 
 def median_cuts(df: DataFrame, columns: dict[str, str]) -> dict[str, float | None]:
-    """Exact median of each column over ``df``; ``columns`` maps cut name to column.
-
-    One aggregate counts the values of every column; when each count is
-    within the single-buffer bound, one more aggregate takes every median.
-    Otherwise each median is selected by the distributed ordering.
-    """
-    counts = df.agg(*[F.count(F.col(c)).alias(name) for name, c in columns.items()]).first()
-    if all(counts[name] <= SINGLE_BUFFER_VALUES for name in columns):
-        medians = df.agg(*[F.median(F.col(c).cast("double")).alias(name) for name, c in columns.items()]).first()
-        return {name: (medians[name] if counts[name] else None) for name in columns}
-    return {name: exact_median(df, col) for name, col in columns.items()}
+    """Exact median of each column over ``df``; ``columns`` maps cut name to column."""
+    return exact_medians(df, columns)
 
 
 def thresholds_frame(spark, cuts: dict[str, float | None], based_on: dict[str, str]) -> DataFrame:

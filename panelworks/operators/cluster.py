@@ -75,17 +75,6 @@ def assign_to_centres(points: DataFrame, centres: list[tuple[float, ...]], featu
     return points.withColumn("cluster", F.when(complete, nearest_centre(centres, features)))
 
 
-def cluster_means(assigned: DataFrame, features=FEATURES) -> dict[int, tuple[float, ...]]:
-    """Mean feature vector of each non-empty cluster (k rows reach the driver)."""
-    rows = (
-        assigned.where(F.col("cluster").isNotNull())
-        .groupBy("cluster")
-        .agg(*[F.avg(f).alias(f) for f in features])
-        .collect()
-    )
-    return {r["cluster"]: tuple(r[f] for f in features) for r in rows}
-
-
 @dataclass
 class SeedFit:
     seed: int
@@ -103,13 +92,12 @@ def prepared_points(points: DataFrame, features=FEATURES) -> DataFrame:
     """Complete points with a feature vector, in a fixed partitioning and order, persisted.
 
     The partition count follows the number of points (one partition per
-    ``POINTS_PER_PARTITION``, at most the shuffle partition count), so the
+    ``POINTS_PER_PARTITION``), whatever the session's shuffle setting, so the
     same points always give the same partitioning and the same fit per seed.
     """
-    spark = points.sparkSession
     complete = _complete(points, features)
     n = complete.count()
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // POINTS_PER_PARTITION)))
+    parts = max(1, -(-n // POINTS_PER_PARTITION))
     vec = VectorAssembler(inputCols=list(features), outputCol="features")
     ordered = complete.repartitionByRange(parts, "area_code").sortWithinPartitions("area_code")
     return vec.transform(ordered).persist(StorageLevel.MEMORY_AND_DISK)
@@ -151,25 +139,25 @@ def best_fit(fits: list[SeedFit]) -> SeedFit:
     return best
 
 
-def settle(points: DataFrame, centres: list[tuple[float, ...]], max_rounds: int = 100, features=FEATURES):
+def settle(points: DataFrame, centres: list[tuple[float, ...]], max_rounds: int = 1000, features=FEATURES):
     """Lloyd rounds from ``centres`` until no point changes cluster.
 
     An MLlib fit stops once its centres move less than the tolerance, which
     can leave a point nearer another cluster's mean; settling makes every
-    point nearest its own cluster's mean.  Each round is one assignment and
-    one k-row aggregate.
+    point nearest its own cluster's mean.  Each round is one k-row aggregate,
+    which also counts the points that moved.  A cluster that loses all its
+    points keeps its centre.
     """
-    current = list(centres)
+    before, current = None, list(centres)
     for _ in range(max_rounds):
-        assigned = assign_to_centres(points, current, features)
-        means = cluster_means(assigned, features)
-        if len(means) < len(current):
-            break
-        updated = [means[i] for i in range(len(current))]
-        if updated == current:
-            break
-        current = updated
-    return current
+        assigned = assign_to_centres(_complete(points, features), current, features)
+        moved = F.lit(1) if before is None else (nearest_centre(before, features) != F.col("cluster")).cast("int")
+        rows = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features], F.sum(moved).alias("moved")).collect()
+        if not any(r["moved"] for r in rows):
+            return current
+        means = {r["cluster"]: tuple(r[f] for f in features) for r in rows}
+        before, current = current, [means.get(i, centre) for i, centre in enumerate(current)]
+    raise RuntimeError(f"points still change cluster after {max_rounds} rounds")
 
 
 def cluster_summary(assigned: DataFrame) -> DataFrame:

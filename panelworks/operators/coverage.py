@@ -6,7 +6,7 @@ lists of missing years hold at most one entry per grid year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.operators.ordering import with_positions
@@ -44,12 +44,11 @@ def coverage_by_series(panel: DataFrame) -> DataFrame:
     )
 
 
-def coverage_by_area(panel: DataFrame, areas: DataFrame | None = None) -> DataFrame:
+def coverage_by_area(panel: DataFrame) -> DataFrame:
     """Per area: total, available and missing cells, and the report position.
 
     Non-benchmark areas come first, then benchmarks; within each, higher
-    coverage first, then area code.  ``areas`` (one row per area) bounds the
-    row count for the ordering's size check.
+    coverage first, then area code.
     """
     has_value = F.col("value").isNotNull()
     agg = panel.groupBy("area_code", "area_name", "is_benchmark").agg(
@@ -66,7 +65,7 @@ def coverage_by_area(panel: DataFrame, areas: DataFrame | None = None) -> DataFr
         (F.col("available_data_points") / F.col("total_data_points")).alias("overall_coverage_rate"),
     )
     order = [F.col("is_benchmark").asc(), F.col("overall_coverage_rate").desc(), F.col("area_code").asc()]
-    return with_positions(agg, order, bounded_by=areas)
+    return with_positions(agg, order)
 
 
 def coverage_by_year(panel: DataFrame) -> DataFrame:
@@ -84,6 +83,26 @@ def coverage_by_year(panel: DataFrame) -> DataFrame:
     )
 
 
+def coverage_by_region(panel: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per region and grid year: cell counts, coverage, and the region's share of the year's missing cells."""
+    has_value = F.col("value").isNotNull()
+    cells = panel.join(areas.select("area_code", "region"), "area_code").groupBy("region", "year").agg(
+        F.count(F.lit(1)).alias("total_data_points"), F.count_if(has_value).alias("available_data_points")
+    )
+    missing = F.col("total_data_points") - F.col("available_data_points")
+    # One row per region and year is left, so a year's window is small.
+    all_missing = F.sum(missing).over(Window.partitionBy("year"))
+    return cells.select(
+        "region",
+        "year",
+        "total_data_points",
+        "available_data_points",
+        missing.alias("missing_data_points"),
+        (F.col("available_data_points") / F.col("total_data_points")).alias("coverage_rate"),
+        F.when(all_missing > 0, missing / all_missing).alias("missing_share"),
+    )
+
+
 def missing_cells(panel: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Cells of ``first_year..last_year`` without a value, before any filling."""
     rows = panel.where(F.col("year").between(first_year, last_year) & F.col("value").isNull())
@@ -121,6 +140,16 @@ def coverage_after_cleaning(clean: DataFrame) -> DataFrame:
     )
 
 
+def imputation_share_by_area(clean: DataFrame) -> DataFrame:
+    """Per area and year: index inputs carried forward, inputs still missing and the share carried forward."""
+    inputs = clean.groupBy("area_code", "area_name", "is_benchmark", "year")
+    return inputs.agg(
+        F.count_if(F.col("was_imputed")).alias("imputed_inputs"),
+        F.count_if(F.col("value_cleaned").isNull()).alias("missing_inputs"),
+        (F.count_if(F.col("was_imputed")) / F.count(F.lit(1))).alias("imputed_share"),
+    )
+
+
 def series_gap_profile(clean: DataFrame) -> DataFrame:
     """Per index series: observed, unfillable, middle-filled and end-filled cells, and the longest fill run.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.functions.dimensions import is_member, keep_members, lookup
+from panelworks.functions.dimensions import keep_members, lookup
 from panelworks.functions.values import parse_decimal
 from panelworks.spec import DEFAULT_GRID, GridSpec
 
@@ -58,12 +58,8 @@ def duplicate_rows(obs: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 def _flag_known(obs: DataFrame, areas: DataFrame, indicators: DataFrame) -> DataFrame:
     """Add ``_known_area`` and ``_known_indicator`` flags by exact code match."""
-    known_ind = is_member("indicator_code", indicators, "indicator_code")
-    if known_ind is None:
-        ind = indicators.select("indicator_code", F.lit(True).alias("_known_indicator")).distinct()
-        obs = obs.join(ind, "indicator_code", "left")
-    else:
-        obs = obs.withColumn("_known_indicator", known_ind)
+    ind = indicators.select("indicator_code", F.lit(True).alias("_known_indicator")).distinct()
+    obs = obs.join(ind, "indicator_code", "left")
     area = areas.select("area_code", F.lit(True).alias("_known_area"))
     return obs.join(area, "area_code", "left")
 
@@ -75,7 +71,7 @@ def orphan_observations(
     flagged = _flag_known(obs, areas, indicators)
     reason = (
         F.when(F.col("_known_area").isNull(), "unknown_area")
-        .when(F.col("_known_indicator").isNull() | ~F.col("_known_indicator"), "unknown_indicator")
+        .when(F.col("_known_indicator").isNull(), "unknown_indicator")
         .when(~F.col("year").between(grid.first_year, grid.last_year), "year_outside_grid")
     )
     return flagged.select(*OBSERVATION_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
@@ -214,17 +210,14 @@ def distinct_domains(obs: DataFrame) -> DataFrame:
 def late_arrivals(obs: DataFrame, min_delay_days: int = 14) -> DataFrame:
     """Rows delivered ``min_delay_days`` or more after their release day, per release and area.
 
-    A release's day is the earliest UTC date among its rows.  Release days are
-    one row per monthly release, a table bounded by time rather than by data
-    volume, so it is broadcast: the feed is never shuffled on ``release_id``,
-    where one release could hold a large share of all rows.
+    A release's day is the earliest UTC date among its rows, whatever the
+    session's time zone.
     """
-    days = obs.groupBy("release_id").agg(F.min(F.to_date("reported_at")).alias("_day"))
-    rows = obs.select("release_id", "area_code", "reported_at").join(F.broadcast(days), "release_id")
-    start = F.to_timestamp(F.col("_day"))
-    delay_seconds = F.unix_micros(F.col("reported_at")) - F.unix_micros(start)
-    rows = rows.withColumn("_delay", F.floor(delay_seconds / F.lit(86_400_000_000)))
-    late = rows.where(F.col("reported_at") >= start + F.expr(f"INTERVAL {int(min_delay_days)} DAYS"))
+    day = 86_400_000_000
+    rows = obs.select("release_id", "area_code", F.unix_micros("reported_at").alias("_at"))
+    starts = rows.groupBy("release_id").agg((F.floor(F.min("_at") / day) * day).alias("_start"))
+    delay = F.floor((F.col("_at") - F.col("_start")) / day)
+    late = rows.join(starts, "release_id").withColumn("_delay", delay).where(F.col("_delay") >= min_delay_days)
     return late.groupBy("release_id", "area_code").agg(
         F.count(F.lit(1)).alias("late_rows"), F.max("_delay").cast("int").alias("max_delay_days")
     )

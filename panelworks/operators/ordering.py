@@ -1,15 +1,13 @@
-"""Positions and competition ranks over a total order, without an unbounded single-task window.
+"""Positions and competition ranks over a total order, without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-That is only done behind a size check: when the frame holds at most
-``SINGLE_TASK_ROWS`` rows (counted first), one sorted task is the cheapest
-plan.  Past the bound the rows are range-partitioned on the full sort key
-instead (Spark samples the key to pick the ranges, so a large tie is split
-across tasks by the tie-breaking columns), sorted within each range and
-written once to the checkpoint folder, which fixes which rows each partition
-holds even if an executor is lost.  A position is then the number of rows in
-earlier partitions (a small table with one row per partition and group) plus
-the row's index inside its partition.
+Here the rows are range-partitioned on the full sort key instead (Spark samples
+the key to pick the ranges, so a large tie is split across tasks by the
+tie-breaking columns), sorted within each range and written once to the
+checkpoint folder, which fixes which rows each partition holds even if an
+executor is lost.  A position is then the number of rows in earlier partitions
+(a small table with one row per partition and group) plus the row's index
+inside its partition.
 """
 
 from __future__ import annotations
@@ -21,15 +19,14 @@ from pyspark.sql import functions as F
 
 from panelworks.session import checkpoint_dir
 
-# Largest frame numbered inside one sorted task.
-SINGLE_TASK_ROWS = 2_000_000
-
-
-def _fits_one_task(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
 
+def with_positions(
+    df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
+    """Add a 1-based ``name`` that numbers rows in ``order`` within each ``partition_by`` group.
 
-def _ranged_positions(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str], name: str) -> DataFrame:
+    ``order`` must be a total order within a group (end it with a unique key).
+    """
     spark = df.sparkSession
     checkpoint_dir(spark)
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
@@ -57,27 +54,6 @@ def _ranged_positions(df: DataFrame, order: Sequence[Column], partition_by: Sequ
     return joined.select(*df.columns, position.alias(name))
 
 
-def with_positions(
-    df: DataFrame,
-    order: Sequence[Column],
-    partition_by: Sequence[str] = (),
-    name: str = "position",
-    single_task_rows: int = SINGLE_TASK_ROWS,
-    bounded_by: DataFrame | None = None,
-) -> DataFrame:
-    """Add a 1-based ``name`` that numbers rows in ``order`` within each ``partition_by`` group.
-
-    ``order`` must be a total order within a group (end it with a unique key).
-    ``bounded_by``, when given, is a cheaper frame with at least as many rows
-    as ``df`` (for example the dimension ``df`` has one row per); the size
-    check counts it instead of computing ``df`` twice.
-    """
-    if _fits_one_task(df if bounded_by is None else bounded_by, single_task_rows):
-        w = Window.partitionBy(*partition_by).orderBy(*order)
-        return df.select(*df.columns, F.row_number().over(w).cast("int").alias(name))
-    return _ranged_positions(df, order, partition_by, name)
-
-
 def with_competition_rank(
     df: DataFrame,
     score: str,
@@ -85,20 +61,13 @@ def with_competition_rank(
     tie_key: str = "area_code",
     name: str = "rank",
     descending: bool = True,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1 + number of rows of the group with a strictly better non-null score.
 
     Ties share a rank and the next rank skips (1, 1, 3); a NULL score has no rank.
-    ``bounded_by`` works as in ``with_positions``.
     """
     order_score = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_last()
-    if _fits_one_task(df if bounded_by is None else bounded_by, single_task_rows):
-        w = Window.partitionBy(*partition_by).orderBy(order_score)
-        rank = F.when(F.col(score).isNotNull(), F.rank().over(w)).cast("int")
-        return df.select(*df.columns, rank.alias(name))
-    pos = _ranged_positions(df, [order_score, F.col(tie_key).asc()], partition_by, "_pos")
+    pos = with_positions(df, [order_score, F.col(tie_key).asc()], partition_by, "_pos")
     # The first position of each distinct score is the rank shared by its ties.
     firsts = (
         pos.where(F.col(score).isNotNull())

@@ -20,28 +20,23 @@ from panelworks.operators.ordering import with_positions
 APPROX_ACCURACY = 10_000
 
 
-# Largest value count whose exact median is taken by Spark's ``median`` aggregate,
-# which holds every value of the group in one buffer.
-SINGLE_BUFFER_VALUES = 1_000_000
+def exact_medians(df: DataFrame, columns: dict[str, str]) -> dict[str, float | None]:
+    """Exact median of the non-null values of each column (mean of the two middle values for an even count).
 
+    ``columns`` maps a name to its column; all columns are numbered in one
+    ordering.  A column without values has no median.
+    """
+    pairs = F.array(*[F.struct(F.lit(n).alias("name"), F.col(c).cast("double").alias("value")) for n, c in columns.items()])
+    values = df.select(F.explode(pairs).alias("_p")).select("_p.*").where(F.col("value").isNotNull())
+    numbered = with_positions(values, [F.col("value").asc()], ["name"])
+    sizes = numbered.groupBy("name").agg(F.max("position").alias("n"))
+    middle = F.expr("position IN ((n + 1) div 2, n div 2 + 1)")
+    rows = numbered.join(sizes, "name").where(middle).groupBy("name").agg(F.avg("value").alias("median")).collect()
+    return dict.fromkeys(columns) | {r["name"]: r["median"] for r in rows}
 
-def exact_median(df: DataFrame, column: str, single_buffer_values: int = SINGLE_BUFFER_VALUES) -> float | None:
-    """Exact median of the non-null values of ``column`` (mean of the two middle values for an even count).
 
-    The value count is checked first: up to ``single_buffer_values`` values the
-    built-in exact ``median`` aggregate runs; past it the two middle values
-    are selected by the distributed ordering, so no task holds the column.
-    """
-    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return None
-    if n <= single_buffer_values:
-        return values.agg(F.median("_v")).collect()[0][0]
-    lower, upper = (n + 1) // 2, n // 2 + 1
-    numbered = with_positions(values, [F.col("_v").asc()], name="_pos")
-    picked = {r["_pos"]: r["_v"] for r in numbered.where(F.col("_pos").isin(lower, upper)).collect()}
-    return (picked[lower] + picked[upper]) / 2.0
+def exact_median(df: DataFrame, column: str) -> float | None:
+    return exact_medians(df, {"median": column})["median"]
 
 
 def approx_median(df: DataFrame, column: str, accuracy: int = APPROX_ACCURACY) -> float | None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.operators.ordering import with_competition_rank, with_positions
@@ -22,10 +22,9 @@ def period_ranking(index: DataFrame, year: int, by: str) -> DataFrame:
 def rank_variants(index: DataFrame, spec: IndexSpec = DEFAULT_INDEX, per_year: bool = False) -> DataFrame:
     """Competition ranks of the main and robustness risk gaps and each variant's rank change."""
     part = ["year"] if per_year else []
-    # Each rank adds one column to the same rows, so the input bounds every size check.
-    out = with_competition_rank(index, "risk_gap", part, name="rank_main", bounded_by=index)
+    out = with_competition_rank(index, "risk_gap", part, name="rank_main")
     for b in spec.blends:
-        out = with_competition_rank(out, b.gap_name, part, name=f"rank_{b.name.removeprefix('evi_')}", bounded_by=index)
+        out = with_competition_rank(out, b.gap_name, part, name=f"rank_{b.name.removeprefix('evi_')}")
     for b in spec.blends:
         out = out.withColumn(b.rank_change, F.col(f"rank_{b.name.removeprefix('evi_')}") - F.col("rank_main"))
     return out
@@ -87,6 +86,17 @@ def period_average(index: DataFrame, first_year: int, last_year: int) -> DataFra
     )
 
 
+def year_over_year(index: DataFrame) -> DataFrame:
+    """Change of the indices against exactly the year before; NULL where that year or a value is missing."""
+    series = Window.partitionBy("area_code").orderBy("year")
+    follows = F.lag("year").over(series) == F.col("year") - 1
+    changes = {"evi_change": "evi_main", "dri_change": "dri", "risk_gap_change": "risk_gap"}
+    return index.select(
+        "area_code", "area_name", "is_benchmark", "year",
+        *[F.when(follows, F.col(c) - F.lag(c).over(series)).alias(name) for name, c in changes.items()],
+    )
+
+
 def regional_trend(index: DataFrame, areas: DataFrame) -> DataFrame:
     """Yearly unweighted means of EVI, DRI and gap over non-benchmark areas, per region.
 

@@ -84,7 +84,7 @@ def coverage_by_series_window(spark: SparkSession, folder: str) -> DataFrame:
 def coverage_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Overall coverage of each area over all indicators and grid years, in report order."""
     p = audit_stages(spark, folder)
-    return cov_ops.coverage_by_area(p.panel, p.tables.areas)
+    return cov_ops.coverage_by_area(p.panel)
 
 
 def coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +92,12 @@ def coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return cov_ops.coverage_by_year(audit_stages(spark, folder).panel)
 
 
+def coverage_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage of each region and grid year, showing which regions drive a year's gap."""
+    p = audit_stages(spark, folder)
+    return cov_ops.coverage_by_region(p.panel, p.tables.areas)
+
+
 def missing_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Missing cells of the analysis window before filling."""
     p = audit_stages(spark, folder)
@@ -113,6 +119,11 @@ def coverage_after_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     return cov_ops.coverage_after_cleaning(audit_stages(spark, folder).clean)
 
 
+def imputation_share_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each area-year's index inputs that were carried forward."""
+    return cov_ops.imputation_share_by_area(audit_stages(spark, folder).clean)
+
+
 def series_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Gap classes of every index series beside its observed count."""
     return cov_ops.series_gap_profile(audit_stages(spark, folder).clean)

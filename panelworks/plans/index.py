@@ -59,6 +59,11 @@ def period_average(spark: SparkSession, folder: str) -> DataFrame:
     return rank_ops.period_average(p.index, p.windows.average_first, p.windows.average_last)
 
 
+def index_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly change of every area's vulnerability, readiness and risk gap."""
+    return rank_ops.year_over_year(idx_ops.index_table(index_stages(spark, folder).indexed))
+
+
 def regional_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly mean EVI, DRI and gap of non-benchmark areas, per region."""
     p = index_stages(spark, folder)

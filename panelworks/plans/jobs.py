@@ -107,7 +107,7 @@ class PanelJobs:
                 "cardinality_checks": cardinality_checks(p),
                 "coverage_by_series": cov_ops.coverage_by_series(p.panel),
                 "coverage_by_series_window": cov_ops.coverage_by_series(window_panel),
-                "coverage_by_area": cov_ops.coverage_by_area(p.panel, t.areas),
+                "coverage_by_area": cov_ops.coverage_by_area(p.panel),
                 "coverage_by_year": cov_ops.coverage_by_year(p.panel),
                 "imputation_audit": cov_ops.imputation_audit(clean),
                 "residual_missing": cov_ops.residual_missing(clean),
@@ -213,7 +213,14 @@ class PanelJobs:
     def register(self, database: str = "panel_db") -> DataFrame:
         """External delimited-text tables over the headerless exports, in ``database``."""
         paths = {name: self.export_path(name, header=False) for name in EXPORT_TABLES}
-        return create_external_tables(self.spark, database, paths, f"{self.out_root}/{database}.db")
+        listing = create_external_tables(self.spark, database, paths, f"{self.out_root}/{database}.db")
+        self.publish(listing, "external_tables")
+        return listing
+
+    def registered(self, database: str = "panel_db") -> bool:
+        """Whether this output root's tables were registered and the session's catalog still has them."""
+        names = [f"{database}.{name}" for name in EXPORT_TABLES]
+        return self.committed("external_tables") and all(map(self.spark.catalog.tableExists, names))
 
     # -- profiles ------------------------------------------------------------
 
@@ -267,7 +274,7 @@ class PanelJobs:
             ("load_keyed_profiles", "profile_cells", self.profiles),
         ]
         for name, final_table, run in steps:
-            if final_table is None or not self.committed(final_table):
+            if not (self.registered() if final_table is None else self.committed(final_table)):
                 run()
             if name == stop_after:
                 return self.committed_row_counts()

@@ -16,7 +16,7 @@ from panelworks.operators.coverage import coverage_by_series
 from panelworks.operators.panel import CLEAN_COLUMNS
 from panelworks.plans.jobs import cardinality_checks, jobs_for, summary_row
 from panelworks.plans.stages import audit_stages, index_stages
-from panelworks.session import fresh_dir
+from panelworks.session import fresh_dir, work_dir
 from panelworks.sources import api, delimited, landed
 from panelworks.sources.tables import load_tables, table_path
 from panelworks.streaming import deliveries
@@ -131,7 +131,7 @@ def write_csv_report(spark: SparkSession, folder: str) -> DataFrame:
     """The series coverage report written as delimited text and read back with declared types."""
     report = coverage_by_series(audit_stages(spark, folder).panel)
     text = report.withColumn("missing_years", delimited.bracketed(F.col("missing_years")))
-    root = fresh_dir(spark, "reports")
+    root = f"{work_dir(spark)}/reports"
     path = delimited.write_delimited(text, root, "coverage_by_series", header=True)
     schema = (
         "area_code string, area_name string, is_benchmark boolean, indicator_code string, indicator_name string, "
@@ -207,8 +207,8 @@ def stream_delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     root = fresh_dir(spark, "stream_counts")
     query = deliveries.start_delivery_count_stream(
-        observation_stream(spark, folder), t.areas, t.indicators, f"{root}/tables", f"{root}/checkpoint"
+        observation_stream(spark, folder), t.indicators, f"{root}/tables", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return deliveries.read_release_counts(spark, f"{root}/tables")
+    return deliveries.read_release_counts(spark, f"{root}/tables", t.areas)
 

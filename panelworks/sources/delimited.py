@@ -87,11 +87,12 @@ def fingerprint(df: DataFrame) -> tuple:
     """Order-independent summary of a table: row count and the sum of a 64-bit hash of every row.
 
     Equal tables have equal fingerprints; one aggregate per table, no shuffle
-    of rows.
+    of rows.  Empty text counts as NULL, since delimited text holds no difference.
     """
+    values = [F.nullif(F.col(c), F.lit("")) if kind == "string" else F.col(c) for c, kind in df.dtypes]
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64(*values).cast("decimal(38,0)")).alias("h"),
     ).first()
     return (row["n"], row["h"])
 

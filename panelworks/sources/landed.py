@@ -23,9 +23,8 @@ from panelworks.functions.values import INTEGER_PATTERN, parse_decimal, strip_bl
 FIELDS = ["area_code", "area_name", "is_benchmark", "indicator_code", "indicator_group", "year", "value"]
 NO_HEADER_SUFFIX = "_noheader.csv"
 BOM = "﻿"
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma, read from the left: a quote that is never closed reaches to the end of the line.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 READ_COLUMNS = ["file_name", "line_no", *FIELDS]
 
 
@@ -45,7 +44,7 @@ def unquote(field: Column) -> Column:
 def split_fields(df: DataFrame) -> DataFrame:
     """Add ``_clean`` and ``_fields`` (unquoted field texts) to a line table."""
     cleaned = df.withColumn("_clean", clean_line(F.col("line"), F.col("line_no")))
-    raw = F.split(F.col("_clean"), SPLIT_OUTSIDE_QUOTES, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("_clean")), F.lit(FIELD_PATTERN), F.lit(1))
     return cleaned.withColumn("_fields", F.transform(raw, unquote))
 
 

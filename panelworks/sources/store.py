@@ -1,8 +1,10 @@
 """Published tables: write once per attempt, then commit by a marker.
 
 A job writes each output table into a new attempt folder under
-``<root>/<table>/`` and, once Spark's write has committed, writes a small
-``_COMMITTED`` marker naming that folder.  Readers follow the marker.  A
+``<root>/<table>/`` and, once Spark's write has committed, adds a small
+numbered marker naming that folder.  A marker is written under another name
+and then renamed, so it is there in full or not at all.  Readers follow the
+marker with the highest number.  A
 stopped job therefore never leaves a half-written table visible, a
 restarted job can tell which tables are complete, and nothing is ever
 deleted or overwritten in place: replacing a table publishes a new attempt.
@@ -17,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-MARKER = "_COMMITTED"
+MARKER = "_COMMITTED-"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -60,10 +62,27 @@ def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _last_marker(spark: SparkSession, root: str, name: str) -> str | None:
+    fs, folder = _fs_path(spark, table_dir(root, name))
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return max((n for n in names if n.startswith(MARKER)), default=None)
+
+
+def committed(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:
+    """Folder of the committed attempt of table ``name`` and the note stored with it, or None."""
+    marker = _last_marker(spark, root, name)
+    if marker is None:
+        return None
+    attempt, _, note = read_text(spark, f"{table_dir(root, name)}/{marker}").partition("\n")
+    if not attempt:
+        raise ValueError(f"the marker {marker} of table {name} is empty")
+    return f"{table_dir(root, name)}/{attempt}", note
+
+
 def committed_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the committed attempt of table ``name``, or None if none is committed."""
-    attempt = read_text(spark, f"{table_dir(root, name)}/{MARKER}")
-    return None if not attempt else f"{table_dir(root, name)}/{attempt.strip()}"
+    found = committed(spark, root, name)
+    return found and found[0]
 
 
 def write_attempt(df: DataFrame, root: str, name: str, fmt: str = "parquet", **options) -> str:
@@ -73,15 +92,21 @@ def write_attempt(df: DataFrame, root: str, name: str, fmt: str = "parquet", **o
     return path
 
 
-def commit(spark: SparkSession, root: str, name: str, path: str) -> None:
-    """Make the attempt folder ``path`` the committed version of table ``name``."""
-    write_text(spark, f"{table_dir(root, name)}/{MARKER}", path.rstrip("/").rsplit("/", 1)[-1])
+def commit(spark: SparkSession, root: str, name: str, path: str, note: str = "") -> None:
+    """Make the attempt folder ``path`` the committed version of table ``name``, together with ``note``."""
+    last = _last_marker(spark, root, name)
+    number = int(last.removeprefix(MARKER)) + 1 if last else 1
+    fs, marker = _fs_path(spark, f"{table_dir(root, name)}/{MARKER}{number:09d}")
+    _, draft = _fs_path(spark, f"{table_dir(root, name)}/_draft-{uuid.uuid4().hex[:12]}")
+    write_text(spark, draft.toString(), path.rstrip("/").rsplit("/", 1)[-1] + "\n" + note)
+    if fs.exists(marker) or not fs.rename(draft, marker):
+        raise RuntimeError(f"table {name} was committed by another run at the same time")
 
 
-def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", **options) -> str:
+def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", note: str = "", **options) -> str:
     """Write ``df`` as a new attempt of table ``name`` and commit it; returns the attempt folder."""
     path = write_attempt(df, root, name, fmt, **options)
-    commit(df.sparkSession, root, name, path)
+    commit(df.sparkSession, root, name, path, note)
     return path
 
 

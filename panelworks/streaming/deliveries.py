@@ -13,24 +13,28 @@ Three ways to keep results current while deliveries keep landing:
   figures (distinct areas included) are an aggregate over that table, so
   no distinct aggregate has to run inside the stream.
 * ``merge_releases``: a batch job that applies releases in ascending order
-  into a stored current table and records the last committed release, so a
-  stopped run resumes from the next one.
+  into a stored current table and records every release merged with its row
+  count, so a stopped run resumes from the next one and a release that has
+  grown since is merged again.
 
-Progress lives in the streaming checkpoint or in a progress note beside the
-stored table; stored versions are written to new folders and committed by
+Progress lives in the streaming checkpoint or in a note committed together with
+the stored table; stored versions are written to new folders and committed by
 marker (``panelworks.sources.store``), so a replayed micro-batch or a
 resumed run publishes the same result and never deletes anything.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelworks.functions.dimensions import member_codes
+from panelworks.functions.dimensions import keep_members
 from panelworks.functions.values import parse_decimal
 from panelworks.operators.observations import CELL_KEYS
+from panelworks.session import new_run_id
 from panelworks.sources import store
 from panelworks.spec import DEFAULT_GRID, GridSpec
 
@@ -43,18 +47,10 @@ CURRENT_COLUMNS = ["area_code", "indicator_code", "year", "value", "source", "re
 PAIR_KEYS = ["release_id", "area_code"]
 
 
-def _grid_flags(rows: DataFrame, areas: DataFrame, indicators: DataFrame, grid: GridSpec) -> DataFrame:
-    """Add ``_in_grid``: known area and indicator code and a grid year (stream-static safe)."""
-    codes = member_codes(indicators, "indicator_code")
-    known_ind = F.col("indicator_code").isin(codes) if codes else F.lit(False)
-    known_area = areas.select("area_code", F.lit(True).alias("_known_area"))
-    flagged = rows.join(known_area, "area_code", "left")
-    in_grid = (
-        F.coalesce(F.col("_known_area"), F.lit(False))
-        & known_ind
-        & F.col("year").between(grid.first_year, grid.last_year)
-    )
-    return flagged.withColumn("_in_grid", in_grid)
+def _winners(rows: DataFrame, indicators: DataFrame, grid: GridSpec, *extra_keys: str) -> DataFrame:
+    """The winning delivery of every cell with a known indicator and a grid year; areas are checked afterwards."""
+    rows = keep_members(rows.where(F.col("year").between(grid.first_year, grid.last_year)), "indicator_code", indicators, "indicator_code")
+    return rows.groupBy(*CELL_KEYS, *extra_keys).agg(F.max(F.struct(*WINNER_FIELDS)).alias("_w"))
 
 
 def current_rows(stored: DataFrame) -> DataFrame:
@@ -73,15 +69,19 @@ def _upsert(spark: SparkSession, root: str, name: str, updates: DataFrame, keys:
 
     Keys compare null-safely, so a NULL key is one key like any other.
     """
-    path = store.committed_path(spark, root, name)
-    if path is None:
-        merged = updates
-    else:
-        old = spark.read.parquet(path)
-        touched = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-        same_key = [old[k].eqNullSafe(touched[f"_u_{k}"]) for k in keys]
-        merged = old.join(touched, same_key, "left_anti").unionByName(updates)
-    store.publish(merged, root, name)
+    updates = updates.persist()
+    try:
+        path = store.committed_path(spark, root, name)
+        if path is None:
+            merged = updates
+        else:
+            old = spark.read.parquet(path)
+            touched = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+            same_key = [old[k].eqNullSafe(touched[f"_u_{k}"]) for k in keys]
+            merged = old.join(touched, same_key, "left_anti").unionByName(updates)
+        store.publish(merged, root, name)
+    finally:
+        updates.unpersist()
 
 
 # ---------------------------------------------------------------------------
@@ -99,11 +99,11 @@ def start_current_stream(
 ) -> StreamingQuery:
     """Start the stream that keeps ``table_root/current_observations`` equal to the current values."""
     spark = stream.sparkSession
-    rows = _grid_flags(stream, areas, indicators, grid).where(F.col("_in_grid"))
-    winners = rows.groupBy(*CELL_KEYS).agg(F.max(F.struct(*WINNER_FIELDS)).alias("_w"))
+    winners = _winners(stream, indicators, grid)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _upsert(spark, table_root, "current_observations", batch.select(*CELL_KEYS, "_w"), CELL_KEYS)
+        known = keep_members(batch, "area_code", areas, "area_code").select(*CELL_KEYS, "_w")
+        _upsert(spark, table_root, "current_observations", known, CELL_KEYS)
 
     writer = winners.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
@@ -121,7 +121,6 @@ def read_current_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 def start_delivery_count_stream(
     stream: DataFrame,
-    areas: DataFrame,
     indicators: DataFrame,
     table_root: str,
     checkpoint: str,
@@ -130,11 +129,13 @@ def start_delivery_count_stream(
 ) -> StreamingQuery:
     """Start the stream that keeps per (release, area) delivery counts in ``table_root/release_area_counts``."""
     spark = stream.sparkSession
-    rows = _grid_flags(stream, areas, indicators, grid)
+    known = indicators.select("indicator_code", F.lit(True).alias("_known")).distinct()
+    rows = stream.join(known, "indicator_code", "left")
+    fits = F.coalesce(F.col("_known") & F.col("year").between(grid.first_year, grid.last_year), F.lit(False))
     pairs = rows.groupBy(*PAIR_KEYS).agg(
         F.count(F.lit(1)).alias("delivered_rows"),
         F.count_if(parse_decimal(F.col("value")).isNull()).alias("missing_value_rows"),
-        F.count_if(~F.col("_in_grid")).alias("orphan_rows"),
+        F.count_if(~fits).alias("misfit_rows"),
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -145,27 +146,30 @@ def start_delivery_count_stream(
     return writer.start()
 
 
-def release_counts(pairs: DataFrame) -> DataFrame:
-    """Per release: delivered, missing-value and orphan rows, and distinct areas as delivered."""
-    return pairs.groupBy("release_id").agg(
+def release_counts(pairs: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per release: delivered, missing-value and orphan rows, and distinct areas as delivered.
+
+    All rows of an unknown area are orphans; of a known one those with an
+    unknown indicator or a year outside the grid.
+    """
+    flagged = pairs.join(areas.select("area_code", F.lit(True).alias("_known")), "area_code", "left")
+    orphans = F.when(F.col("_known"), F.col("misfit_rows")).otherwise(F.col("delivered_rows"))
+    return flagged.groupBy("release_id").agg(
         F.sum("delivered_rows").cast("long").alias("delivered_rows"),
         F.sum("missing_value_rows").cast("long").alias("missing_value_rows"),
-        F.sum("orphan_rows").cast("long").alias("orphan_rows"),
+        F.sum(orphans).cast("long").alias("orphan_rows"),
         F.count("area_code").alias("distinct_areas"),
     )
 
 
-def read_release_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    return release_counts(store.read_committed(spark, table_root, "release_area_counts"))
+def read_release_counts(spark: SparkSession, table_root: str, areas: DataFrame) -> DataFrame:
+    return release_counts(store.read_committed(spark, table_root, "release_area_counts"), areas)
 
 
 # ---------------------------------------------------------------------------
 # Batch merge of releases
 
 
-PROGRESS_NOTE = "_LAST_RELEASE"
-
-
 def merge_releases(
     observations: DataFrame,
     areas: DataFrame,
@@ -177,36 +181,44 @@ def merge_releases(
 ) -> DataFrame:
     """Merge releases into ``table_root/current_observations`` in ascending ``release_id`` order.
 
-    Releases after the recorded last one are applied ``releases_per_commit``
-    at a time (the merge rule is associative, so applying consecutive
-    releases together equals applying them one by one); after each commit
-    the last applied release is recorded.  ``stop_after_commits`` ends the
-    run early, as a stop would.  Returns the stored table.
+    A release is merged when its row count differs from the one recorded, so
+    rows that arrive late for an old release are merged too.  The feed is read
+    once into its winning deliveries, stored by commit; ``releases_per_commit``
+    releases are then applied at a time (the merge rule is associative, so
+    applying them together equals applying them one by one).  The releases
+    merged are recorded with the table in one commit.  ``stop_after_commits``
+    ends the run early, as a stop would.  Returns the stored table.
     """
     spark = observations.sparkSession
-    done = store.read_text(spark, f"{table_root}/{PROGRESS_NOTE}")
-    pending = observations.select("release_id").distinct()
-    if done:
-        pending = pending.where(F.col("release_id") > F.lit(done.strip()))
-    # One name per monthly release: the list grows with time, not with data.
-    releases = sorted(r[0] for r in pending.collect() if r[0] is not None)
-    commits = 0
-    for start in range(0, len(releases), releases_per_commit):
-        chunk = releases[start : start + releases_per_commit]
-        rows = observations.where(F.col("release_id").isin(chunk))
-        rows = _grid_flags(rows, areas, indicators, grid).where(F.col("_in_grid"))
-        winners = rows.groupBy(*CELL_KEYS).agg(F.max(F.struct(*WINNER_FIELDS)).alias("_w"))
+    release = F.coalesce("release_id", F.lit(""))
+    # One row per monthly release: the list grows with time, not with data.
+    delivered = dict(map(tuple, observations.groupBy(release).count().collect()))
+    done = merged_releases(spark, table_root)
+    pending = sorted(r for r, n in delivered.items() if done.get(r) != n)
+    chunks = [pending[i : i + releases_per_commit] for i in range(0, len(pending), releases_per_commit)]
+    if not chunks and store.committed_path(spark, table_root, "current_observations") is None:
+        chunks = [[]]
+    place = F.array_position(F.array(*map(F.lit, pending)).cast("array<string>"), release) - 1
+    rows = observations.withColumn("_commit", F.floor(place / releases_per_commit).cast("int")).where(F.col("_commit") >= 0)
+    winners = keep_members(_winners(rows, indicators, grid, "_commit"), "area_code", areas, "area_code")
+    staged = f"{table_root}/pending/{new_run_id()}"
+    if chunks:
+        winners.write.partitionBy("_commit").parquet(staged)
+    for number, chunk in enumerate(chunks[:stop_after_commits]):
+        merged = spark.read.schema(winners.schema).parquet(staged).where(F.col("_commit") == number).select(*CELL_KEYS, "_w")
         path = store.committed_path(spark, table_root, "current_observations")
         if path is not None:
-            old = spark.read.parquet(path)
-            winners = old.unionByName(winners).groupBy(*CELL_KEYS).agg(F.max("_w").alias("_w"))
-        store.publish(winners, table_root, "current_observations")
-        store.write_text(spark, f"{table_root}/{PROGRESS_NOTE}", chunk[-1])
-        commits += 1
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
+            merged = spark.read.parquet(path).unionByName(merged).groupBy(*CELL_KEYS).agg(F.max("_w").alias("_w"))
+        done |= {r: delivered[r] for r in chunk}
+        store.publish(merged, table_root, "current_observations", note=json.dumps(done))
     return read_current_table(spark, table_root)
 
 
+def merged_releases(spark: SparkSession, table_root: str) -> dict[str, int]:
+    """The releases merged so far and how many rows each had."""
+    found = store.committed(spark, table_root, "current_observations")
+    return json.loads(found[1]) if found and found[1] else {}
+
+
 def last_merged_release(spark: SparkSession, table_root: str) -> str | None:
-    return store.read_text(spark, f"{table_root}/{PROGRESS_NOTE}")
+    return max(merged_releases(spark, table_root), default=None)

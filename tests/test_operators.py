@@ -110,25 +110,23 @@ def test_forward_fill_positions(spark):
     assert [r.value_cleaned for r in again] == [r.value_cleaned for r in clean]
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
-def test_ranks_and_positions_on_both_paths(spark, single_task_rows):
+def test_ranks_and_positions(spark):
     rows = [("a", 0.5), ("b", 0.9), ("c", 0.9), ("d", None), ("e", 0.1), ("f", 0.5)]
     df = spark.createDataFrame(rows, "area_code string, score double")
-    ranked = with_competition_rank(df, "score", name="rank", single_task_rows=single_task_rows)
+    ranked = with_competition_rank(df, "score", name="rank")
     assert {r.area_code: r.rank for r in ranked.collect()} == {"b": 1, "c": 1, "a": 3, "f": 3, "e": 5, "d": None}
     order = [F.col("score").desc_nulls_last(), F.col("area_code").asc()]
-    pos = with_positions(df, order, single_task_rows=single_task_rows)
+    pos = with_positions(df, order)
     assert [r.area_code for r in pos.orderBy("position").collect()] == ["b", "c", "a", "f", "e", "d"]
 
 
-@pytest.mark.parametrize("single_buffer_values", [0, 1_000_000])
-def test_exact_median_on_both_paths(spark, single_buffer_values):
+def test_exact_median(spark):
     even = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "v double")
     odd = spark.createDataFrame([(5.0,), (1.0,), (3.0,)], "v double")
     empty = spark.createDataFrame([(None,)], "v double")
-    assert exact_median(even, "v", single_buffer_values) == 2.5
-    assert exact_median(odd, "v", single_buffer_values) == 3.0
-    assert exact_median(empty, "v", single_buffer_values) is None
+    assert exact_median(even, "v") == 2.5
+    assert exact_median(odd, "v") == 3.0
+    assert exact_median(empty, "v") is None
 
 
 def test_double_text_is_shortest_round_trip(spark):
@@ -182,8 +180,7 @@ def test_series_path_equals_row_path(spark):
     )
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
-def test_grouped_ranks_and_positions_on_both_paths(spark, single_task_rows):
+def test_grouped_ranks_and_positions(spark):
     import random
 
     rng = random.Random(7)
@@ -193,9 +190,9 @@ def test_grouped_ranks_and_positions_on_both_paths(spark, single_task_rows):
             score = None if i % 13 == 0 else float(rng.randint(0, 9))  # many ties, some NULLs
             rows.append((f"A{i:03d}", year, score))
     df = spark.createDataFrame(rows, "area_code string, year int, score double")
-    ranked = with_competition_rank(df, "score", ["year"], name="rank", single_task_rows=single_task_rows).collect()
+    ranked = with_competition_rank(df, "score", ["year"], name="rank").collect()
     order = [F.col("score").desc_nulls_last(), F.col("area_code").asc()]
-    pos = with_positions(df, order, ["year"], single_task_rows=single_task_rows).collect()
+    pos = with_positions(df, order, ["year"]).collect()
     for year in (2020, 2021, 2022):
         mine = [r for r in rows if r[1] == year]
         for r in [x for x in ranked if x.year == year]:
