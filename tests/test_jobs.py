@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -109,3 +110,26 @@ def test_profiles_lookup_scan_and_count(spark, small_dir, scratch):
     assert {r.row_key for r in got} <= {"XLA#2024"}
     for r in cells.where(F.col("family").isin("vulnerability", "readiness", "result")).collect():
         float(r.value)
+
+
+def test_late_rows_and_many_indicators_reach_the_current_table(spark, scratch):
+    areas = spark.createDataFrame([("A",)], "area_code string")
+    indicators = spark.range(10_001).selectExpr("concat('I', id) AS indicator_code")
+    old = [("A", "I1", 2020, "1", "api", "R2020-001", dt.datetime(2020, 1, 1)), ("A", "I1", 2021, "2", "api", "R2020-002", dt.datetime(2020, 2, 1))]
+    late = [("A", "I10000", 2020, "3", "api", "R2020-001", dt.datetime(2020, 3, 1)), ("B", "I1", 2020, "4", "api", "R2020-001", dt.datetime(2020, 3, 1))]
+
+    def merged(rows):
+        obs = spark.createDataFrame(rows, deliveries.OBSERVATION_SCHEMA)
+        return sorted((r.indicator_code, r.year, r.value) for r in deliveries.merge_releases(obs, areas, indicators, scratch).collect())
+
+    assert merged(old) == [("I1", 2020, 1.0), ("I1", 2021, 2.0)]
+    assert merged(old + late) == [("I1", 2020, 1.0), ("I1", 2021, 2.0), ("I10000", 2020, 3.0)]
+    assert deliveries.merged_releases(spark, scratch) == {"R2020-001": 3, "R2020-002": 1}
+
+    spark.createDataFrame(old + late, deliveries.OBSERVATION_SCHEMA).write.parquet(f"{scratch}/feed")
+    stream = spark.readStream.schema(deliveries.OBSERVATION_SCHEMA).parquet(f"{scratch}/feed")
+    deliveries.start_current_stream(stream, areas, indicators, f"{scratch}/s", f"{scratch}/c1").awaitTermination()
+    assert deliveries.read_current_table(spark, f"{scratch}/s").count() == 3
+    deliveries.start_delivery_count_stream(stream, indicators, f"{scratch}/s", f"{scratch}/c2").awaitTermination()
+    counts = {r.release_id: r for r in deliveries.read_release_counts(spark, f"{scratch}/s", areas).collect()}
+    assert counts["R2020-001"].orphan_rows == 1 and counts["R2020-001"].distinct_areas == 2 and counts["R2020-002"].orphan_rows == 0

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from panelworks.functions.values import parse_decimal
 from panelworks.operators import observations as obs_ops
 from panelworks.operators import panel as panel_ops
+from panelworks.operators.cluster import settle
+from panelworks.operators.coverage import coverage_by_region, imputation_share_by_area
 from panelworks.operators.ordering import with_competition_rank, with_positions
 from panelworks.operators.profiles import double_text
 from panelworks.operators.quantiles import exact_median
+from panelworks.operators.ranking import year_over_year
 from panelworks.spec import PanelWindows
 
 OBS_SCHEMA = "area_code string, indicator_code string, year int, value string, source string, release_id string, reported_at timestamp"
@@ -202,3 +205,43 @@ def test_grouped_ranks_and_positions(spark):
         got_order = sorted((x for x in pos if x.year == year), key=lambda x: x.position)
         assert [x.area_code for x in got_order] == [m[0] for m in expected_order]
         assert [x.position for x in got_order] == list(range(1, 41))
+
+
+def test_late_rows_use_utc_days_in_any_time_zone(spark):
+    df = spark.sql("""SELECT 'R1' AS release_id, 'A' AS area_code, timestamp_micros(x) AS reported_at
+        FROM VALUES (1578441600000000), (1579651199000000), (1579651200000000) AS t(x)""")  # Jan 8, 0:00; Jan 21, 23:59:59; Jan 22, 0:00
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert [tuple(r) for r in obs_ops.late_arrivals(df).collect()] == [("R1", "A", 1, 14)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_year_over_year_needs_the_year_before(spark):
+    rows = [("A", "Area", False, y, v, 0.5, v - 0.5) for y, v in ((2015, 0.1), (2016, 0.3), (2018, 0.9))]
+    rows += [("A", "Area", False, 2019, None, 0.75, None)]
+    df = spark.createDataFrame(
+        rows, "area_code string, area_name string, is_benchmark boolean, year int, evi_main double, dri double, risk_gap double")
+    got = {r.year: (r.evi_change, r.dri_change, r.risk_gap_change) for r in year_over_year(df).collect()}
+    assert got[2015] == got[2018] == (None, None, None) and got[2019] == (None, 0.25, None)
+    assert got[2016] == (pytest.approx(0.2), 0.0, pytest.approx(0.2))
+
+
+def test_region_coverage_and_imputed_shares(spark):
+    panel = spark.createDataFrame(
+        [("A", 2020, 1.0), ("A", 2020, None), ("B", 2020, None), ("A", 2021, 2.0)], "area_code string, year int, value double")
+    areas = spark.createDataFrame([("A", "R1"), ("B", None)], "area_code string, region string")
+    got = {(r.region, r.year): (r.total_data_points, r.missing_data_points, r.missing_share) for r in coverage_by_region(panel, areas).collect()}
+    assert got == {("R1", 2020): (2, 1, 0.5), (None, 2020): (1, 1, 0.5), ("R1", 2021): (1, 0, None)}
+    clean = spark.createDataFrame(
+        [("A", "a", True, 2020, 1.0, True), ("A", "a", True, 2020, 2.0, False), ("A", "a", True, 2020, None, False), ("A", "a", True, 2020, 1.0, False)],
+        "area_code string, area_name string, is_benchmark boolean, year int, value_cleaned double, was_imputed boolean")
+    assert [tuple(r) for r in imputation_share_by_area(clean).collect()] == [("A", "a", True, 2020, 1, 1, 0.25)]
+
+
+def test_settled_points_are_nearest_their_own_mean(spark):
+    points = spark.createDataFrame([(float(x), 0.0) for x in (0, 1, 2, 3, 10, 11)] + [(None, 1.0)], "evi_main_avg double, dri_avg double")
+    assert settle(points, [(0.0, 0.0), (1.0, 0.0)]) == [(1.5, 0.0), (10.5, 0.0)]
+    with pytest.raises(RuntimeError):
+        settle(points, [(0.0, 0.0), (1.0, 0.0)], max_rounds=1)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from panelworks.sources import api, delimited, landed, store
 
@@ -111,3 +114,30 @@ def test_export_reads_back_with_declared_and_inferred_types(spark, scratch):
     inferred = delimited.read_csv_inferred(spark, store.committed_path(spark, scratch, "t_True"))
     assert dict(inferred.dtypes)["year"] == "int" and dict(inferred.dtypes)["value"] == "double"
     assert inferred.count() == 3
+
+
+def test_unclosed_quotes_reach_to_the_end_of_the_line(spark):
+    # Deliberately corrupted lines, made up for the test.
+    lines = [("f_noheader.csv", 1, '"A,n,True,I,EVI,2020,1'), ("f_noheader.csv", 2, 'A,n,True,I,EVI,2020,1"'), ("f_noheader.csv", 3, "A,n,True,I,EVI,2020,")]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    assert {r.line_no: r.reason for r in landed.quarantine_landed_lines(df).collect()} == {1: "field_count", 2: "bad_value"}
+    assert [r.line_no for r in landed.read_landed_csv(df, False).collect()] == [3]
+    assert landed.read_landed_csv(df, True).count() == 0
+
+
+def test_a_stopped_commit_loses_nothing(spark, scratch):
+    first = store.publish(spark.range(3), scratch, "t", note="progress")
+    # A stop while the next marker is being written leaves an unfinished draft.
+    open(os.path.join(scratch, "t", "_draft-x"), "w").close()
+    assert store.committed(spark, scratch, "t") == (first, "progress")
+    # An empty marker can only be damage, never "no table yet".
+    open(os.path.join(scratch, "t", f"{store.MARKER}000000002"), "w").close()
+    with pytest.raises(ValueError):
+        store.committed_path(spark, scratch, "t")
+
+
+def test_empty_text_does_not_change_an_export(spark, scratch):
+    df = spark.createDataFrame([("A", "", 1.5), ("B", None, None)], "area_code string, area_name string, value double")
+    path = delimited.write_delimited(df, scratch, "t", False)
+    back = delimited.read_delimited(spark, path, "area_code string, area_name string, value double", False)
+    assert delimited.fingerprint(back) == delimited.fingerprint(df)
