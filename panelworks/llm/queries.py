@@ -73,8 +73,8 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to whole-file gzip archives, made seekable, and read back record by record."""
-    archives = stored(archived(read(spark, folder, "pages")), "archives")
-    members = stored(normalised(archives), "members")
+    # The whole-file streams go straight to the normaliser; only the seekable archives are kept.
+    members = stored(normalised(archived(read(spark, folder, "pages"))), "members")
     stored(offset_index(members), "offsets")
     return read_records(members).drop("url", "payload")
 
