@@ -1,7 +1,7 @@
 """The dense panel: every area x indicator x year cell, then the forward-filled index panel.
 
 The grid is built from the area dimension: each area row expands into its
-indicator series (a small, fixed dimension inlined as literals) and each
+indicator series (a join with the small indicator dimension) and each
 series into its years (``sequence``), so the grid grows linearly with the
 areas and is never materialised on the driver.  Current observations are
 left-joined on the cell key, which turns every absent value into an explicit
