@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.values import format_fixed
 from panelworks.operators.ordering import with_positions
-from panelworks.operators.quantiles import exact_medians
+from panelworks.operators.quantiles import exact_medians, grouped_medians
 from panelworks.spec import DEFAULT_INDEX, IndexSpec
 
 
@@ -32,13 +32,15 @@ def thresholds_frame(spark, cuts: dict[str, float | None], based_on: dict[str, s
     return spark.createDataFrame(rows, "threshold_name string, value double, based_on string")
 
 
-def _level(value: Column, cut: float | None, high: str, low: str) -> Column:
+def _level(value: Column, cut: float | Column | None, high: str, low: str) -> Column:
     if cut is None:
         return F.lit(low)
     return F.when(value >= F.lit(cut), high).otherwise(low)
 
 
-def quadrant_label(evi: Column, evi_cut: float | None, dri: Column, dri_cut: float | None, joiner: str = " + ") -> Column:
+def quadrant_label(
+    evi: Column, evi_cut: float | Column | None, dri: Column, dri_cut: float | Column | None, joiner: str = " + "
+) -> Column:
     """``'<High|Low> vulnerability<joiner><High|Low> readiness'``."""
     v = _level(evi, evi_cut, "High vulnerability", "Low vulnerability")
     r = _level(dri, dri_cut, "High readiness", "Low readiness")
@@ -123,3 +125,58 @@ def average_quadrant(points: DataFrame, evi_cut: float | None, dri_cut: float |
         "dri_avg",
         quadrant_label(F.col("evi_main_avg"), evi_cut, F.col("dri_avg"), dri_cut).alias("avg_readiness_quadrant"),
     )
+
+
+def yearly_quadrants(index: DataFrame) -> DataFrame:
+    """``(area_code, year, quadrant)`` of the sample areas, each year against its own medians.
+
+    Areas that lack an index in a year have no quadrant in it.
+    """
+    sample = sample_rows(index).select("area_code", "year", "evi_main", "dri")
+    medians = grouped_medians(sample, ["year"], {"evi_cut": "evi_main", "dri_cut": "dri"})
+    cuts = medians.groupBy("year").agg(
+        *[F.max(F.when(F.col("name") == cut, F.col("median"))).alias(cut) for cut in ("evi_cut", "dri_cut")]
+    )
+    complete = sample.where(F.col("evi_main").isNotNull() & F.col("dri").isNotNull()).join(cuts, "year")
+    label = quadrant_label(F.col("evi_main"), F.col("evi_cut"), F.col("dri"), F.col("dri_cut"))
+    return complete.select("area_code", "year", label.alias("quadrant"))
+
+
+def quadrant_transitions(quadrants: DataFrame) -> DataFrame:
+    """Areas per year, quadrant of the year before and quadrant, with their share of the areas that came from there."""
+    series = Window.partitionBy("area_code").orderBy("year")
+    before = F.when(F.lag("year").over(series) == F.col("year") - 1, F.lag("quadrant").over(series))
+    moves = quadrants.select("year", before.alias("from_quadrant"), F.col("quadrant").alias("to_quadrant"))
+    counts = (
+        moves.where(F.col("from_quadrant").isNotNull())
+        .groupBy("year", "from_quadrant", "to_quadrant")
+        .agg(F.count(F.lit(1)).alias("area_count"))
+    )
+    # One row per move: a window holds at most four rows.
+    total = F.sum("area_count").over(Window.partitionBy("year", "from_quadrant"))
+    return counts.withColumn("share", F.col("area_count") / total)
+
+
+def priority_map(matrix: DataFrame, index: DataFrame, agreement: DataFrame, lasting_years: int = 10) -> DataFrame:
+    """Priority class of every sample area of the quadrant matrix, beside its cluster label.
+
+    Exposed areas without readiness come first if their risk gap was positive
+    in ``lasting_years`` years.  The cluster label is only shown, with a flag
+    where it understates an area's vulnerability.
+    """
+    gaps = index.groupBy("area_code").agg(F.count_if(F.col("risk_gap") > 0).cast("int").alias("positive_gap_years"))
+    labels = agreement.select("area_code", "cluster_label", "method_agreement")
+    rows = sample_rows(matrix).join(gaps, "area_code", "left").join(labels, "area_code", "left")
+    quadrant = F.col("readiness_quadrant")
+    lasting = F.when(F.col("positive_gap_years") >= lasting_years, "first priority").otherwise("warning")
+    priority = F.when(F.col("evi_main").isNotNull() & F.col("dri").isNotNull(), (
+        F.when(quadrant == "High vulnerability + Low readiness", lasting)
+        .when(quadrant == "High vulnerability + High readiness", "buffer")
+        .when(quadrant == "Low vulnerability + High readiness", "strong")
+        .otherwise("early stage")
+    ))
+    understated = quadrant.startswith("High vulnerability") & F.col("cluster_label").startswith("Low vulnerability")
+    return rows.select(
+        "area_code", "area_name", "risk_gap", quadrant.alias("quadrant_2024"), "cluster_label", "method_agreement",
+        "positive_gap_years", priority.alias("priority"), F.coalesce(understated, F.lit(False)).alias("is_understated"),
+    )

@@ -55,27 +55,32 @@ def minmax_normalize(wide: DataFrame, variables: tuple[str, ...] = VARIABLES, bo
     return joined.select(*wide.columns, *[scaled(v).alias(f"{v}_n") for v in variables])
 
 
-def normalization_metadata(bounds: DataFrame, indicators: DataFrame, spec: IndexSpec = DEFAULT_INDEX) -> DataFrame:
-    """Per variable: fitted bounds, method, direction note and the index it feeds."""
-    use = dict(spec.index_use)
+def variable_bounds(bounds: DataFrame) -> DataFrame:
+    """The fitted scaling bounds as one row per variable."""
     rows = F.array(
         *[
             F.struct(
                 F.lit(v).alias("variable"),
                 F.col(f"min_{v}").cast("double").alias("min_value"),
                 F.col(f"max_{v}").cast("double").alias("max_value"),
-                F.lit("min-max").alias("normalization"),
-                F.lit(use.get(v)).cast("string").alias("index_use"),
             )
             for v in VARIABLES
         ]
     )
-    fitted = bounds.select(F.explode(rows).alias("_r")).select("_r.*")
+    return bounds.select(F.explode(rows).alias("_r")).select("_r.*")
+
+
+def normalization_metadata(bounds: DataFrame, indicators: DataFrame, spec: IndexSpec = DEFAULT_INDEX) -> DataFrame:
+    """Per variable: fitted bounds, method, direction note and the index it feeds."""
+    use = F.create_map(*[F.lit(x) for pair in spec.index_use for x in pair])
     notes = indicators.where(F.col("short_name").isNotNull()).select(
         F.col("short_name").alias("variable"), "direction"
     )
-    out = fitted.join(notes, "variable", "left")
-    return out.select("variable", "min_value", "max_value", "normalization", "direction", "index_use")
+    out = variable_bounds(bounds).join(notes, "variable", "left")
+    return out.select(
+        "variable", "min_value", "max_value", F.lit("min-max").alias("normalization"), "direction",
+        use[F.col("variable")].alias("index_use"),
+    )
 
 
 def _weighted_sum(terms: list[tuple[float, Column]]) -> Column:
@@ -105,6 +110,30 @@ def weighted_index(scaled_wide: DataFrame, spec: IndexSpec = DEFAULT_INDEX) -> D
     return scaled_wide.select(*scaled_wide.columns, *[c.alias(n) for n, c in columns.items()])
 
 
+def index_contributions(indexed: DataFrame, spec: IndexSpec = DEFAULT_INDEX) -> DataFrame:
+    """What every variable adds to its index, per area and year, and its share of that index.
+
+    The contributions of an index add up to it.  A share is NULL where the
+    index is NULL or 0.
+    """
+    terms = [(v, "evi_main", w) for v, w in spec.evi_weights]
+    terms += [(v, "dri", 1 / len(spec.dri_members)) for v in spec.dri_members]
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(v).alias("variable"),
+                F.lit(name).alias("index_name"),
+                (F.lit(weight) * F.col(f"{v}_n")).alias("contribution"),
+                F.col(name).alias("_total"),
+            )
+            for v, name, weight in terms
+        ]
+    )
+    out = indexed.select("area_code", "year", F.explode(rows).alias("_r")).select("area_code", "year", "_r.*")
+    share = F.when(F.col("_total") != 0, F.col("contribution") / F.col("_total"))
+    return out.withColumn("share", share).drop("_total")
+
+
 def index_table(indexed: DataFrame) -> DataFrame:
     """The published index columns of an indexed wide table."""
     return indexed.select("area_code", "area_name", "is_benchmark", "year", *INDEX_COLUMNS)

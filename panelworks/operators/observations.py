@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.dimensions import keep_members, lookup
 from panelworks.functions.values import parse_decimal
-from panelworks.spec import DEFAULT_GRID, GridSpec
+from panelworks.spec import DEFAULT_GRID, DEFAULT_WINDOWS, GridSpec, PanelWindows
 
 CELL_KEYS = ["area_code", "indicator_code", "year"]
 OBSERVATION_COLUMNS = ["area_code", "indicator_code", "year", "value", "source", "release_id", "reported_at"]
@@ -221,3 +221,21 @@ def late_arrivals(obs: DataFrame, min_delay_days: int = 14) -> DataFrame:
     return late.groupBy("release_id", "area_code").agg(
         F.count(F.lit(1)).alias("late_rows"), F.max("_delay").cast("int").alias("max_delay_days")
     )
+
+
+def implausible_values(
+    current: DataFrame, indicators: DataFrame, variable_bounds: DataFrame, windows: PanelWindows = DEFAULT_WINDOWS
+) -> DataFrame:
+    """Current values that their unit rules out, and whether one of them sets a scaling bound.
+
+    No unit allows negative values, and a percentage ends at 100.
+    """
+    reason = F.when(F.col("value") < 0, "negative").when((F.col("unit") == "percent") & (F.col("value") > 100), "above_100")
+    units = indicators.select("indicator_code", "unit", F.col("short_name").alias("variable"))
+    rows = current.join(units, "indicator_code").withColumn("reason", reason).where(F.col("reason").isNotNull())
+    in_window = F.col("year").between(windows.analysis_first, windows.analysis_last)
+    at_bound = (F.col("value") == F.col("min_value")) | (F.col("value") == F.col("max_value"))
+    return rows.join(variable_bounds, "variable", "left").select(
+        "area_code", "indicator_code", "year", "value", "unit", "release_id", "reason",
+        F.coalesce(in_window & at_bound, F.lit(False)).alias("sets_bound"),
+    )

@@ -214,3 +214,53 @@ def refill(clean: DataFrame) -> DataFrame:
     series = Window.partitionBy("area_code", "indicator_code").orderBy("year")
     carried = F.last("value_cleaned", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, 0))
     return clean.withColumn("value_cleaned", carried)
+
+
+def forward_fill_backtest(clean: DataFrame, variable_bounds: DataFrame, longest: int = 9) -> DataFrame:
+    """How far a value carried forward misses the value really observed, per variable and years carried.
+
+    Every observed value is compared with the observed values of the same
+    series up to ``longest`` years before it; filled values take no part.
+    An error is the earlier value minus the later one.
+    """
+    series = Window.partitionBy("area_code", "indicator_code").orderBy("year")
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("years_carried"),
+                (F.max("value_original").over(series.rangeBetween(-k, -k)) - F.col("value_original")).alias("error"),
+            )
+            for k in range(1, longest + 1)
+        ]
+    )
+    compared = clean.select(F.col("short_name").alias("variable"), pairs.alias("_pairs"))
+    errors = compared.select("variable", F.explode("_pairs").alias("_p")).select("variable", "_p.*")
+    stats = (
+        errors.where(F.col("error").isNotNull())
+        .groupBy("variable", "years_carried")
+        .agg(F.count("error").alias("pair_count"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_abs_error"))
+    )
+    width = F.col("max_value") - F.col("min_value")
+    return stats.join(variable_bounds, "variable", "left").select(
+        *stats.columns, F.try_divide("mean_abs_error", width).alias("mean_scaled_error")
+    )
+
+
+def backfill(clean: DataFrame, api_rows: DataFrame) -> DataFrame:
+    """Fill holes of the feed from API rows, then carry values forward, and say where each value came from.
+
+    A feed value is never replaced.  ``value_origin`` is ``feed``, ``api``,
+    ``ffill`` or ``none``.
+    """
+    keys = ["area_code", "indicator_code", "year"]
+    landed = api_rows.groupBy(*keys).agg(F.max("value").alias("api_value"))
+    cells = clean.select(*keys, F.col("value_original").alias("feed_value")).join(landed, keys, "left")
+    series = Window.partitionBy("area_code", "indicator_code").orderBy("year")
+    carried = F.last(F.coalesce("feed_value", "api_value"), ignorenulls=True).over(series)
+    origin = (
+        F.when(F.col("feed_value").isNotNull(), "feed")
+        .when(F.col("api_value").isNotNull(), "api")
+        .when(F.col("value_cleaned").isNotNull(), "ffill")
+        .otherwise("none")
+    )
+    return cells.withColumn("value_cleaned", carried).withColumn("value_origin", origin)

@@ -20,18 +20,25 @@ from panelworks.operators.ordering import with_positions
 APPROX_ACCURACY = 10_000
 
 
-def exact_medians(df: DataFrame, columns: dict[str, str]) -> dict[str, float | None]:
-    """Exact median of the non-null values of each column (mean of the two middle values for an even count).
+def grouped_medians(df: DataFrame, groups: list[str], columns: dict[str, str]) -> DataFrame:
+    """``(*groups, name, median)``: exact medians of the non-null values of each column within each group.
 
-    ``columns`` maps a name to its column; all columns are numbered in one
-    ordering.  A column without values has no median.
+    The mean of the two middle values for an even count.  ``columns`` maps a
+    name to its column; all columns are numbered in one ordering.  A column
+    without values has no row.
     """
     pairs = F.array(*[F.struct(F.lit(n).alias("name"), F.col(c).cast("double").alias("value")) for n, c in columns.items()])
-    values = df.select(F.explode(pairs).alias("_p")).select("_p.*").where(F.col("value").isNotNull())
-    numbered = with_positions(values, [F.col("value").asc()], ["name"])
-    sizes = numbered.groupBy("name").agg(F.max("position").alias("n"))
+    values = df.select(*groups, F.explode(pairs).alias("_p")).select(*groups, "_p.*").where(F.col("value").isNotNull())
+    keys = [*groups, "name"]
+    numbered = with_positions(values, [F.col("value").asc()], keys)
+    sizes = numbered.groupBy(*keys).agg(F.max("position").alias("n"))
     middle = F.expr("position IN ((n + 1) div 2, n div 2 + 1)")
-    rows = numbered.join(sizes, "name").where(middle).groupBy("name").agg(F.avg("value").alias("median")).collect()
+    return numbered.join(sizes, keys).where(middle).groupBy(*keys).agg(F.avg("value").alias("median"))
+
+
+def exact_medians(df: DataFrame, columns: dict[str, str]) -> dict[str, float | None]:
+    """Exact median of each column over all rows; None for a column without values."""
+    rows = grouped_medians(df, [], columns).collect()
     return dict.fromkeys(columns) | {r["name"]: r["median"] for r in rows}
 
 

@@ -97,6 +97,25 @@ def year_over_year(index: DataFrame) -> DataFrame:
     )
 
 
+def compare_rankings(then: DataFrame, now: DataFrame) -> DataFrame:
+    """Risk gaps and ranks of one year in an earlier and a current computation of the index.
+
+    An area may have a row on one side only; what it lacks on the other is NULL.
+    """
+    def side(index: DataFrame, when: str) -> DataFrame:
+        ranked = with_competition_rank(index, "risk_gap", name=f"rank_{when}")
+        attributes = F.struct("area_name", "is_benchmark").alias(f"_area_{when}")
+        return ranked.select("area_code", attributes, F.col("risk_gap").alias(f"risk_gap_{when}"), f"rank_{when}")
+
+    both = side(then, "then").join(side(now, "now"), "area_code", "full")
+    area = F.coalesce("_area_now", "_area_then")
+    return both.select(
+        "area_code", area["area_name"].alias("area_name"), area["is_benchmark"].alias("is_benchmark"),
+        "risk_gap_then", "risk_gap_now", "rank_then", "rank_now",
+        (F.col("rank_now") - F.col("rank_then")).alias("rank_change"),
+    )
+
+
 def regional_trend(index: DataFrame, areas: DataFrame) -> DataFrame:
     """Yearly unweighted means of EVI, DRI and gap over non-benchmark areas, per region.
 

@@ -153,12 +153,22 @@ def scatter_table(spark: SparkSession, folder: str) -> DataFrame:
     return cl_ops.scatter_table(s.points, s.labelled, agreement, s.cuts["evi_avg_cut"], s.cuts["dri_avg_cut"])
 
 
-def agreement_flags(p: IndexStages) -> DataFrame:
-    """``area_code, method_agreement`` of the seeded assignment (for the chart tables)."""
+def seeded_agreement(p: IndexStages) -> DataFrame:
+    """Average quadrant, cluster label and their agreement for each area of the seeded assignment."""
     s = seeded_clusters(p)
     avg_q = cls_ops.average_quadrant(s.points, s.cuts["evi_avg_cut"], s.cuts["dri_avg_cut"])
     comparison = cl_ops.compare_quadrant_cluster(s.points, avg_q, _matrix(p), s.labelled)
-    return cl_ops.method_agreement(comparison).select("area_code", "method_agreement")
+    return cl_ops.method_agreement(comparison)
+
+
+def agreement_flags(p: IndexStages) -> DataFrame:
+    """``area_code, method_agreement`` of the seeded assignment (for the chart tables)."""
+    return seeded_agreement(p).select("area_code", "method_agreement")
+
+
+def priority_rows(p: IndexStages) -> DataFrame:
+    """Priority class of every sample area of the snapshot year."""
+    return cls_ops.priority_map(_matrix(p), p.index, seeded_agreement(p))
 
 
 def _two_clusterings(spark: SparkSession, folder: str) -> DataFrame:

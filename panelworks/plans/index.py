@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.operators import index as idx_ops
+from panelworks.operators import observations as obs_ops
+from panelworks.operators import panel as panel_ops
 from panelworks.operators import quantiles as q_ops
 from panelworks.operators import ranking as rank_ops
-from panelworks.operators.observations import coerce_values
 from panelworks.plans.stages import index_stages
 from panelworks.sources.tables import load_tables
 from panelworks.spec import VARIABLES
@@ -64,6 +65,23 @@ def index_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     return rank_ops.year_over_year(idx_ops.index_table(index_stages(spark, folder).indexed))
 
 
+def index_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each indicator adds to an area's vulnerability and readiness, per year."""
+    return idx_ops.index_contributions(index_stages(spark, folder).indexed)
+
+
+def forward_fill_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors that carrying known values forward would have made, per variable and years carried."""
+    p = index_stages(spark, folder)
+    return panel_ops.forward_fill_backtest(p.clean_with_names, idx_ops.variable_bounds(p.bounds))
+
+
+def implausible_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Current values outside the range of their unit, marked where they set a scaling bound."""
+    p = index_stages(spark, folder)
+    return obs_ops.implausible_values(p.current, p.tables.indicators, idx_ops.variable_bounds(p.bounds))
+
+
 def regional_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly mean EVI, DRI and gap of non-benchmark areas, per region."""
     p = index_stages(spark, folder)
@@ -136,5 +154,5 @@ def approx_risk_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_areas_by_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct areas with a usable value, per delivered indicator code."""
-    obs = coerce_values(load_tables(spark, folder).observations)
+    obs = obs_ops.coerce_values(load_tables(spark, folder).observations)
     return q_ops.approx_distinct_by(obs, "indicator_code", "area_code", ~F.col("is_missing"), "areas_reporting")

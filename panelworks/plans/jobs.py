@@ -10,6 +10,7 @@ after a stop: a job whose last table is committed is skipped.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -22,6 +23,7 @@ from panelworks.operators import classify as cls_ops
 from panelworks.operators import cluster as cl_ops
 from panelworks.operators import coverage as cov_ops
 from panelworks.operators import observations as obs_ops
+from panelworks.operators import panel as panel_ops
 from panelworks.operators import profiles as prof_ops
 from panelworks.operators import ranking as rank_ops
 from panelworks.operators import reconcile as rec_ops
@@ -124,9 +126,9 @@ class PanelJobs:
     # -- index ---------------------------------------------------------------
 
     def index(self) -> DataFrame:
-        """Scale the published cleaned panel into the area-year index; publish and check it."""
-        clean = with_short_names(self.clean_panel(), self.tables.indicators)
-        p = self.stages(clean_source=clean)
+        """Scale the cleaned panel, the published one if there is one, into the area-year index; publish and check it."""
+        stored = with_short_names(self.read("core_long"), self.tables.indicators) if self.committed("core_long") else None
+        p = self.stages(clean_source=stored)
         self.publish(p.index, "area_year_index")
         back = self.read("area_year_index")
         written, expected = back.count(), p.index.count()
@@ -180,6 +182,30 @@ class PanelJobs:
     def cluster_table(self) -> DataFrame:
         return self.read("area_clusters") if self.committed("area_clusters") else self.clusters()
 
+    # -- reports -------------------------------------------------------------
+
+    def priorities(self) -> DataFrame:
+        """Priority class of every sample area, from its quadrant and how lasting its risk gap is."""
+        from panelworks.plans.clusters import priority_rows
+
+        self.publish(priority_rows(self.stages()), "priority_map")
+        return self.read("priority_map")
+
+    def ranking_as_of(self, instant: dt.datetime) -> DataFrame:
+        """The snapshot ranking from what had been delivered before ``instant``, beside today's."""
+        then, now = IndexStages(self.tables.delivered_before(instant)), self.stages()
+        self.publish(rank_ops.compare_rankings(then.snapshot(), now.snapshot()), "ranking_as_of_date")
+        return self.read("ranking_as_of_date")
+
+    def backfill(self) -> DataFrame:
+        """The panel with holes of the feed filled from API responses; the cells not from the feed as an audit table."""
+        t = self.tables
+        rows = panel_ops.backfill(self.stages().clean, api.ingest_api_responses(t.api_responses, t.areas, t.indicators))
+        self.publish(rows, "backfilled_panel")
+        filled = self.read("backfilled_panel")
+        self.publish(filled.where(F.col("value_origin").isin("api", "ffill")), "backfill_audit")
+        return filled
+
     # -- export and external tables -----------------------------------------
 
     def export(self) -> DataFrame:
@@ -245,7 +271,7 @@ class PanelJobs:
             self.spark, self.export_path("area_year_index", False), delimited.AREA_YEAR_INDEX_SCHEMA, header=False
         )
         clean = with_short_names(core.withColumnRenamed("value", "value_cleaned"), self.tables.indicators)
-        right = self.stages(clean_source=clean).index
+        right = rec_ops.recomputed_index(clean)
         result = rec_ops.reconcile_summary(left, right, ["area_code", "year"], list(INDEX_COLUMNS))
         self.publish(result, "index_reconciliation")
         return self.read("index_reconciliation")

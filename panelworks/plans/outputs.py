@@ -7,6 +7,8 @@ result read back from what it published.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from panelworks.sources import api, delimited, landed
 from panelworks.sources.tables import load_tables, table_path
 from panelworks.streaming import deliveries
 
+DEFAULT_CUT_OFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_PROFILE_KEYS = ("XLA#2024", "XNH#2024", "XBB#2024")
 
 
@@ -101,6 +104,21 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs_for(spark, folder).row_counts()
 
 
+def priority_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Priority class of every non-benchmark area in the snapshot year, published."""
+    return jobs_for(spark, folder).priorities()
+
+
+def ranking_as_of_date(spark: SparkSession, folder: str, instant: dt.datetime = DEFAULT_CUT_OFF) -> DataFrame:
+    """The snapshot ranking as it stood at a past date beside today's, published."""
+    return jobs_for(spark, folder).ranking_as_of(instant)
+
+
+def backfill_from_api(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel with holes filled from API responses before values are carried forward, published."""
+    return jobs_for(spark, folder).backfill()
+
+
 # -- profiles -----------------------------------------------------------------
 
 

@@ -59,6 +59,11 @@ def region_quadrant_counts(spark: SparkSession, folder: str) -> DataFrame:
     return cls_ops.region_quadrant_counts(_matrix(p), p.tables.areas, p.index_spec)
 
 
+def quadrant_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas that move from one quadrant to another, or stay, from each year to the next."""
+    return cls_ops.quadrant_transitions(cls_ops.yearly_quadrants(index_stages(spark, folder).index))
+
+
 def gap_sign_table(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot-year areas by risk gap with a positive-gap flag."""
     return cls_ops.gap_sign_table(index_stages(spark, folder).snapshot())

@@ -7,9 +7,11 @@ Each table is opened on first use.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Declared schema of each input table, columns in order.
 TABLE_SCHEMAS = {
@@ -66,6 +68,12 @@ class PanelTables:
     def landed_lines(self) -> DataFrame:
         return read_table(self.spark, self.folder, "landed_lines")
 
+    def delivered_before(self, instant: dt.datetime) -> PanelTables:
+        """The same tables with only the observations delivered before ``instant``."""
+        past = PanelTables(self.spark, self.folder)
+        past.observations = self.observations.where(F.col("reported_at") < F.lit(instant))
+        return past
+
 
 def load_tables(spark: SparkSession, folder: str) -> PanelTables:
     return PanelTables(spark, folder)

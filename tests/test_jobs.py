@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelworks.operators import observations as obs_ops
 from panelworks.operators import profiles as prof_ops
-from panelworks.plans import clusters, index
+from panelworks.plans import clusters, index, outputs
 from panelworks.plans.jobs import PanelJobs
 from panelworks.plans.stages import index_stages
 from panelworks.sources.tables import load_tables
@@ -133,3 +133,10 @@ def test_late_rows_and_many_indicators_reach_the_current_table(spark, scratch):
     deliveries.start_delivery_count_stream(stream, indicators, f"{scratch}/s", f"{scratch}/c2").awaitTermination()
     counts = {r.release_id: r for r in deliveries.read_release_counts(spark, f"{scratch}/s", areas).collect()}
     assert counts["R2020-001"].orphan_rows == 1 and counts["R2020-001"].distinct_areas == 2 and counts["R2020-002"].orphan_rows == 0
+
+
+def test_ranking_of_a_past_date_uses_only_what_was_delivered_before(spark, small_dir):
+    after_all = outputs.ranking_as_of_date(spark, small_dir, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)).collect()
+    assert after_all and all(r.rank_change == 0 for r in after_all if r.rank_now is not None)
+    before_all = outputs.ranking_as_of_date(spark, small_dir, dt.datetime(1990, 1, 1, tzinfo=dt.timezone.utc)).collect()
+    assert len(before_all) == len(after_all) and all(r.risk_gap_then is None and r.rank_change is None for r in before_all)

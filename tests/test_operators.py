@@ -8,15 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelworks.functions.values import parse_decimal
+from panelworks.operators import index as idx_ops
 from panelworks.operators import observations as obs_ops
 from panelworks.operators import panel as panel_ops
+from panelworks.operators.classify import quadrant_transitions
 from panelworks.operators.cluster import settle
 from panelworks.operators.coverage import coverage_by_region, imputation_share_by_area
 from panelworks.operators.ordering import with_competition_rank, with_positions
 from panelworks.operators.profiles import double_text
 from panelworks.operators.quantiles import exact_median
-from panelworks.operators.ranking import year_over_year
-from panelworks.spec import PanelWindows
+from panelworks.operators.ranking import compare_rankings, year_over_year
+from panelworks.operators.reconcile import recomputed_index, reconcile_summary
+from panelworks.spec import INDEX_COLUMNS, VARIABLES, PanelWindows
 
 OBS_SCHEMA = "area_code string, indicator_code string, year int, value string, source string, release_id string, reported_at timestamp"
 
@@ -245,3 +248,59 @@ def test_settled_points_are_nearest_their_own_mean(spark):
     assert settle(points, [(0.0, 0.0), (1.0, 0.0)]) == [(1.5, 0.0), (10.5, 0.0)]
     with pytest.raises(RuntimeError):
         settle(points, [(0.0, 0.0), (1.0, 0.0)], max_rounds=1)
+
+
+def test_recomputed_index_shows_a_scaling_error(spark):
+    rows = [(f"A{a}", f"Area {a}", False, 2020, v, float((a * (i + 3)) % 7 + a)) for a in range(5) for i, v in enumerate(VARIABLES)]
+    rows[0] = (*rows[0][:5], None)
+    clean = spark.createDataFrame(
+        rows, "area_code string, area_name string, is_benchmark boolean, year int, short_name string, value_cleaned double")
+
+    def differences(bounds):
+        wide = idx_ops.minmax_normalize(idx_ops.pivot_wide(clean), bounds=bounds)
+        index = idx_ops.index_table(idx_ops.weighted_index(wide))
+        summary = reconcile_summary(index, recomputed_index(clean), ["area_code", "year"], list(INDEX_COLUMNS)).collect()
+        assert all(r.left_rows == r.right_rows == r.matched_rows == 5 for r in summary)
+        return {r.measure: r.max_abs_diff for r in summary}
+
+    bounds = idx_ops.bounds_row(idx_ops.pivot_wide(clean))
+    assert differences(bounds) == dict.fromkeys(INDEX_COLUMNS, 0.0)
+    wrong = differences(bounds.withColumn("max_unemp", F.col("max_unemp") + 1))
+    assert wrong["evi_main"] > 0 and wrong["risk_gap"] > 0 and wrong["dri"] == 0
+
+
+def test_backtest_compares_observed_values_only(spark):
+    clean = spark.createDataFrame(
+        [("A", "I", "unemp", 2015, 1.0), ("A", "I", "unemp", 2016, None), ("A", "I", "unemp", 2017, 4.0), ("A", "I", "unemp", 2018, 2.0)],
+        "area_code string, indicator_code string, short_name string, year int, value_original double")
+    bounds = spark.createDataFrame([("unemp", 0.0, 10.0)], "variable string, min_value double, max_value double")
+    got = {r.years_carried: tuple(r)[2:] for r in panel_ops.forward_fill_backtest(clean, bounds).collect()}
+    assert got == {1: (1, 2.0, 2.0, 0.2), 2: (1, -3.0, 3.0, 0.3), 3: (1, -1.0, 1.0, 0.1)}
+
+
+def test_backfill_takes_the_feed_first_then_the_api_then_an_earlier_year(spark):
+    clean = spark.createDataFrame(
+        [("A", "I", y, v) for y, v in ((2015, None), (2016, 1.0), (2017, None), (2018, None))],
+        "area_code string, indicator_code string, year int, value_original double")
+    landed = spark.createDataFrame(
+        [("A", "I", 2016, 9.0), ("A", "I", 2017, 5.0), ("A", "I", 2017, 7.0), ("A", "I", 2018, None)],
+        "area_code string, indicator_code string, year int, value double")
+    got = {r.year: (r.feed_value, r.api_value, r.value_cleaned, r.value_origin) for r in panel_ops.backfill(clean, landed).collect()}
+    assert got == {2015: (None, None, None, "none"), 2016: (1.0, 9.0, 1.0, "feed"), 2017: (None, 7.0, 7.0, "api"),
+                   2018: (None, None, 7.0, "ffill")}
+
+
+def test_transitions_need_the_year_before(spark):
+    rows = [("A", 2015, "x"), ("A", 2016, "y"), ("B", 2015, "x"), ("B", 2016, "x"), ("C", 2014, "x"), ("C", 2016, "y")]
+    moves = quadrant_transitions(spark.createDataFrame(rows, "area_code string, year int, quadrant string"))
+    assert sorted(map(tuple, moves.collect())) == [(2016, "x", "x", 1, 0.5), (2016, "x", "y", 1, 0.5)]
+
+
+def test_rankings_side_by_side_keep_areas_of_either_side(spark):
+    schema = "area_code string, area_name string, is_benchmark boolean, risk_gap double"
+    then = spark.createDataFrame([("A", "a", False, 0.1), ("B", None, True, 0.3), ("C", "c", False, None)], schema)
+    now = spark.createDataFrame([("A", "a", False, 0.5), ("B", None, True, 0.5), ("D", "d", False, 0.2)], schema)
+    got = {r.area_code: tuple(r)[1:] for r in compare_rankings(then, now).collect()}
+    assert got == {
+        "A": ("a", False, 0.1, 0.5, 2, 1, -1), "B": (None, True, 0.3, 0.5, 1, 1, 0),
+        "C": ("c", False, None, None, None, None, None), "D": ("d", False, None, 0.2, None, 3, None)}
