@@ -185,8 +185,9 @@ def mixed_shares(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     seed: int = 11, **options) -> DataFrame:
     """The mix itself: all columns of ``docs``, a row for every time a document is taken, and its ``mix_shard``
-    and ``mix_order``, a random order within the shard."""
+    and ``mix_order``, a random order within the shard.  Columns of ``docs`` with these two names are replaced."""
     _, _, tickets = mixing_plan(docs, id_col, text_col, source_col, seed=seed, **options)
-    tickets = stored(tickets.select(F.col("source").alias("_of"), F.col("block").alias("_in"), F.col("shard").alias("mix_shard")), "tickets")
-    same = F.col(source_col).eqNullSafe(F.col("_of")) & (_block(id_col, seed) == F.col("_in"))
-    return docs.join(tickets, same).drop("_of", "_in").withColumn("mix_order", F.xxhash64(id_col, "mix_shard", F.lit(seed)))
+    tickets = stored(tickets, "tickets")
+    rows = docs.drop("mix_shard", "mix_order").select(F.struct("*").alias("doc"), F.col(source_col).alias("of"), _block(id_col, seed).alias("in"))
+    return (rows.join(tickets, F.col("of").eqNullSafe(F.col("source")) & (F.col("in") == F.col("block")))
+            .select("doc.*", F.col("shard").alias("mix_shard"), F.xxhash64(f"doc.{id_col}", "shard", F.lit(seed)).alias("mix_order")))

@@ -204,8 +204,11 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text", made_col:
     addresses, credentials and names of persons.  Texts without any, null and
     empty texts come back unchanged.  The same ``key`` gives the same surrogates
     in every run; without it they cannot be traced back.  ``made_col`` names an
-    added column with the kind and value of each surrogate, null for none.
+    added column with the kind and value of each surrogate, null for none; a
+    column of that name in ``docs`` is replaced.
     """
+    if made_col:
+        docs = docs.drop(made_col)
     schema = docs.schema
     place = docs.columns.index(text_col)
     made = pa.list_(pa.struct([("kind", pa.string()), ("surrogate", pa.string())]))
