@@ -77,6 +77,22 @@ def orphan_observations(
     return flagged.select(*OBSERVATION_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def feed_counts(obs: DataFrame, areas: DataFrame, indicators: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """One row: ``raw_rows``, ``orphan_rows`` and ``duplicate_key_rows`` of the feed, in one pass over it.
+
+    Deliveries are counted per cell first, so codes are looked up once per
+    cell and a cell sent in every release reaches the shuffle as one row a task.
+    """
+    cells = _flag_known(obs.groupBy(*CELL_KEYS).agg(F.count(F.lit(1)).alias("_n")), areas, indicators)
+    in_grid = F.col("_known_area").isNotNull() & F.col("_known_indicator").isNotNull() & F.col("year").between(grid.first_year, grid.last_year)
+    sums = {
+        "raw_rows": F.col("_n"),
+        "orphan_rows": F.when(~in_grid, F.col("_n")),
+        "duplicate_key_rows": F.when(F.col("_n") > 1, F.col("_n")),
+    }
+    return cells.agg(*[F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in sums.items()])
+
+
 def latest_delivery(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per key, the delivery that wins: latest ``reported_at``, then greatest
     ``release_id``, then greatest value text (NULL lowest).

@@ -334,10 +334,8 @@ def cardinality_checks(p: IndexStages) -> DataFrame:
             F.count(F.lit(1)).alias("_indicators"), F.count_if(F.col("short_name").isNotNull()).alias("_index_indicators")
         )
     )
-    orphans = obs_ops.orphan_observations(t.observations, t.areas, t.indicators, p.grid_spec)
     counts = (
-        t.observations.agg(F.count(F.lit(1)).alias("_raw"))
-        .crossJoin(orphans.agg(F.count(F.lit(1)).alias("_orphans")))
+        obs_ops.feed_counts(t.observations, t.areas, t.indicators, p.grid_spec)
         .crossJoin(p.grid.agg(F.count(F.lit(1)).alias("_grid")))
         .crossJoin(p.panel.agg(F.count(F.lit(1)).alias("_panel")))
         .crossJoin(p.clean.agg(F.count(F.lit(1)).alias("_core")))
@@ -347,7 +345,7 @@ def cardinality_checks(p: IndexStages) -> DataFrame:
     window_years = p.windows.analysis_last - p.windows.analysis_first + 1
     core_cells = F.col("_areas") * F.col("_index_indicators") * F.lit(window_years)
     checks = F.array(
-        F.struct(F.lit("raw_in_grid").alias("check_name"), (F.col("_raw") - F.col("_orphans")).alias("actual_rows"), grid_cells.alias("expected_rows")),
+        F.struct(F.lit("raw_in_grid").alias("check_name"), (F.col("raw_rows") - F.col("orphan_rows")).alias("actual_rows"), grid_cells.alias("expected_rows")),
         F.struct(F.lit("grid").alias("check_name"), F.col("_grid").alias("actual_rows"), grid_cells.alias("expected_rows")),
         F.struct(F.lit("panel").alias("check_name"), F.col("_panel").alias("actual_rows"), grid_cells.alias("expected_rows")),
         F.struct(F.lit("core").alias("check_name"), F.col("_core").alias("actual_rows"), core_cells.alias("expected_rows")),
@@ -362,7 +360,7 @@ def cardinality_checks(p: IndexStages) -> DataFrame:
 
 
 def summary_row(p: IndexStages, run_id: str = "run", clean: DataFrame | None = None) -> DataFrame:
-    """One metrics row of an audit run; every figure is a one-row aggregate joined side by side."""
+    """One metrics row of an audit run: one aggregate each over the feed, the panel and the cleaned panel."""
     t = p.tables
     w = p.windows
     clean = p.clean if clean is None else clean
@@ -370,28 +368,31 @@ def summary_row(p: IndexStages, run_id: str = "run", clean: DataFrame | None = N
     def one(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias(name))
 
-    late = p.panel.where(F.col("year") == p.grid_spec.last_year).agg(
-        (F.count_if(F.col("value").isNotNull()) / F.count(F.lit(1))).alias("late_year_coverage_rate")
-    )
-    missing = p.panel.where(F.col("year").between(w.analysis_first, w.analysis_last) & F.col("value").isNull())
+    missing, late = F.col("value").isNull(), F.col("year") == p.grid_spec.last_year
     parts = [
         one(t.areas, "area_count"),
         one(t.indicators, "indicator_count"),
-        one(t.observations, "raw_rows"),
-        one(obs_ops.orphan_observations(t.observations, t.areas, t.indicators, p.grid_spec), "orphan_rows"),
-        one(obs_ops.duplicate_rows(t.observations), "duplicate_key_rows"),
+        obs_ops.feed_counts(t.observations, t.areas, t.indicators, p.grid_spec),
         one(api.failed_requests(t.api_responses, t.areas, t.indicators), "failed_requests"),
-        one(p.panel, "panel_rows"),
-        one(clean, "core_rows"),
-        one(missing, "missing_in_window"),
-        one(clean.where(F.col("was_imputed")), "imputed_cells"),
-        one(clean.where(F.col("value_cleaned").isNull()), "residual_missing_cells"),
-        late,
+        p.panel.agg(
+            F.count(F.lit(1)).alias("panel_rows"),
+            F.count_if(missing & F.col("year").between(w.analysis_first, w.analysis_last)).alias("missing_in_window"),
+            F.avg(F.when(late, (~missing).cast("int"))).alias("late_year_coverage_rate"),
+        ),
+        clean.agg(
+            F.count(F.lit(1)).alias("core_rows"),
+            F.count_if("was_imputed").alias("imputed_cells"),
+            F.count_if(F.col("value_cleaned").isNull()).alias("residual_missing_cells"),
+        ),
     ]
     out = parts[0]
     for part in parts[1:]:
         out = out.crossJoin(part)
-    return out.select(F.lit(run_id).alias("run_id"), *[c for c in out.columns])
+    return out.select(
+        F.lit(run_id).alias("run_id"), "area_count", "indicator_count", "raw_rows", "orphan_rows", "duplicate_key_rows",
+        "failed_requests", "panel_rows", "core_rows", "missing_in_window", "imputed_cells", "residual_missing_cells",
+        "late_year_coverage_rate",
+    )
 
 
 def create_external_tables(spark: SparkSession, database: str, paths: dict[str, str], location: str) -> DataFrame:

@@ -140,3 +140,20 @@ def test_ranking_of_a_past_date_uses_only_what_was_delivered_before(spark, small
     assert after_all and all(r.rank_change == 0 for r in after_all if r.rank_now is not None)
     before_all = outputs.ranking_as_of_date(spark, small_dir, dt.datetime(1990, 1, 1, tzinfo=dt.timezone.utc)).collect()
     assert len(before_all) == len(after_all) and all(r.risk_gap_then is None and r.rank_change is None for r in before_all)
+
+
+def test_summary_reads_the_feed_twice_only(spark, small_dir):
+    plan = outputs.run_summary(spark, small_dir)
+    plan.collect()
+    final = plan._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan parquet" in line and "observations" in line]
+    assert len(scans) == 2
+
+
+def test_feed_counts_match_the_listed_rows(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    found = obs_ops.feed_counts(t.observations, t.areas, t.indicators).first()
+    assert found.raw_rows == t.observations.count()
+    assert found.orphan_rows == obs_ops.orphan_observations(t.observations, t.areas, t.indicators).count()
+    assert found.duplicate_key_rows == obs_ops.duplicate_rows(t.observations).count()
+    assert tuple(obs_ops.feed_counts(t.observations.limit(0), t.areas, t.indicators).first()) == (0, 0, 0)
