@@ -1,18 +1,23 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 The model predicts each word from the words before it.  Features are the word
-before, the one before that (a skip) and both together, hashed into a fixed
-number of rows.  The softmax is factored: first the word's class, then the word
-within its class.  Words outside the model's vocabulary form a class of their
-own and share its probability by their counts.
+before, the one before that (a skip) and both together.  All words are leaves of
+a binary tree whose branches are about equally frequent, and a word's
+probability is the product of the decisions on the way to it, each a
+maximum-entropy model of its own.  Their weights lie in one hashed table.  A word
+costs as many decisions as its frequency asks for, so the tree can hold the whole
+vocabulary: every frequent word has a leaf, rare and unseen words share leaves by
+their codes and split the leaf's probability by their counts.
 
 Counting covers the whole training corpus.  Training is distributed: in every
 round each partition takes gradient steps on its own texts, starting from
-the common weights, and the weights reached are averaged.
+the common weights, and the moves of each weight are averaged over the
+partitions that moved it.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,125 +30,131 @@ from pyspark.sql import functions as F
 from panelworks.llm.tables import stored
 from panelworks.llm.words import WordCodes, spaced_words, texts
 
-CLASSES = 24
-MEMBERS = 24
-ROWS = 2048
 FEATURES = 3
 #: A word is frequent from this share of all tokens on, so there are at most 2**20 frequent words.
 FREQUENT_SHARE = 2.0**-20
+#: Bounds of the number of weights, as powers of two; in between it follows the number of distinct words.
+FEWEST_BITS, MOST_BITS = 16, 23
+#: Weights travel in blocks of this size.
+BLOCK = 2**16
 END = b"\n"  # white space, so no word equals it
 STEP_TOKENS = 8192
-RATE = 0.08
+RATE = 0.1
 
 
 @dataclass
 class Vocabulary:
-    """Counts of the training corpus: its frequent words by code, and the totals over all words."""
+    """Counts of the training corpus: its frequent words by code, the totals over all words, and the smoothed
+    counts of the groups that all other words are dealt to by their codes."""
 
     codes: np.ndarray
     counts: np.ndarray
     tokens: int
     distinct: int
+    groups: np.ndarray
 
     def __post_init__(self) -> None:
-        best = np.lexsort((self.codes, -self.counts))[: CLASSES * MEMBERS]
-        #: Place of a frequent word in the model: class * MEMBERS + member, or -1.
-        self.places = np.full(len(self.codes) + 1, -1)
-        self.places[best] = np.arange(len(best))
-        self.model_counts = self.counts[best]
+        weights = np.concatenate([self.counts + 0.5, self.groups])
+        order = np.argsort(-weights, kind="stable")
+        #: Leaf of each frequent word, then of each group.
+        self.leaves = np.empty(len(order), np.int32)
+        self.leaves[order] = np.arange(len(order), dtype=np.int32)
+        self.leaf_weights = weights[order]
 
     def find(self, codes: np.ndarray) -> np.ndarray:
-        """Index of each word among the frequent ones, or their number for others."""
+        """Index of each word among the frequent ones, or their number plus its group for others."""
+        others = len(self.codes) + codes.view(np.int64) % len(self.groups)
         if not len(self.codes):
-            return np.zeros(len(codes), np.int64)
+            return others
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        return np.where(self.codes[at] == codes, at, len(self.codes))
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return scores / scores.sum(axis=1, keepdims=True)
+        return np.where(self.codes[at] == codes, at, others)
 
 
 class MaxentModel:
-    """``classes`` (ROWS+1 x CLASSES+1) scores classes; ``members`` (ROWS+1, CLASSES, MEMBERS) the words of a
-    class.  The last row is always on; it starts from the word counts."""
+    """A search tree over the leaves and the hashed ``weights`` of its decisions.
+
+    A node is named by the first leaf on its right; ``below`` holds the next node on the left and on the right,
+    0 for a leaf, and ``bias`` the log odds of the right side by the counts.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        counts = np.zeros(CLASSES * MEMBERS)
-        counts[: len(vocabulary.model_counts)] = vocabulary.model_counts
-        grid = counts.reshape(CLASSES, MEMBERS)
-        self.classes = np.zeros((ROWS + 1, CLASSES + 1), np.float32)
-        self.members = np.zeros((ROWS + 1, CLASSES, MEMBERS), np.float32)
-        rest = max(0, vocabulary.tokens - counts.sum())
-        self.classes[ROWS] = np.log(np.append(grid.sum(axis=1), rest) + 0.5)
-        # Places without a word get next to no probability.
-        self.members[ROWS] = np.log(np.where(grid > 0, grid, 1e-6))
-
-    @property
-    def weights(self) -> np.ndarray:
-        return np.concatenate([self.classes.ravel(), self.members.ravel()])
-
-    @weights.setter
-    def weights(self, values: np.ndarray) -> None:
-        self.classes = values[: self.classes.size].reshape(self.classes.shape).copy()
-        self.members = values[self.classes.size :].reshape(self.members.shape).copy()
+        size = len(vocabulary.leaf_weights)
+        sums = np.concatenate([[0.0], np.cumsum(vocabulary.leaf_weights)])
+        self.below, self.bias = np.zeros(2 * size, np.int32), np.zeros(size, np.float32)
+        bits = min(MOST_BITS, max(FEWEST_BITS, int(vocabulary.distinct).bit_length()))
+        self.weights = np.zeros(2**bits, np.float32)
+        # The entry of node 0 leads to the root.
+        first, last, above = np.array([0]), np.array([size]), np.array([0])
+        while True:
+            inner = last - first > 1
+            first, last, above = first[inner], last[inner], above[inner]
+            if not len(first):
+                break
+            middle = (sums[first] + sums[last]) / 2
+            node = np.searchsorted(sums, middle)
+            node -= middle - sums[node - 1] < sums[node] - middle
+            node = np.clip(node, first + 1, last - 1)
+            self.below[above] = node
+            self.bias[node] = np.log((sums[last] - sums[node]) / (sums[node] - sums[first]))
+            first, last, above = np.concatenate([first, node]), np.concatenate([node, last]), np.concatenate([node, node + size])
 
     @staticmethod
-    def features(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Hashed rows active at each position (FEATURES x tokens); ``starts`` marks the first word of a text."""
-        before = np.concatenate([[-1], words[:-1]])
+    def features(leaves: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Codes of the features at each position (FEATURES x tokens); ``starts`` marks the first word of a text."""
+        before = np.concatenate([[-1], leaves[:-1]]).astype(np.int64)
         before[starts] = -1
         skipped = np.concatenate([[-1], before[:-1]])
         skipped[starts] = -2
-        mixed = np.stack([before * 3, skipped * 3 + 1, (before * 1_000_003 + skipped) * 3 + 2]).astype(np.uint64)
+        mixed = np.stack([before * 3, skipped * 3 + 1, (before * 1_000_000_007 + skipped) * 3 + 2]).astype(np.uint64)
         mixed = (mixed + np.uint64(7)) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed >> np.uint64(64 - ROWS.bit_length() + 1)).astype(np.int64)
-
-    def chances(self, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Class probabilities of each token; the tokens within the vocabulary; their probabilities within the class."""
-        scores = self.classes[ROWS] + self.classes[rows[0]]
-        for row in rows[1:]:
-            scores += self.classes[row]
-        inside = np.flatnonzero(places >= 0)
-        own = places[inside] // MEMBERS
-        within = self.members[ROWS, own]
-        for row in rows:
-            within += self.members[row[inside], own]
-        return _softmax(scores), inside, _softmax(within)
-
-    def log_probabilities(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Base-10 logarithm for each token; for words outside the vocabulary that of their class."""
-        classes, inside, within = self.chances(rows, places)
-        target = np.where(places >= 0, places // MEMBERS, CLASSES)
-        result = np.log10(np.maximum(classes[np.arange(len(places)), target], 1e-30), dtype=np.float64)
-        result[inside] += np.log10(np.maximum(within[np.arange(len(inside)), places[inside] % MEMBERS], 1e-30), dtype=np.float64)
-        return result
-
-    def step(self, rows: np.ndarray, places: np.ndarray, seen: list[np.ndarray]) -> None:
-        """One gradient step on some tokens, with step sizes that shrink for weights updated often."""
-        classes, inside, within = self.chances(rows, places)
-        classes[np.arange(len(places)), np.where(places >= 0, places // MEMBERS, CLASSES)] -= 1
-        within[np.arange(len(inside)), places[inside] % MEMBERS] -= 1
-        own = places[inside] // MEMBERS
-        members, seen_members = self.members.reshape(-1, MEMBERS), seen[1].reshape(-1, MEMBERS)
-        for row in rows:
-            _descend(self.classes, seen[0], row, classes)
-            _descend(members, seen_members, row[inside] * CLASSES + own, within)
-
-
-def _descend(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
-    """Add up the slopes of equal rows and move these rows against them."""
-    if not len(rows):
-        return
-    rows = rows.astype(np.uint16)
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    firsts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    total = np.add.reduceat(slopes[order], firsts, axis=0)
-    touched = rows[firsts]
-    seen[touched] += total * total
-    weights[touched] -= RATE * total / np.sqrt(seen[touched] + 1.0)
+        return mixed ^ (mixed >> np.uint64(32))
+
+    def decisions(self, features: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All decisions on the way to some leaves: token, whether it goes right, its weights and their places, log odds of right."""
+        tokens, nodes, rights = [], [], []
+        token, size = np.arange(len(leaves)), len(self.bias)
+        node = np.full(len(leaves), self.below[0])
+        while True:
+            inner = np.flatnonzero(node)
+            if not len(inner):
+                break
+            token, node, leaves = token[inner], node[inner], leaves[inner]
+            right = leaves >= node
+            tokens.append(token), nodes.append(node), rights.append(right)
+            node = self.below[node + size * right]
+        if not tokens:
+            none = np.zeros((FEATURES, 0), np.float32)
+            return np.zeros(0, np.int64), np.zeros(0, bool), none, none.astype(np.int64), none[0]
+        token, node, right = np.concatenate(tokens), np.concatenate(nodes), np.concatenate(rights)
+        places = np.take(features, token, axis=1)
+        places += node.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+        places *= np.uint64(0xFF51AFD7ED558CCD)
+        places >>= np.uint64(65 - len(self.weights).bit_length())
+        places = places.view(np.int64)
+        weights = np.take(self.weights, places)
+        return token, right, weights, places, self.bias[node] + weights.sum(axis=0)
+
+    def log_probabilities(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Base-10 logarithm of the probability of each token's leaf."""
+        token, right, _, _, odds = self.decisions(features, leaves)
+        logs = np.log1p(np.exp(np.minimum(np.where(right, -odds, odds), 60)))
+        return np.bincount(token, logs, len(leaves)) / -np.log(10)
+
+    def step(self, features: np.ndarray, leaves: np.ndarray, seen: np.ndarray, slopes: np.ndarray) -> None:
+        """One gradient step on some tokens, with step sizes that shrink for weights updated often.
+
+        ``seen`` holds the squared slopes of each weight so far; ``slopes`` is all zero before and after.
+        """
+        _, right, weights, places, odds = self.decisions(features, leaves)
+        slope = 0.5 * np.tanh(0.5 * odds) + (np.float32(0.5) - right.astype(np.float32))
+        places, slope = places.ravel(), np.tile(slope, FEATURES)
+        np.add.at(slopes, places, slope)
+        # Equal places read and write equal values.
+        total = np.take(slopes, places)
+        slopes[places] = 0
+        squares = np.take(seen, places) + total * total
+        seen[places] = squares
+        self.weights[places] = weights.ravel() - RATE * total / np.sqrt(squares + 1)
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -169,11 +180,19 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def vocabulary_of(counts: DataFrame) -> Vocabulary:
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") >= max(1.0, totals[0] * FREQUENT_SHARE)).toPandas()
-    codes = frequent["code"].to_numpy(np.int64).view(np.uint64)
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    least = max(1.0, tokens * FREQUENT_SHARE)
+    frequent = counts.where(F.col("n") >= least).toArrow()
+    codes, often = (frequent[name].to_numpy() for name in ("code", "n"))
+    codes = codes.astype(np.int64).view(np.uint64)
     order = np.argsort(codes)
-    return Vocabulary(codes[order], frequent["n"].to_numpy(np.int64)[order], *totals)
+    # A group of rare words is about as frequent as the rarest frequent word; one at least is there for unseen words.
+    number = max(1, int(np.ceil((tokens - int(often.sum())) / least)))
+    rare = (counts.where(F.col("n") < least).groupBy(F.pmod("code", F.lit(number)).alias("group"))
+            .agg((F.sum("n") + 0.5 * F.count("*")).alias("weight")).toArrow())
+    groups = np.full(number, 0.5)
+    groups[rare["group"].to_numpy()] += rare["weight"].to_numpy()
+    return Vocabulary(codes[order], often.astype(np.int64)[order], tokens, distinct, groups)
 
 
 def _sequences(contents: list[bytes | None], codes: WordCodes, vocabulary: Vocabulary, most: int):
@@ -198,25 +217,32 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", round
         common = context.broadcast(model)
 
         def learn(batches: Iterator[pa.RecordBatch], common=common) -> Iterator[pa.RecordBatch]:
-            own, words, codes, tokens = MaxentModel(shared.value), shared.value, WordCodes(), 0
-            own.weights = common.value.weights
-            seen = [np.zeros_like(own.classes), np.zeros_like(own.members)]
+            own, words, codes = copy.copy(common.value), shared.value, WordCodes()
+            own.weights = own.weights.copy()
+            seen, slopes = np.zeros_like(own.weights), np.zeros_like(own.weights)
             for batch in batches:
                 for _, found, starts in _sequences(texts(batch.column(0)), codes, words, 8 * STEP_TOKENS):
-                    rows, places = own.features(found, starts), words.places[found]
+                    leaves = words.leaves[found]
+                    features = own.features(leaves, starts)
                     for first in range(0, len(found), STEP_TOKENS):
-                        own.step(rows[:, first : first + STEP_TOKENS], places[first : first + STEP_TOKENS], seen)
-                    tokens += len(found)
-            if tokens:
-                moved = (own.weights - common.value.weights) * np.float32(tokens)
-                yield pa.record_batch([pa.array([tokens], pa.int64()), pa.array([moved.tobytes()], pa.binary())], ["tokens", "moved"])
+                        own.step(features[:, first : first + STEP_TOKENS], leaves[first : first + STEP_TOKENS], seen, slopes)
+            own.weights -= common.value.weights
+            for block, moved in enumerate(own.weights.reshape(-1, BLOCK)):
+                if moved.any():
+                    yield pa.record_batch([pa.array([block], pa.int64()), pa.array([moved.tobytes()], pa.binary())], ["block", "moved"])
+
+        def opened(row) -> tuple[int, tuple[np.ndarray, np.ndarray]]:
+            moved = np.frombuffer(row.moved, np.float32)
+            return row.block, (moved, (moved != 0).astype(np.uint16))
 
         part = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-        steps = part.mapInArrow(learn, "tokens long, moved binary").rdd.map(
-            lambda row: (row.tokens, np.frombuffer(row.moved, np.float32)))
-        tokens, moved = steps.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1])) if not part.isEmpty() else (0, 0)
-        if tokens:
-            model.weights = model.weights + moved / np.float32(tokens)
+        moves = (part.mapInArrow(learn, "block long, moved binary").rdd.map(opened)
+                 .reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1])).mapValues(lambda x: x[0] / np.maximum(x[1], 1).astype(np.float32)))
+        weights = model.weights.reshape(-1, BLOCK).copy()
+        for block, moved in moves.collect():
+            weights[block] += moved
+        model = copy.copy(model)
+        model.weights = weights.ravel()
     return model
 
 
@@ -240,38 +266,37 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, codes, number = shared.value, WordCodes(), TaskContext.get().partitionId() << 33
-        logs = np.append(np.log10(words.counts + 0.5), 0.0)
+        # Of a word in a group only the group's share is known here.
+        logs = np.concatenate([np.log10(words.counts + 0.5), np.zeros(len(words.groups))])
+        shares = np.concatenate([np.zeros(len(words.counts)), np.log10(words.groups)])
         for batch in batches:
             rows: list[tuple] = []
             for whole, found, starts in _sequences(texts(batch.column(1)), codes, words, 4 * STEP_TOKENS):
-                places, features = words.places[found], MaxentModel.features(found, starts)
+                leaves = words.leaves[found]
+                features = MaxentModel.features(leaves, starts)
                 chances = np.concatenate([
-                    learned.value.log_probabilities(features[:, i : i + STEP_TOKENS], places[i : i + STEP_TOKENS])
+                    learned.value.log_probabilities(features[:, i : i + STEP_TOKENS], leaves[i : i + STEP_TOKENS])
                     for i in range(0, len(found), STEP_TOKENS)])
-                outside, rare = places < 0, found == len(words.codes)
-                sums = [np.add.reduceat(x, starts) for x in (
-                    chances, logs[found], np.where(outside, logs[found], 0), outside.astype(np.int64), (~rare).astype(np.int64))]
+                rare = found >= len(words.codes)
+                sums = [np.add.reduceat(x, starts) for x in (chances - shares[found], logs[found], (~rare).astype(np.int64))]
                 ends = np.append(starts[1:], len(found))
                 others = [whole[a:b][rare[a:b]].view(np.int64) for a, b in zip(starts, ends)]
                 rows += zip(ends - starts, *sums, others)
-            kinds = [pa.int64(), *[pa.float64()] * 3, pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64())]
             numbers = pa.array(np.arange(number, number + len(rows)))
             number += len(rows)
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)] if rows else [pa.array([], kind) for kind in kinds]
             yield pa.record_batch([numbers, batch.column(0), *columns],
-                                  ["row", "id", "n_tokens", "chance", "logs", "outside_logs", "n_outside", "n_frequent", "rare"])
+                                  ["row", "id", "n_tokens", "chance", "logs", "n_frequent", "rare"])
 
     rows = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        score, "row long, id long, n_tokens long, chance double, logs double, outside_logs double, n_outside long, "
-               "n_frequent long, rare array<long>"), "scored")
+        score, "row long, id long, n_tokens long, chance double, logs double, n_frequent long, rare array<long>"), "scored")
     rare = (rows.select("row", F.explode("rare").alias("code")).join(counts, "code", "left").groupBy("row")
             .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"), F.count("n").alias("n_rare")))
-    known = int(vocabulary.model_counts.sum())
     base = float(np.log10(vocabulary.tokens + 0.5 * (vocabulary.distinct + 1)))
-    outside = float(np.log10(vocabulary.tokens - known + 0.5 * (vocabulary.distinct - len(vocabulary.model_counts) + 1)))
     rare_logs = F.coalesce("rare_logs", F.lit(0.0))
     return rows.drop("rare").join(rare, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + rare_logs - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("chance") + F.col("outside_logs") + rare_logs - F.col("n_outside") * outside).alias("score"))
+        (F.col("chance") + rare_logs).alias("score"))

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from panelworks.llm.maxent import CLASSES, MaxentModel, Vocabulary, score_texts
+from panelworks.llm.maxent import FEATURES, MaxentModel, Vocabulary, score_texts
 
 
 def test_scores(spark):
@@ -34,10 +34,25 @@ def test_scores(spark):
 
 
 def test_probabilities_add_up():
-    vocabulary = Vocabulary(np.arange(10, dtype=np.uint64), np.arange(10, 0, -1), 80, 30)
+    vocabulary = Vocabulary(np.arange(10, dtype=np.uint64), np.arange(10, 0, -1), 80, 30, np.array([20.5, 15.0]))
     model = MaxentModel(vocabulary)
-    model.weights = model.weights + np.random.default_rng(0).normal(size=model.weights.size).astype(np.float32) / 5
-    rows = np.tile([[3], [9], [27]], 11)
-    chances = 10 ** model.log_probabilities(rows, np.append(np.arange(10), -1))
-    empty = model.chances(rows[:, :1], np.array([-1]))[0][0, 1:CLASSES].sum()
-    assert chances.sum() + empty == pytest.approx(1, abs=1e-3)
+    model.weights = np.random.default_rng(0).normal(size=model.weights.size).astype(np.float32) / 5
+    features = np.tile(np.array([[3], [9], [27]], np.uint64), 12)
+    chances = 10 ** model.log_probabilities(features, np.arange(12))
+    assert chances.sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_context_tells_all_of_many_words_apart():
+    size = 3000
+    vocabulary = Vocabulary(np.arange(size, dtype=np.uint64), np.full(size, 50), 50 * size, size, np.array([0.5]))
+    model = MaxentModel(vocabulary)
+    # Every word is always followed by the same other one.
+    leaves = np.tile(vocabulary.leaves[np.random.default_rng(1).permutation(size)], 40)
+    features = model.features(leaves, np.array([0]))
+    assert features.shape == (FEATURES, len(leaves))
+    before = model.log_probabilities(features[:, -size:], leaves[-size:])
+    seen, slopes = np.zeros_like(model.weights), np.zeros_like(model.weights)
+    for first in range(0, len(leaves), size):
+        model.step(features[:, first : first + size], leaves[first : first + size], seen, slopes)
+    after = model.log_probabilities(features[:, -size:], leaves[-size:])
+    assert np.mean(after > before + 1) > 0.99
