@@ -1,5 +1,19 @@
 """Wording by which common licences are declared, by licence label."""
 
+_GNU_NOTICE = ("it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, "
+               "or (at your option) any later version.")
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    forms = [f"licensed under the GNU {name} {word}" for word in (f"version {version}", f"v{version}")]
+    return [*forms, _GNU_NOTICE.format(name, version)]
+
+
+def _creative_commons(code: str, *names: str) -> list[str]:
+    named = [f"licensed under a Creative Commons {name}{version} License" for name in names for version in ("", " 4.0 International", " 3.0 Unported")]
+    return [f"Licensed under CC {code}", f"Licensed under CC {code} 4.0", *named]
+
+
 LICENSE_TEXTS = {
     "mit": [
         "Released under the MIT License.",
@@ -20,22 +34,46 @@ LICENSE_TEXTS = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ],
-    "gpl-3": [
-        "licensed under the GNU General Public License, version 3",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
-    ],
-    "gpl-2": [
-        "licensed under the GNU General Public License, version 2",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation; either "
-        "version 2 of the License, or (at your option) any later version.",
+    "gpl-3": _gnu("General Public License", "3"),
+    "gpl-2": _gnu("General Public License", "2"),
+    "gpl": ["licensed under the GNU General Public License"],
+    "agpl-3": _gnu("Affero General Public License", "3"),
+    "agpl": ["licensed under the GNU Affero General Public License"],
+    "lgpl-3": _gnu("Lesser General Public License", "3"),
+    "lgpl-2.1": _gnu("Lesser General Public License", "2.1"),
+    "lgpl-2": _gnu("Library General Public License", "2"),
+    "lgpl": ["licensed under the GNU Lesser General Public License"],
+    "gfdl": [
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License",
     ],
     "mpl-2": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial License"],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike License"],
-    "cc-by": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
+    "epl-2": ["made available under the terms of the Eclipse Public License 2.0"],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "0bsd": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ],
+    "zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software.",
+    ],
+    "bsl-1": ["Distributed under the Boost Software License, Version 1.0."],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
+    "cc0": [
+        "Licensed under CC0 1.0", "released under the Creative Commons CC0 1.0 Universal Public Domain Dedication",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    ],
+    "cc-by": _creative_commons("BY", "Attribution"),
+    "cc-by-sa": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "cc-by-nd": _creative_commons("BY-ND", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "cc-by-nc": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "cc-by-nc-sa": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nc-nd": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
 }
 
 #: Phrases that declare a licence by themselves, wherever their words stand consecutively.

@@ -4,7 +4,9 @@ The automaton holds every run of words of all templates.  A document is read
 once, word by word, keeping the longest run that ends at the current word and
 occurs in a template (the matching statistics).  Long runs of one template that
 follow each other closely are chained into a span, and a licence is reported
-when a span covers enough of its template.
+when a span covers enough of its template.  Licences share much of their wording,
+so words go to the template that fits them best: words skipped within a span
+count against it.
 """
 
 from __future__ import annotations
@@ -99,19 +101,21 @@ class LicenseAutomaton:
 
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], dict[str, tuple[float, int, int]]]:
         """Places of the phrases, and per licence its best covered span ``(coverage, first word, last word)``."""
-        places, chains, spans = [], {}, {}
+        places, chains, fitting = [], {}, {}
 
         def chained(place: int, length: int, state: int) -> None:
             for number, end in self.ends[state].items():
                 start = end - length + 1
-                first, last, reached, covered = chains.get(number, (0, -WIDEST_GAP - 2, 0, 0))
+                last, reached, covered, words = chains.get(number, (-WIDEST_GAP - 2, 0, 0, ()))
                 if place - length - last > WIDEST_GAP or start <= reached:
-                    first, covered = place - length + 1, 0
-                chains[number] = first, place, end, covered + length
-                share = (covered + length) / self.sizes[number]
-                label = self.labels[number]
-                if share >= COVERAGE and share > spans.get(label, (0,))[0]:
-                    spans[label] = min(1.0, share), first, place
+                    covered, words = 0, ()
+                words = (*words, *range(max(place - length, last if words else -1) + 1, place + 1))
+                chains[number] = place, end, covered + length, words
+                share = min(1.0, (covered + length) / self.sizes[number])
+                if share >= COVERAGE:
+                    fit = 2 * len(words) - (place + 1 - words[0])  # covered words less skipped ones
+                    key = number, words[0]
+                    fitting[key] = max(fitting.get(key, (float("-inf"),)), (fit, share, words))
 
         before = (-2, 0, 0)
         for here in self.statistics(words):
@@ -125,6 +129,13 @@ class LicenseAutomaton:
             before = here
         if before[1] >= SHORTEST_RUN:
             chained(*before)
+        spans, taken = {}, set()
+        for (number, _), (_, share, words) in sorted(fitting.items(), key=lambda x: (-x[1][0], -x[1][1], x[0])):
+            if 2 * len(taken.intersection(words)) > len(words):
+                continue
+            taken.update(words)
+            if share > spans.get(self.labels[number], (0,))[0]:
+                spans[self.labels[number]] = share, words[0], words[-1]
         return places, spans
 
 
