@@ -24,13 +24,16 @@ from panelworks.llm.page_samples import labelled_pages
 
 LABELS = ("frame", "content", "surrounding")
 #: Elements whose text is never shown as text.
-_RAW = "script|style|noscript|template|title|textarea|select|svg|math|iframe|object|canvas|audio|video"
+_RAW = "annotation-xml|annotation|script|style|noscript|template|title|textarea|select|svg|iframe|object|canvas|audio|video"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(?:.*?</\1\s*>|.*\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>|<({_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(?:.*?</\1\s*>|.*\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMED = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden|style|data-label)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rt rp s samp small "
-                    "span strike strong sub sup time tt u var wbr img input link meta base source track area col embed param".split())
+                    "span strike strong sub sup time tt u var wbr img input link meta base source track area col embed param "
+                    # Formulas stand within their sentence.
+                    "math semantics mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder munderover mtable mtr mtd "
+                    "mstyle mpadded mphantom menclose merror mmultiscripts mprescripts none".split())
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 #: Elements that end an open one of the same group.
 _SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}

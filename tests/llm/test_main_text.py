@@ -35,6 +35,12 @@ def test_surroundings_are_left_out(around):
     assert main_texts(MODEL, [page]) == [f"A flood {TEXT} Café & bar It fell."]
 
 
+def test_formulas_stay_and_empty_drawings_end_at_once():
+    page = (f"<body><article><p>{TEXT}</p><svg class='icon' width=5 /><p>The level is <math><mi>h</mi><mo>=</mo><mn>3</mn><annotation encoding=tex>h=3</annotation></math> metres, "
+            f"<math display='block' />as <svg><text>drawn</text></svg>measured.</p><p>{TEXT}</p></article></body>")
+    assert main_texts(MODEL, [page]) == [f"{TEXT} The level is h=3 metres, as measured. {TEXT}"]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "s"), (2, "", "s"), (3, "<nav>Home</nav>", "s"), (4, "<article>" + f"<p>{TEXT}</p>" * 5000, "s"), (5, "<article><p>a < b</article>", "s")]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string").withColumnRenamed("text", "url")).collect()}
