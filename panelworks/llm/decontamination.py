@@ -8,6 +8,8 @@ even when its parts stand in another order.
 from __future__ import annotations
 
 import heapq
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +28,27 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
+#: Scripts written without spaces: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+_PLANE = "".join(map(chr, range(0x10000)))
+#: Vowel signs and other marks belong to the letter before them.
+_MARKS = "".join(c for c in _PLANE if unicodedata.category(c)[0] == "M")
+_LETTERS = "".join(re.findall(rf"[^\W_{_UNSPACED}]", _PLANE)) + re.sub(f"[{_UNSPACED}]", "", _MARKS)
+_WORD = re.compile(rf"[{_UNSPACED}][{_MARKS}]*|[\U00020000-\U0003ffff]|(?:[{_LETTERS}]+|(?=[\U00010000-\U0001ffff])\w)+")
+_SEPARATORS = re.compile(r"[\W_]+")
+#: All but the Latin, Greek and Cyrillic scripts and signs: only there can be marks or scripts without spaces.
+_SPECIAL = re.compile("[\u0300-\u036f\u0483-\u0489\u0530-\u1dff\u20d0-\u20ff\u2cef-\u2dff\u3005-\U0003ffff]")
+
+
+def compared_words(text: bytes | None) -> list[bytes]:
+    """Words of a text without letter case and punctuation; each character where a script has no spaces."""
+    if not text or text.isascii():
+        return plain_words(text)
+    folded = unicodedata.normalize("NFKC", text.decode("utf-8", "replace")).casefold()
+    plain = " ".join(_WORD.findall(folded)) if _SPECIAL.search(folded) else _SEPARATORS.sub(" ", folded)
+    return plain.encode().split()
+
+
 class RunningHash:
     """Karp-Rabin hashes of all runs of any given length of a word sequence."""
 
@@ -88,7 +111,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for text in texts(batch.column(1)):
-            words = codes.of(plain_words(text))
+            words = codes.of(compared_words(text))
             found.append(np.unique(shingles(words, SEED_WORDS)).view(np.int64) if len(words) >= SEED_WORDS else [])
         yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["item", "seeds"])
 
@@ -126,7 +149,7 @@ def contaminated(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE,
         for batch in batches:
             found = []
             for text in texts(batch.column(1)):
-                runs = shingles(codes.of(plain_words(text)), SEED_WORDS)
+                runs = shingles(codes.of(compared_words(text)), SEED_WORDS)
                 runs = runs[known.value[(runs & np.uint64(FILTER_BITS - 1)).view(np.int64)]]
                 found.append(np.unique(runs).view(np.int64) if len(runs) else None)
             column = pa.array(found, pa.list_(pa.int64()))
@@ -140,8 +163,8 @@ def contaminated(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE,
         for batch in batches:
             counts, covered, shares = [], [], []
             for text, item in zip(texts(batch.column(2)), texts(batch.column(3))):
-                item_words = codes.of(plain_words(item))
-                marked = tiles(codes.of(plain_words(text)), item_words)
+                item_words = codes.of(compared_words(item))
+                marked = tiles(codes.of(compared_words(text)), item_words)
                 counts.append(len(marked))
                 covered.append(sum(length for *_, length in marked))
                 shares.append(covered[-1] / max(1, len(item_words)))

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from panelworks.llm.decontamination import contaminated, tiles, without_contaminated
+from panelworks.llm.decontamination import compared_words, contaminated, tiles, without_contaminated
 
 
 def brute_tiles(text, item, shortest):
@@ -37,6 +37,17 @@ def test_tiles_equal_brute_force():
         assert len({i + k for i, _, n in found for k in range(n)}) == sum(n for *_, n in found)
 
 
+def test_case_and_punctuation_of_all_scripts_do_not_count(spark):
+    items = {1: "河水在夜里上涨，到早晨已经淹到村庄低处的房屋。", 2: "L'été dernier, l'école d'Évreux n'était pas «ouverte» aux élèves - dit-on",
+             3: "แม่น้ำสูงขึ้นในตอนกลางคืน", 4: "Где находится школа, в которой учился этот известный художник?"}
+    copies = {1: "他说：河水在夜里上涨 到早晨，已经淹到村庄低处的房屋！", 2: "L’ÉTÉ DERNIER L’ÉCOLE D’ÉVREUX N’ÉTAIT PAS “OUVERTE” AUX ÉLÈVES — DIT-ON",
+              3: "ว่า “แม่น้ำสูงขึ้น ในตอนกลางคืน”", 4: "«ГДЕ НАХОДИТСЯ ШКОЛА» — В КОТОРОЙ… УЧИЛСЯ ЭТОТ ИЗВЕСТНЫЙ ХУДОЖНИК", 5: "河水很清，村庄很小。"}
+    found = contaminated(spark.createDataFrame([*copies.items()], "doc_id long, text string"),
+                         spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(i, i, 1.0) for i in items]
+    assert compared_words("snake_case Ａ1 हिन्दी".encode()) == [w.encode() for w in ("snake", "case", "a1", "हिन्दी")]
+
+
 def test_finds_whole_reordered_and_edited_items_only(spark):
     item = [f"q{i}" for i in range(40)]
     noise = [f"n{i}" for i in range(500)]
