@@ -21,7 +21,9 @@ from panelworks.llm.tables import read, stored
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that are in no language, by a tagger that learns from the language labels given."""
-    return language.with_known_language(docs, language.train(docs))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
+    tagger = language.train(docs.where(~held_out))
+    return language.with_known_language(docs, tagger, least=language.least_probability(docs.where(held_out), tagger))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -229,13 +229,33 @@ def identify(docs: DataFrame, tagger: ByteTagger | None, id_col: str = "doc_id",
     return rows.mapInArrow(predict, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
-def with_known_language(docs: DataFrame, tagger: ByteTagger | None, text_col: str = "text") -> DataFrame:
-    """``docs`` without the texts whose language cannot be determined (null or without letters)."""
+def least_probability(held_out: DataFrame, tagger: ByteTagger | None, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> float:
+    """Probability below which a text fits no learned language.
+
+    It lies halfway between the least that any labelled text of ``held_out`` gets and that of a blind guess, so texts
+    like the labelled ones stay; 0 if there is nothing to go by.
+    """
+    if tagger is None:
+        return 0.0
+    found = identify(held_out.where(F.col(lang_col).isNotNull()), tagger, id_col, text_col)
+    least = found.where(F.col("lang_pred") != UNDETERMINED).agg(F.min("score")).first()[0]
+    return 0.0 if least is None else (least + 1 / len(tagger.languages)) / 2
+
+
+def with_known_language(docs: DataFrame, tagger: ByteTagger | None, text_col: str = "text", least: float = 0.0) -> DataFrame:
+    """``docs`` without the texts that are in no language: null, without letters, or of a probability below ``least``.
+
+    Without a tagger all texts with letters stay.
+    """
     column = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, _ = predictions(tagger, texts(batch.column(column)))
-            yield batch.filter(pa.array([lang != UNDETERMINED for lang in langs], pa.bool_()))
+            contents = texts(batch.column(column))
+            if tagger is None:
+                kept = [has_letters(text) for text in contents]
+            else:
+                kept = [lang != UNDETERMINED and score >= least for lang, score in zip(*predictions(tagger, contents))]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from panelworks.llm.language import ByteTagger, identify, train, with_known_language
+from panelworks.llm.language import ByteTagger, identify, least_probability, train, with_known_language
 
 WORDS = {"en": "the and with that from this have which house water".split(), "de": "der und mit dass von diese haben welche über schön".split()}
 
@@ -26,12 +26,19 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert right >= 196
     assert all(0 <= r.score <= 1 for r in found.values())
     assert with_known_language(spark.createDataFrame(unseen, schema), tagger).count() == 201
+    # Half of this text speaks for each language, so it fits neither.
+    long = [(i, " ".join(WORDS[lang] * 9), lang) for i, lang in enumerate(WORDS)]
+    least = least_probability(spark.createDataFrame(long, schema), tagger)
+    mixed = spark.createDataFrame([*long, (9, " ".join(WORDS["en"] * 9 + WORDS["de"] * 8), None)], schema)
+    assert sorted(r.doc_id for r in with_known_language(mixed, tagger, least=least).collect()) == [0, 1]
 
 
 def test_without_labels_nothing_is_determined(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert train(docs) is None
     assert identify(docs, None).first().lang_pred == "und"
+    assert least_probability(docs, None) == 0
+    assert with_known_language(docs, None).count() == 1
 
 
 def test_gradients_match_differences():
