@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.llm.names import GIVEN_NAMES
+from panelworks.llm.names import GIVEN_NAMES, SALUTATIONS, TITLES
 
 #: Characters that may stand for one another.
 ALPHABETS = (
@@ -105,14 +105,26 @@ class Replacer:
             ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", self._ip),
             ("phone", r"(?<![\w.+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)", self._phone),
             ("phone", r"(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}(?![\w-])", self._phone),
+            # National forms: with a leading 0 (French, German, British), Spanish, Russian; others after a word for telephone.
+            ("phone", r"(?<![\w.+/-])0[1-9](?:[ .-]?\d{2}){4}(?![\w-])", self._phone),
+            ("phone", r"(?<![\w.+/-])(?:\(0\d{2,5}\) ?|0\d{2,5}(?: ?[/-] ?| ))\d{3,8}(?:[ -]\d{2,5}){0,3}(?![\w-])", self._phone),
+            ("phone", r"(?<![\w.+/-])07\d{9}(?!\w)", self._phone),
+            ("phone", r"(?<![\w.+/-])[6-9]\d{2}(?: \d{2}){3}(?![\w-]| \d)", self._phone),
+            ("phone", r"(?<![\w.+/-])8[ -]?(?:\(\d{3,5}\)|\d{3})[ -]?\d{1,3}-\d{2}-\d{2}(?![\w-])", self._phone),
+            ("phone", r"(?i:(?<!\w)(?:tel|tél|tlf|phone|telephone|téléphone|telefon|teléfono|móvil|mobile|mobil|handy|fax|тел|телефон)[.:]{0,2} ?)"
+                      r"(\(?\d(?:[ ./()-]{0,2}\d){6,13})(?!\w)", self._phone),
             ("id_number", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", lambda x: self.permutation.spelled(x, "id_number")),
             ("card", r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])", self._card),
         ]
         self.numbered = [(kind, re.compile(pattern), make) for kind, pattern, make in numbered]
         self.email = re.compile(r"(?<![\w.+%-])([\w.+%-]+)@((?:[\w-]+\.)+)([^\W\d_]{2,})")
         self.given = {name: (key, i) for key, names in GIVEN_NAMES.items() for i, name in enumerate(names)}
-        names = "|".join(sorted(self.given, key=len, reverse=True))
-        self.name = re.compile(rf"({names})((?: [^\W\d_]\.)? )([^\W\d_][\w'-]+)")
+        capital = "[A-ZÀ-ÖØ-ÞĀĂĄĆČĎĐĒĘĚĞĢĪİĶĻŁŃŅŇŌŐŒŘŚŞŠŤŪŮŰŹŻŽЀ-Я]"
+        part = rf"{capital}[\w'’-]+"
+        # What follows is only looked at, as it may begin a name itself.
+        self.name = re.compile(rf"(?<![^\W_])({capital}\w+)(?=(?:-{capital}\w+)?(?: {capital}\.)? (?:(?:van|von|de|del|la|du|der|den) ){{0,2}}({part}))")
+        self.titled = re.compile(rf"(?<![\w-])(?:{'|'.join(TITLES)})\.? (?:(?:{'|'.join(TITLES)})\.? )*({part}(?: {part})?)")
+        self.greeted = re.compile(rf"(?<!\w)(?:{'|'.join(SALUTATIONS)}),? ({capital}\w+)(?=\s*[,!:.\n])")
         self.surrogate = lru_cache(100_000)(self._surrogate)
 
     def _surrogate(self, make: Callable[[str], str | None], value: str) -> str | None:
@@ -132,7 +144,8 @@ class Replacer:
         return ".".join(map(str, self.permutation.other(int.from_bytes(bytes(parts)), 2**32, "ip").to_bytes(4)))
 
     def _phone(self, value: str) -> str:
-        country = re.match(r"\+\d{1,3}(?=\D)|\+\d{1,2}|", value)[0]
+        # The country code stays, and so does the digit that begins national numbers.
+        country = re.match(r"\+\d{1,3}(?=\D)|\+\d{1,2}|\(?0[1-9]?|8(?=[ -]?\(|[ -]\d{3}[ -]\d{1,3}-\d\d-)|", value)[0]
         return country + self.permutation.spelled(value[len(country) :], "phone" + country)
 
     def _card(self, value: str) -> str | None:
@@ -173,8 +186,16 @@ class Replacer:
                         found.append((*m.span(group), kind, value))
         people = {}
         for m in self.name.finditer(text):
-            if m[3][0].isupper() and not (m.start() and text[m.start() - 1].isalnum()):
-                people[m[1]], people[m[3]] = self._given, self._family
+            if m[1] in self.given:
+                people[m[1]] = self._given
+                people.setdefault(m[2], self._given if m[2] in self.given else self._family)
+        for m in self.titled.finditer(text):
+            for name in m[1].split():
+                if name not in TITLES:
+                    people.setdefault(name, self._given if name in self.given else self._family)
+        for m in self.greeted.finditer(text):
+            if m[1] in self.given:
+                people[m[1]] = self._given
         if people:  # later mentions by one part of the name get the same replacement
             for m in re.finditer(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(people, key=len, reverse=True))) + r")(?!\w)", text):
                 found.append((*m.span(), "name", self.surrogate(people[m[0]], m[0])))
