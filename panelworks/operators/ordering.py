@@ -21,10 +21,12 @@ from panelworks.session import checkpoint_dir
 
 
 def with_positions(
-    df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (), name: str = "position"
+    df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (), name: str = "position", kind: str = "int"
 ) -> DataFrame:
     """Add a 1-based ``name`` that numbers rows in ``order`` within each ``partition_by`` group.
 
+    Its type is ``kind``; groups of 2**31 rows or more need ``long``.
+
     ``order`` must be a total order within a group (end it with a unique key).
     """
     spark = df.sparkSession
@@ -50,7 +52,7 @@ def with_positions(
         tagged[c].eqNullSafe(stats[g]) for c, g in zip(partition_by, gnames)
     ]
     joined = tagged.join(stats, cond, "inner")
-    position = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
+    position = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast(kind)
     return joined.select(*df.columns, position.alias(name))
 
 
