@@ -13,6 +13,7 @@ from panelworks.llm.maxent import score_texts
 from panelworks.llm.mixing import mixed_shares
 from panelworks.llm.near_duplicates import near_duplicates
 from panelworks.llm.neighbours import nearest
+from panelworks.llm.packing import packed
 from panelworks.llm.surrogates import with_surrogates
 from panelworks.llm.tables import read, stored
 from panelworks.llm.warc import archived, normalised, offset_index, read_records
@@ -99,3 +100,9 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     scores = score_texts(docs, docs.where(_fold(5) != 1))
     return scores.withColumn("held_out", _fold(5) == 1).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in training sequences of at most 1,024 tokens, with a checksum of each piece's token ids."""
+    pieces = packed(read(spark, folder, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
