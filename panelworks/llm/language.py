@@ -25,7 +25,6 @@ WINDOW = 128
 LANES = 4096
 #: Byte 0 stands for "no input": its update gate is shut, so the state passes unchanged.
 SHUT = 30.0
-_LETTER = re.compile(r"[^\W\d_]")
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
 
@@ -141,11 +140,12 @@ def _pieces(length: int, most: int) -> np.ndarray:
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          per_language: int = 400, windows: int = 6, steps: int = 260) -> ByteTagger | None:
+          per_language: int = 400, windows: int = 6, window_bytes: int = 64,
+          steps: int = 260) -> ByteTagger | None:
     """Fit a tagger on ``labelled`` rows; None if none has both text and language.
 
     The sample is bounded: ``per_language`` texts of each language, chosen by a
-    hash of their id, with ``windows`` stretches of 64 bytes spread over each.
+    hash of their id, with ``windows`` stretches of ``window_bytes`` spread over each.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
@@ -156,8 +156,8 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         for batch in batches:
             parts, langs = [], []
             for text, lang in zip(texts(batch.column(1)), batch.column(2).to_pylist()):
-                for start in np.unique(np.linspace(0, max(0, len(text) - 64), windows).astype(int)):
-                    parts.append(text[start : start + 64])
+                for start in np.unique(np.linspace(0, max(0, len(text) - window_bytes), windows).astype(int)):
+                    parts.append(text[start : start + window_bytes])
                     langs.append(lang)
             yield pa.record_batch([pa.array(parts, pa.binary()), pa.array(langs, pa.string())], ["part", "lang"])
 
@@ -168,7 +168,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     sample = sample.sort_values(["lang", "part"])
     languages = sorted(sample["lang"].unique())
     tagger = ByteTagger.initial(languages)
-    stretches = np.stack([np.frombuffer(bytes(part).ljust(64, b"\0"), np.uint8) for part in sample["part"]])
+    stretches = np.stack([np.frombuffer(bytes(part).ljust(window_bytes, b"\0"), np.uint8) for part in sample["part"]])
     labels = np.searchsorted(languages, sample["lang"])
     # Every language gets the same weight, however many texts it has.
     counts = np.bincount(labels)
@@ -178,7 +178,8 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
 
 def has_letters(text: bytes | None) -> bool:
-    return bool(text) and bool(_ASCII_LETTER.search(text) or (not text.isascii() and _LETTER.search(text.decode("utf-8", "replace"))))
+    """Whether a text has a letter of any script; signs for numbers, such as ½ or Ⅷ, are none."""
+    return bool(text) and bool(_ASCII_LETTER.search(text) or (not text.isascii() and any(map(str.isalpha, text.decode("utf-8", "replace")))))
 
 
 def pooled(tagger: ByteTagger, contents: list[bytes]) -> np.ndarray:

@@ -48,11 +48,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Declaring phrases and licence labels of every document."""
     found = scan_licenses(read(spark, folder, "documents"))
-    stated, covered = F.col("phrases.label"), F.col("spans.label")
-    words = F.col("phrases.word")
-    # "CC BY-NC" within "CC BY-NC-SA" names the longer licence.
-    own = F.filter("phrases", lambda phrase: ~F.exists("spans", lambda span: span["label"].startswith(F.concat(phrase["label"], F.lit("-")))
-                                                       & phrase["word"].between(span["first_word"], span["last_word"])))["label"]
+    stated, covered, words = F.col("phrases.label"), F.col("spans.label"), F.col("phrases.word")
 
     def listed(labels: F.Column) -> F.Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
@@ -60,7 +56,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
         F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
-        listed(stated).alias("base_labels"), listed(F.concat(own, covered)).alias("labels"),
+        listed(stated).alias("base_labels"), listed(F.concat(stated, covered)).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.coverage"), F.lit(0.0))).alias("score"))
 
 
