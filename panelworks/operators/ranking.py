@@ -16,7 +16,7 @@ def period_ranking(index: DataFrame, year: int, by: str) -> DataFrame:
     """One year's areas by ``by`` descending on the full value, NULL last, ties by area code."""
     rows = filter_period(index, year)
     ranked = with_positions(rows, [F.col(by).desc_nulls_last(), F.col("area_code").asc()])
-    return ranked.select(*RANKING_COLUMNS)
+    return ranked.select(*RANKING_COLUMNS).orderBy("position")
 
 
 def rank_variants(index: DataFrame, spec: IndexSpec = DEFAULT_INDEX, per_year: bool = False) -> DataFrame:
