@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.llm.tables import stored
+from panelworks.operators.ordering import with_positions
 
 WEIGHTS = (1, 2, 3)
 MOST_PASSES = 3
 #: Blocks of a source. Only the number of documents in a block grows with the corpus.
 BLOCKS = 4096
 SHARDS = 64
-FILL_ROUNDS = 4
+#: Random orders in which the blocks of a source are tried.
+ORDERS = 12
 
 # One draw of a hypergeometric variable: `n` tickets are taken out of `total`, `k` of which are of the source.
 # Values are visited from the most likely one upwards, then downwards, until their summed odds pass a random share of
@@ -95,39 +97,42 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     ``MOST_PASSES`` times its source's size: what it would get beyond goes to
     the others by weight.
     """
-    ordered = Window.orderBy(F.col("source").asc_nulls_last())
-    place = F.row_number().over(ordered) - 1
+    placed = with_positions(sizes, [F.col("source").asc_nulls_last()], name="place", kind="long").withColumn("place", F.col("place") - 1)
     table = F.array(*[F.lit(float(w)) for w in weights])
-    weighted = sizes.withColumn("place", place).withColumn("weight", table[F.col("place") % len(weights)])
-    weighted = weighted.withColumn("cap", F.col("source_size") * float(MOST_PASSES)).withColumn("level", F.col("cap") / F.col("weight"))
-    # The level is what one unit of weight gets. Sources that are full below it are capped; the rest share what is left.
-    by_level = Window.orderBy("level", "place")
-    before, after = by_level.rowsBetween(Window.unboundedPreceding, -1), by_level.rowsBetween(0, Window.unboundedFollowing)
-    rest = F.sum("source_size").over(Window.partitionBy()) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
-    shared = weighted.withColumn("even", rest / F.sum("weight").over(after))
-    final = F.min(F.when(F.col("even") <= F.col("level"), F.struct("level", "place", "even"))).over(Window.partitionBy())
-    return shared.withColumn("final", final["even"]).select(
-        "place", "source", "source_size", F.least("cap", F.col("weight") * F.col("final")).alias("target"))
+    weighted = placed.withColumn("weight", table[(F.col("place") % len(weights)).cast("int")]).withColumn("cap", F.col("source_size") * float(MOST_PASSES))
+    # What one unit of weight gets. Sources that are full below it leave more for the rest, so it rises until no other is full.
+    unit, full = 0.0, -1
+    while True:
+        is_full = F.col("cap") < F.col("weight") * unit
+        found = weighted.agg(
+            F.count_if(is_full).alias("full"), F.sum("source_size").alias("all"), F.sum(F.when(is_full, F.col("cap")).otherwise(0.0)).alias("given"),
+            F.sum(F.when(is_full, 0.0).otherwise(F.col("weight"))).alias("open")).first()
+        if found.full == full or not found.open:
+            break
+        unit, full = (found.all - found.given) / found.open, found.full
+    return weighted.select("place", "source", "source_size", F.least("cap", F.col("weight") * unit).alias("target"))
 
 
 def _chosen_blocks(blocks: DataFrame, seed: int) -> DataFrame:
-    """Passes each block gets, so that every source comes as near its target as whole blocks allow.
+    """Passes each block gets, so that every source ends near its target.
 
-    Whole passes first; then blocks in random order while they fit, then again
-    the ones that fit into what is left.
+    Whole passes first.  Then blocks are taken in random order up to where the
+    sum comes nearest to what is left; of several orders the best one counts.
     """
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    blocks = (blocks.withColumn("passes", passes.cast("long"))
-              .withColumn("gap", F.col("target") - F.col("passes") * F.col("source_size")).withColumn("extra", F.lit(False)))
-    source = Window.partitionBy("place")
-    for turn in range(FILL_ROUNDS):
-        fits = ~F.col("extra") & (F.col("block_size") <= F.col("gap")) & (F.col("block_size") > 0)
-        size = F.when(fits, F.col("block_size")).otherwise(0)
-        order = source.orderBy(F.xxhash64("block", F.lit(seed + turn)), "block")
-        blocks = blocks.withColumn("add", fits & (F.sum(size).over(order) <= F.col("gap")))
-        added = F.sum(F.when(F.col("add"), F.col("block_size")).otherwise(0)).over(source)
-        blocks = blocks.withColumn("gap", F.col("gap") - added).withColumn("extra", F.col("extra") | F.col("add"))
-    return blocks.withColumn("passes", F.col("passes") + F.col("extra").cast("long")).drop("gap", "extra", "add")
+    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
+    blocks = blocks.withColumn("passes", passes).withColumn("gap", F.col("target") - F.col("passes") * F.col("source_size"))
+    tried = blocks.where("gap > 0 AND block_size > 0").select(
+        "place", "block", "block_size", "gap", F.explode(F.sequence(F.lit(1), F.lit(ORDERS))).alias("order"))
+    order = Window.partitionBy("place", "order").orderBy(F.xxhash64("block", "order", F.lit(seed)), "block")
+    tried = tried.withColumn("turn", F.row_number().over(order)).withColumn("miss", F.abs(F.sum("block_size").over(order) - F.col("gap")))
+    best = tried.groupBy("place").agg(F.min(F.struct("miss", "order", "turn")).alias("best"), F.first("gap").alias("alone"))
+    best = best.where("best.miss < alone").select(F.col("place").alias("of"), "best.order", F.col("best.turn").alias("last"))
+    # The same order again, now only the best one of each source.
+    extra = blocks.where("gap > 0 AND block_size > 0").join(best, F.col("place") == F.col("of"))
+    again = Window.partitionBy("place").orderBy(F.xxhash64("block", "order", F.lit(seed)), "block")
+    extra = extra.withColumn("turn", F.row_number().over(again)).where("turn <= last").select(F.col("place").alias("of"), F.col("block").alias("in"), F.lit(1).alias("more"))
+    joined = blocks.join(extra, (F.col("place") == F.col("of")) & (F.col("block") == F.col("in")), "left")
+    return joined.withColumn("passes", F.col("passes") + F.coalesce("more", F.lit(0))).drop("gap", "of", "in", "more")
 
 
 def _block(id_col: str, seed: int) -> Column:
@@ -152,9 +157,9 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
         _block(id_col, seed).alias("block")), "sizes")
     cut = stored(sized.groupBy("source", "block").agg(F.sum("size").alias("block_size")), "blocks")
-    targets = source_targets(cut.groupBy("source").agg(F.sum("block_size").alias("source_size")), weights)
+    targets = stored(source_targets(cut.groupBy("source").agg(F.sum("block_size").alias("source_size")), weights), "targets")
     same = cut["source"].eqNullSafe(targets["source"])
-    blocks = stored(_chosen_blocks(cut.join(F.broadcast(targets), same).drop(cut["source"]), seed), "chosen")
+    blocks = stored(_chosen_blocks(cut.join(targets, same).drop(cut["source"]), seed), "chosen")
 
     each = blocks.select("place", "source", "block", F.explode(F.expr(
         "IF(passes < 1, cast(array() AS array<bigint>), sequence(1L, passes))")).alias("pass"))
@@ -166,8 +171,8 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "shard", F.posexplode("counts").alias("place", "n"))
     upto = F.sum("n").over(Window.partitionBy("place").orderBy("shard"))
     ranges = shares.withColumn("last", upto).withColumn("first", F.col("last") - F.col("n")).where("n > 0")
-    tickets = each.join(F.broadcast(ranges), "place").where("turn > first AND turn <= last").select("source", "block", "shard")
-    return sized, blocks, tickets
+    tickets = each.join(ranges, "place").where("turn > first AND turn <= last").select("source", "block", "shard")
+    return sized, blocks, stored(tickets, "tickets")
 
 
 def mixed_shares(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
@@ -176,18 +181,22 @@ def mixed_shares(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``(id_col, size, source_size, target, taken)``; ``taken`` counts words and
     repeats.  Null texts have size 0 and null sources are a source of their own.
     """
-    sized, blocks, _ = mixing_plan(docs, id_col, text_col, source_col, **options)
-    plan = blocks.select(F.col("source").alias("of"), F.col("block").alias("in"), "source_size", "target", "passes")
+    sized, blocks, tickets = mixing_plan(docs, id_col, text_col, source_col, **options)
+    handed_out = tickets.groupBy(F.col("source").alias("s"), F.col("block").alias("b")).agg(F.count("*").alias("times"))
+    plan = stored(blocks.join(handed_out, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left").select(
+        F.col("source").alias("of"), F.col("block").alias("in"), "source_size", "target", F.coalesce("times", F.lit(0)).alias("times")), "plan")
     return sized.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in"))).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * F.col("passes")).alias("taken"))
+        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     seed: int = 11, **options) -> DataFrame:
     """The mix itself: all columns of ``docs``, a row for every time a document is taken, and its ``mix_shard``
-    and ``mix_order``, a random order within the shard.  Columns of ``docs`` with these two names are replaced."""
+    and ``mix_order``, a random order within the shard.  Columns of ``docs`` with these two names are replaced.
+
+    Rows come in that order, in partitions of equal size, so files written from them hold shuffled shards."""
     _, _, tickets = mixing_plan(docs, id_col, text_col, source_col, seed=seed, **options)
-    tickets = stored(tickets, "tickets")
     rows = docs.drop("mix_shard", "mix_order").select(F.struct("*").alias("doc"), F.col(source_col).alias("of"), _block(id_col, seed).alias("in"))
-    return (rows.join(tickets, F.col("of").eqNullSafe(F.col("source")) & (F.col("in") == F.col("block")))
-            .select("doc.*", F.col("shard").alias("mix_shard"), F.xxhash64(f"doc.{id_col}", "shard", F.lit(seed)).alias("mix_order")))
+    taken = (rows.join(tickets, F.col("of").eqNullSafe(F.col("source")) & (F.col("in") == F.col("block")))
+             .select("doc.*", F.col("shard").alias("mix_shard"), F.xxhash64(f"doc.{id_col}", "shard", F.lit(seed)).alias("mix_order")))
+    return taken.repartitionByRange("mix_shard", "mix_order").sortWithinPartitions("mix_shard", "mix_order")

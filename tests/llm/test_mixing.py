@@ -1,5 +1,8 @@
 """Mixing: targets, exact quotas and the distribution of the splitting tree."""
 
+import itertools
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +52,30 @@ def test_tree_hands_out_every_ticket_like_a_shuffle(spark):
     assert [sum(c) for c in zip(*(r.counts for r in whole))] == counts and len(whole) == 16
 
 
+@pytest.mark.parametrize("number", [1, 2, 10])
+def test_small_sources_end_as_near_as_their_documents_allow(spark, number):
+    draw = random.Random(number)
+    sizes = {(source, i): draw.randint(20, 200) for source in "abcd" for i in range(number)}
+    rows = [(i, "word " * size, source) for i, ((source, _), size) in enumerate(sizes.items())]
+    found = mixed_shares(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in "abcd":
+        own = [r for r in found if rows[r.doc_id][2] == source]
+        target, whole = own[0].target, own[0].source_size
+        passes = int(target // whole)
+        gap = target - passes * whole
+        nearest = min(abs(gap - sum(s)) for n in range(number + 1) for s in itertools.combinations([r["size"] for r in own], n))
+        missed = abs(target - sum(r.taken for r in own))
+        assert missed == pytest.approx(nearest) if number < 3 else missed <= nearest + 15
+
+
+def test_shards_are_shuffled(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'some words' AS text", "'a' AS source")
+    rows = mixed_documents(docs, shards=4).collect()
+    assert [r.mix_shard for r in rows] == sorted(r.mix_shard for r in rows) and {r.mix_shard for r in rows} == {0, 1, 2, 3}
+    first = [r.doc_id for r in rows if r.mix_shard == 0]
+    assert 0.4 < sum(a < b for a, b in zip(first, first[1:])) / len(first) < 0.6
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, "word " * (1 + i % 50), "abc"[i % 3] if i % 7 else None, "x") for i in range(900)]
     rows += [(1000, None, "a", "x"), (1001, "", "d", "x"), (1002, "long " * 5000, "a", "x")]
