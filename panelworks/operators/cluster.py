@@ -10,9 +10,11 @@ code generation on every executor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -160,6 +162,101 @@ def settle(points: DataFrame, centres: list[tuple[float, ...]], max_rounds: int
     raise RuntimeError(f"points still change cluster after {max_rounds} rounds")
 
 
+def partition_quality(points: DataFrame, centres: list[tuple[float, ...]], features=FEATURES) -> tuple[int, float, float, int]:
+    """Non-empty clusters, cost, silhouette and smallest cluster of the points dealt to their nearest centres.
+
+    The mean squared distance of a point to a whole cluster follows from the
+    cluster's size, mean and spread, so no two points are ever compared.
+    """
+    assigned = assign_to_centres(_complete(points, features), centres, features)
+    spread = squared_distance_to(*[F.col(f) for f in features])
+    means = {r["cluster"]: r for r in assigned.groupBy("cluster").agg(F.count("*").alias("n"), *[F.avg(f).alias(f) for f in features]).collect()}
+    if len(means) < 2:
+        return len(means), 0.0, 0.0, min((r["n"] for r in means.values()), default=0)
+    own_mean = [F.element_at(F.create_map(*[F.lit(x) for c, r in means.items() for x in (c, float(r[f]))]), F.col("cluster")) for f in features]
+    spreads = {r["cluster"]: r["spread"] for r in assigned.groupBy("cluster").agg(F.sum(spread(*own_mean)).alias("spread")).collect()}
+
+    def to_cluster(c: int) -> Column:
+        """Mean squared distance to the members of a cluster, the point itself left out of its own."""
+        others = F.lit(means[c]["n"]) - (F.col("cluster") == c).cast("int")
+        total = spread(*[F.lit(float(means[c][f])) for f in features]) * means[c]["n"] + spreads[c]
+        return total / F.nullif(others, F.lit(0))
+
+    inner = F.coalesce(*[F.when(F.col("cluster") == c, to_cluster(c)) for c in means])
+    outer = F.array_min(F.array(*[F.when(F.col("cluster") != c, to_cluster(c)) for c in means]))
+    separation = F.coalesce((outer - inner) / F.nullif(F.greatest(inner, outer), F.lit(0.0)), F.lit(0.0))
+    silhouette = assigned.agg(F.avg(separation)).first()[0]
+    return len(means), sum(spreads.values()), silhouette, min(r["n"] for r in means.values())
+
+
+def squared_distance_to(*columns: Column):
+    """A function from a place to the squared distance between it and ``columns``."""
+    def distance(*place: Column) -> Column:
+        total = F.lit(0.0)
+        for column, value in zip(columns, place):
+            total = total + (column - value) * (column - value)
+        return total
+
+    return distance
+
+
+def fitted_centres(sample: np.ndarray, k: int, starts: int = 20, rounds: int = 100) -> np.ndarray:
+    """The centres of the cheapest of several k-means fits to a bounded sample of points, from spread-out starts."""
+    random, best = np.random.default_rng(k), (np.inf, sample[:k])
+    for _ in range(starts):
+        centres = sample[random.integers(len(sample), size=1)]
+        while len(centres) < k:  # a point is the more likely to become a start the farther it is from those chosen
+            away = ((sample[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+            centres = np.vstack([centres, sample[random.choice(len(sample), p=away / away.sum())]])
+        for _ in range(rounds):
+            away = ((sample[:, None] - centres) ** 2).sum(axis=2)
+            nearest = away.argmin(axis=1)
+            moved = np.array([sample[nearest == c].mean(axis=0) if (nearest == c).any() else centres[c] for c in range(k)])
+            if np.allclose(moved, centres, rtol=0, atol=1e-12):
+                break
+            centres = moved
+        best = min(best, (away.min(axis=1).sum(), centres), key=lambda fit: fit[0])
+    return best[1]
+
+
+def refined_centres(points: DataFrame, centres: dict[int, list[tuple[float, ...]]], rounds: int = 10) -> dict[int, list[tuple[float, ...]]]:
+    """Lloyd rounds over all points, for all numbers of clusters in one pass a round."""
+    for _ in range(rounds):
+        places = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), nearest_centre(c).alias("cluster")) for k, c in centres.items()]))
+        means = points.select(*FEATURES, places.alias("_p")).groupBy("_p.k", "_p.cluster").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
+        found = {(r["k"], r["cluster"]): tuple(r[f] for f in FEATURES) for r in means}
+        moved = {k: [found.get((k, c), old) for c, old in enumerate(olds)] for k, olds in centres.items()}
+        settled = all(np.allclose(moved[k], centres[k], rtol=0, atol=1e-9) for k in centres)
+        centres = moved
+        if settled:
+            break
+    return centres
+
+
+def compare_cluster_counts(points: DataFrame, counts: Sequence[int] = range(2, 9), sample_size: int = 5000) -> DataFrame:
+    """Cost, separation and smallest cluster of the points in different numbers of clusters.
+
+    Fits start from a sample of at most ``sample_size`` points, picked by a hash
+    of their code, and go on over all points.  There is no row for a number
+    that exceeds the distinct points.
+    """
+    vectors = _complete(points).select("area_code", *FEATURES).persist()
+    try:
+        # More distinct places than clusters are needed, even if most areas share one.
+        places = vectors.dropDuplicates(list(FEATURES)).orderBy("area_code").limit(max(counts)).select(*FEATURES).toPandas().to_numpy(float)
+        chosen = vectors.orderBy(F.xxhash64("area_code"), "area_code").limit(sample_size).select(*FEATURES).toPandas().to_numpy(float)
+        sample = np.vstack([chosen, places])
+        fits = {k: [tuple(map(float, c)) for c in fitted_centres(sample, k)] for k in counts if k <= len(places)}
+        rows = []
+        for k, centres in (refined_centres(vectors, fits) if fits else {}).items():
+            filled, cost, silhouette, smallest = partition_quality(vectors, centres)
+            if filled == k:
+                rows.append((k, cost, silhouette, smallest))
+        return points.sparkSession.createDataFrame(rows, "k int, cost double, silhouette double, smallest_cluster bigint")
+    finally:
+        vectors.unpersist()
+
+
 def cluster_summary(assigned: DataFrame) -> DataFrame:
     """Per cluster: members and mean average EVI, DRI and gap."""
     return (

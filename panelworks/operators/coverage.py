@@ -195,3 +195,27 @@ def audit_lines(clean: DataFrame) -> DataFrame:
         F.concat(F.lit("- "), fields).alias("line"),
     )
     return imputed.unionByName(missing)
+
+
+def coverage_cube(panel: DataFrame, areas: DataFrame) -> DataFrame:
+    """Coverage by region, indicator group and year, with every subtotal.
+
+    A column that is summed over is NULL and flagged, which tells it from a
+    region or group that is NULL itself.  Cells are summed per area first: an
+    area lies in one region, so the areas that reported can be added up over
+    regions, and no set of areas is ever held.
+    """
+    cells = panel.join(areas.select("area_code", "region"), "area_code", "left")
+    area = ["area_code", "region"]
+    per_area = cells.groupingSets(
+        [[*area, "indicator_group", "year"], [*area, "indicator_group"], [*area, "year"], area], *area, "indicator_group", "year",
+    ).agg(
+        F.count(F.lit(1)).alias("total"), F.count("value").alias("available"), (F.grouping("indicator_group") == 1).alias("all_groups"),
+        (F.grouping("year") == 1).alias("all_years"))
+    keys = ["indicator_group", "year", "all_groups", "all_years"]
+    sums = per_area.groupingSets([["region", *keys], keys], "region", *keys).agg(
+        (F.grouping("region") == 1).alias("all_regions"), F.sum("total").alias("total_data_points"), F.sum("available").alias("available_data_points"),
+        F.count_if(F.col("available") > 0).alias("reporting_areas"))
+    return sums.select(
+        "region", "indicator_group", "year", "all_regions", "all_groups", "all_years", "total_data_points", "available_data_points",
+        (F.col("available_data_points") / F.col("total_data_points")).alias("coverage_rate"), "reporting_areas")

@@ -8,6 +8,8 @@ wide table is not shuffled again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,23 +93,26 @@ def _weighted_sum(terms: list[tuple[float, Column]]) -> Column:
     return total
 
 
-def weighted_index(scaled_wide: DataFrame, spec: IndexSpec = DEFAULT_INDEX) -> DataFrame:
-    """Add the vulnerability, readiness and risk-gap indices in one projection.
+def index_columns(spec: IndexSpec = DEFAULT_INDEX, scaled_value: Callable[[str], Column] = lambda v: F.col(f"{v}_n")) -> dict[str, Column]:
+    """The vulnerability, readiness and risk-gap indices by name, from the scaled value of each variable.
 
     Terms are added in the written order; one missing input makes the index
     missing and weights are never rescaled.
     """
-    evi = _weighted_sum([(w, F.col(f"{v}_n")) for v, w in spec.evi_weights])
-    members = [F.col(f"{v}_n") for v in spec.dri_members]
+    evi = _weighted_sum([(w, scaled_value(v)) for v, w in spec.evi_weights])
+    members = [scaled_value(v) for v in spec.dri_members]
     total = members[0]
     for m in members[1:]:
         total = total + m
     dri = total / F.lit(float(len(members)))
-    extra = F.col(f"{spec.blend_extra}_n")
-    blends = {b.name: F.lit(b.base_weight) * evi + F.lit(b.extra_weight) * extra for b in spec.blends}
+    blends = {b.name: F.lit(b.base_weight) * evi + F.lit(b.extra_weight) * scaled_value(spec.blend_extra) for b in spec.blends}
     gaps = {b.gap_name: blends[b.name] - dri for b in spec.blends}
-    columns = {"evi_main": evi, **blends, "dri": dri, "risk_gap": evi - dri, **gaps}
-    return scaled_wide.select(*scaled_wide.columns, *[c.alias(n) for n, c in columns.items()])
+    return {"evi_main": evi, **blends, "dri": dri, "risk_gap": evi - dri, **gaps}
+
+
+def weighted_index(scaled_wide: DataFrame, spec: IndexSpec = DEFAULT_INDEX) -> DataFrame:
+    """Add all indices in one projection."""
+    return scaled_wide.select(*scaled_wide.columns, *[c.alias(n) for n, c in index_columns(spec).items()])
 
 
 def index_contributions(indexed: DataFrame, spec: IndexSpec = DEFAULT_INDEX) -> DataFrame:

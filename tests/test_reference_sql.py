@@ -7,12 +7,12 @@ import os
 import duckdb
 import pytest
 
-from panelworks.plans import audit, clusters, index, outputs, snapshot
+from panelworks.plans import audit, clusters, history, index, outputs, snapshot
 from panelworks.plans.sql import reference_sql
 from tests.compare import same_rows
 
 TABLES = ("areas", "indicators", "observations", "api_responses", "landed_lines")
-MODULES = (outputs, audit, index, snapshot, clusters)
+MODULES = (outputs, audit, index, snapshot, clusters, history)
 
 
 def query_function(name: str):
