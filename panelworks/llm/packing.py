@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,42 +36,44 @@ TURN = 128
 #: Tokens that are packed together in memory.
 BLOCK = 2**18
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: How byte-level tokenizers split texts before they merge bytes.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LONG_SPACE = re.compile(r"\s{10000}")
 
 
-class TokenWriter(dict):
-    """Token ids of texts as bytes, with a memo of the ids of words.
+class TokenWriter:
+    """Token ids of texts as bytes.
 
-    Byte-level tokenizers never join characters over a space that follows a
-    non-space, so a text's ids are those of its words, each with the space before
-    it.  Other tokenizers get whole texts.
+    Byte-level tokenizers whose merges are ranked by their ids are run by
+    tiktoken, which gives the same ids several times faster; all others, and
+    texts with very long runs of white space, by tokenizers.
     """
 
-    def __init__(self, definition: str, limit: int = 400_000, longest: int = 64):
-        super().__init__()
-        rules = json.loads(definition)
-        before = rules.get("pre_tokenizer") or {}
-        self.by_word = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and not rules.get("normalizer")
+    def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self.limit, self.longest = limit, longest
+        self.ranked = ranked_encoding(json.loads(definition))
 
-    def encoded(self, text: str) -> bytes:
+    def of(self, text: str) -> bytes:
+        if self.ranked and not _LONG_SPACE.search(text):
+            return self.ranked.encode_to_numpy(text, allowed_special="all").astype(self.kind).tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encoded(" " + word)
-        if len(word) <= self.longest:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = ids
-        return ids
 
-    def of(self, text: str) -> bytes:
-        if not self.by_word:
-            return self.encoded(text)
-        # A space within a run of white space does not start a word.
-        first, *words = re.split(r"(?<=\S) ", text) if re.search(r"\s ", text) else text.split(" ")
-        return self.encoded(first) + b"".join(map(self.__getitem__, words))
+def ranked_encoding(rules: dict) -> tiktoken.Encoding | None:
+    """The same encoding by ranks of byte strings, or None if ``rules`` are of another kind."""
+    before, model = rules.get("pre_tokenizer") or {}, rules["model"]
+    if rules.get("normalizer") or before.get("type") != "ByteLevel" or before.get("add_prefix_space") or not before.get("use_regex", True):
+        return None
+    # Vocabularies of this kind write each byte as a visible character: itself if it is one, else the next one from 256 on.
+    hidden = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
+    byte_of = {chr(byte): byte for byte in set(range(256)) - set(hidden)} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+    special = {token["content"]: token["id"] for token in rules.get("added_tokens", [])}
+    ranks = {bytes(map(byte_of.__getitem__, token)): number for token, number in model["vocab"].items() if token not in special}
+    merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if merged != sorted(merged) or len(ranks) != len(merged) + 256:
+        return None
+    return tiktoken.Encoding("ranked", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_queues(docs: DataFrame, definition: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text",

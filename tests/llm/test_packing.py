@@ -26,11 +26,18 @@ def writer(definition):
 
 @settings(max_examples=400, deadline=None)
 @given(text=st.text(st.sampled_from("ab'sé汉1.,  \n\t\r 　\x1c\x85") | st.characters(codec="utf-8"), max_size=30))
-def test_words_have_the_ids_of_the_whole_text(writer, text):
+def test_ids_are_those_of_the_definition(writer, text):
     own, whole = writer
     assert np.frombuffer(own.of(text), own.kind).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", ["a<|endoftext|> b", " " * 10_001 + "x", "", "it's 3rd\n"])
+def test_ids_of_odd_texts(writer, text):
+    own, whole = writer
+    assert own.ranked
+    assert np.frombuffer(own.of(text), own.kind).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("total", [0, 1, 1023, 1024, 5000, 9 * 1024 + 8 + 1])
 def test_sequence_starts(total):
     starts, first = packing.sequence_starts(0, total, total)
