@@ -1,18 +1,17 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 The model predicts each word from the words before it.  Features are the word
-before, the one before that (a skip) and both together.  All words are leaves of
-a binary tree whose branches are about equally frequent, and a word's
-probability is the product of the decisions on the way to it, each a
-maximum-entropy model of its own.  Their weights lie in one hashed table.  A word
-costs as many decisions as its frequency asks for, so the tree can hold the whole
-vocabulary: every frequent word has a leaf, rare and unseen words share leaves by
-their codes and split the leaf's probability by their counts.
+before, the one before that (a skip) and both together.  The softmax is factored
+by nested classes: all words stand in a tree whose nodes have up to 16 about
+equally frequent branches, and a word's probability is the product of one softmax
+per node on the way to it.  Every feature has a row of 16 weights at every node,
+in one hashed table.  A word costs as many steps as its frequency asks for, so the
+tree can hold the whole vocabulary: every frequent word has a leaf, rare and unseen
+words share leaves by their codes and split the leaf's probability by their counts.
 
 Counting covers the whole training corpus.  Training is distributed: in every
-round each partition takes gradient steps on its own texts, starting from
-the common weights, and the moves of each weight are averaged over the
-partitions that moved it.
+round each task takes gradient steps on its own texts, starting from the common
+weights, and the moves of each row are averaged over the tasks that moved it.
 """
 
 from __future__ import annotations
@@ -31,15 +30,18 @@ from panelworks.llm.tables import stored
 from panelworks.llm.words import WordCodes, spaced_words, texts
 
 FEATURES = 3
-#: A word is frequent from this share of all tokens on, so there are at most 2**20 frequent words.
+BRANCHES = 16
+#: By default a word has a leaf of its own from this share of all tokens on.
 FREQUENT_SHARE = 2.0**-20
-#: Bounds of the number of weights, as powers of two; in between it follows the number of distinct words.
-FEWEST_BITS, MOST_BITS = 16, 23
-#: Weights travel in blocks of this size.
-BLOCK = 2**16
+#: By default the weights stop growing with the vocabulary at this many rows, a power of two.
+MOST_ROWS = 2**18
+#: Rows travel in blocks of this size.
+BLOCK = 2**12
+#: Tokens that one training task learns from, so that weights sent stay in proportion to the texts read.
+TASK_TOKENS = 2**22
 END = b"\n"  # white space, so no word equals it
 STEP_TOKENS = 8192
-RATE = 0.1
+RATE = 0.5
 
 
 @dataclass
@@ -60,43 +62,63 @@ class Vocabulary:
         self.leaves = np.empty(len(order), np.int32)
         self.leaves[order] = np.arange(len(order), dtype=np.int32)
         self.leaf_weights = weights[order]
+        # Codes are spread evenly, so their first bits lead to within a few places of each.
+        bits = max(1, len(self.codes).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.near = np.searchsorted(self.codes, np.arange(2**bits, dtype=np.uint64) << self.shift).astype(np.int32)
+        self.widest = int(np.diff(self.near, append=len(self.codes)).max(initial=0))
 
     def find(self, codes: np.ndarray) -> np.ndarray:
         """Index of each word among the frequent ones, or their number plus its group for others."""
         others = len(self.codes) + codes.view(np.int64) % len(self.groups)
         if not len(self.codes):
             return others
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        return np.where(self.codes[at] == codes, at, others)
+        at, open_ = self.near[codes >> self.shift], np.arange(len(codes))
+        for _ in range(self.widest):
+            place = np.minimum(at[open_], len(self.codes) - 1)
+            known, own = self.codes[place], codes[open_]
+            others[open_[known == own]] = place[known == own]
+            open_ = open_[known < own]
+            at[open_] += 1
+        return others
 
 
 class MaxentModel:
-    """A search tree over the leaves and the hashed ``weights`` of its decisions.
+    """The tree over the leaves and the hashed ``weights`` of its nodes.
 
-    A node is named by the first leaf on its right; ``below`` holds the next node on the left and on the right,
-    0 for a leaf, and ``bias`` the log odds of the right side by the counts.
+    ``steps`` lists node and branch (``BRANCHES * node + branch``) on the way to
+    each leaf; those of leaf ``i`` start at ``first_step[i]``.  ``bias`` holds the
+    log share of each branch by the counts.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, most_rows: int = MOST_ROWS):
         size = len(vocabulary.leaf_weights)
         sums = np.concatenate([[0.0], np.cumsum(vocabulary.leaf_weights)])
-        self.below, self.bias = np.zeros(2 * size, np.int32), np.zeros(size, np.float32)
-        bits = min(MOST_BITS, max(FEWEST_BITS, int(vocabulary.distinct).bit_length()))
-        self.weights = np.zeros(2**bits, np.float32)
-        # The entry of node 0 leads to the root.
-        first, last, above = np.array([0]), np.array([size]), np.array([0])
-        while True:
-            inner = last - first > 1
-            first, last, above = first[inner], last[inner], above[inner]
-            if not len(first):
-                break
-            middle = (sums[first] + sums[last]) / 2
-            node = np.searchsorted(sums, middle)
-            node -= middle - sums[node - 1] < sums[node] - middle
-            node = np.clip(node, first + 1, last - 1)
-            self.below[above] = node
-            self.bias[node] = np.log((sums[last] - sums[node]) / (sums[node] - sums[first]))
-            first, last, above = np.concatenate([first, node]), np.concatenate([node, last]), np.concatenate([node, node + size])
+        self.weights = np.zeros((min(most_rows, 2 ** max(14, int(vocabulary.distinct).bit_length() - 1)), BRANCHES), np.float32)
+        first, last, number = np.array([0]), np.array([size]), 0
+        leaves, steps, bias = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        while len(first):
+            # Inner bounds lie where the weight is shared out evenly, or at every leaf if there are few.
+            share = np.arange(1, BRANCHES) / BRANCHES
+            even = np.searchsorted(sums, sums[first, None] + (sums[last] - sums[first])[:, None] * share)
+            few = first[:, None] + np.arange(1, BRANCHES)
+            inner = np.where((last - first <= BRANCHES)[:, None], few, np.maximum(even, first[:, None] + 1))
+            bounds = np.column_stack([first, np.minimum(inner, last[:, None]), last])
+            begin, end = bounds[:, :-1], bounds[:, 1:]
+            with np.errstate(divide="ignore"):
+                bias.append(np.maximum(np.log((sums[end] - sums[begin]) / (sums[last] - sums[first])[:, None]), -30))
+            node, branch = np.nonzero(end > begin)
+            begin, end = begin[node, branch], end[node, branch]
+            counts = end - begin
+            leaves.append(np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
+            steps.append(np.repeat((number + node) * BRANCHES + branch, counts))
+            number += len(first)
+            first, last = begin[counts > 1], end[counts > 1]
+        leaves, steps = np.concatenate(leaves), np.concatenate(steps)
+        self.steps = steps[np.argsort(leaves, kind="stable")].astype(np.int32)
+        self.depth = np.bincount(leaves, minlength=size).astype(np.int32)
+        self.first_step = np.cumsum(self.depth) - self.depth
+        self.bias = np.concatenate(bias).astype(np.float32)
 
     @staticmethod
     def features(leaves: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -109,52 +131,48 @@ class MaxentModel:
         mixed = (mixed + np.uint64(7)) * np.uint64(0x9E3779B97F4A7C15)
         return mixed ^ (mixed >> np.uint64(32))
 
-    def decisions(self, features: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All decisions on the way to some leaves: token, whether it goes right, its weights and their places, log odds of right."""
-        tokens, nodes, rights = [], [], []
-        token, size = np.arange(len(leaves)), len(self.bias)
-        node = np.full(len(leaves), self.below[0])
-        while True:
-            inner = np.flatnonzero(node)
-            if not len(inner):
-                break
-            token, node, leaves = token[inner], node[inner], leaves[inner]
-            right = leaves >= node
-            tokens.append(token), nodes.append(node), rights.append(right)
-            node = self.below[node + size * right]
-        if not tokens:
-            none = np.zeros((FEATURES, 0), np.float32)
-            return np.zeros(0, np.int64), np.zeros(0, bool), none, none.astype(np.int64), none[0]
-        token, node, right = np.concatenate(tokens), np.concatenate(nodes), np.concatenate(rights)
-        places = np.take(features, token, axis=1)
-        places += node.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-        places *= np.uint64(0xFF51AFD7ED558CCD)
-        places >>= np.uint64(65 - len(self.weights).bit_length())
-        places = places.view(np.int64)
-        weights = np.take(self.weights, places)
-        return token, right, weights, places, self.bias[node] + weights.sum(axis=0)
+    def choices(self, features: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All steps to some leaves: token, branch taken, rows of its features, and the probability of every branch."""
+        depth = self.depth[leaves]
+        token = np.repeat(np.arange(len(leaves)), depth)
+        step = self.steps[np.arange(len(token)) + np.repeat(self.first_step[leaves] - np.cumsum(depth) + depth, depth)]
+        node, branch = step // BRANCHES, step % BRANCHES
+        rows = np.take(features, token, axis=1) + node.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+        rows *= np.uint64(0xFF51AFD7ED558CCD)
+        rows = ((rows >> np.uint64(32)) & np.uint64(len(self.weights) - 1)).view(np.int64)
+        odds = np.take(self.bias, node, axis=0)
+        for own in rows:
+            odds += np.take(self.weights, own, axis=0)
+        np.exp(np.minimum(odds, 60, out=odds), out=odds)
+        odds /= odds.sum(axis=1, keepdims=True)
+        return token, branch, rows, odds
 
     def log_probabilities(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """Base-10 logarithm of the probability of each token's leaf."""
-        token, right, _, _, odds = self.decisions(features, leaves)
-        logs = np.log1p(np.exp(np.minimum(np.where(right, -odds, odds), 60)))
-        return np.bincount(token, logs, len(leaves)) / -np.log(10)
-
-    def step(self, features: np.ndarray, leaves: np.ndarray, seen: np.ndarray, slopes: np.ndarray) -> None:
-        """One gradient step on some tokens, with step sizes that shrink for weights updated often.
-
-        ``seen`` holds the squared slopes of each weight so far; ``slopes`` is all zero before and after.
-        """
-        _, right, weights, places, odds = self.decisions(features, leaves)
-        slope = 0.5 * np.tanh(0.5 * odds) + (np.float32(0.5) - right.astype(np.float32))
-        places, slope = places.ravel(), np.tile(slope, FEATURES)
-        np.add.at(slopes, places, slope)
-        # Equal places read and write equal values.
-        total = np.take(slopes, places)
-        slopes[places] = 0
-        squares = np.take(seen, places) + total * total
-        seen[places] = squares
-        self.weights[places] = weights.ravel() - RATE * total / np.sqrt(squares + 1)
+        token, branch, _, chances = self.choices(features, leaves)
+        chosen = np.maximum(chances[np.arange(len(branch)), branch], 1e-30)
+        return np.bincount(token, np.log10(chosen), len(leaves))
+
+    def step(self, features: np.ndarray, leaves: np.ndarray, seen: np.ndarray) -> None:
+        """One gradient step on some tokens; ``seen`` holds the squared slopes of each row so far, which shorten its steps."""
+        _, branch, rows, slopes = self.choices(features, leaves)
+        if not len(branch):
+            return
+        slopes[np.arange(len(branch)), branch] -= 1
+        for own in rows:
+            order = np.argsort(own)
+            places = own[order]
+            firsts = np.flatnonzero(np.diff(places, prepend=-1))
+            places, counts = places[firsts], np.diff(firsts, append=len(order))
+            total = np.take(slopes, order[firsts], axis=0)
+            if (several := counts > 1).any():
+                equal = np.take(slopes, order[np.repeat(several, counts)], axis=0)
+                total[several] = np.add.reduceat(equal, np.cumsum(counts[several]) - counts[several], axis=0)
+            squares = np.take(seen, places) + np.einsum("ij,ij->i", total, total)
+            seen[places] = squares
+            total *= (-RATE / np.sqrt(squares + 1))[:, None]
+            total += np.take(self.weights, places, axis=0)
+            self.weights[places] = total
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -179,9 +197,9 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(F.col(text_col).cast("string")).mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def vocabulary_of(counts: DataFrame) -> Vocabulary:
+def vocabulary_of(counts: DataFrame, frequent_share: float = FREQUENT_SHARE) -> Vocabulary:
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(1.0, tokens * FREQUENT_SHARE)
+    least = max(1.0, tokens * frequent_share)
     frequent = counts.where(F.col("n") >= least).toArrow()
     codes, often = (frequent[name].to_numpy() for name in ("code", "n"))
     codes = codes.astype(np.int64).view(np.uint64)
@@ -207,9 +225,9 @@ def _sequences(contents: list[bytes | None], codes: WordCodes, vocabulary: Vocab
             held, size = [], 0
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", rounds: int = 2) -> MaxentModel:
+def train(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", rounds: int = 2, most_rows: int = MOST_ROWS) -> MaxentModel:
     """Fit the model on all ``docs``; every text is used in one of the rounds."""
-    model = MaxentModel(vocabulary)
+    model = MaxentModel(vocabulary, most_rows)
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
     docs = docs.select(F.col(text_col).cast("string").alias("text"))
@@ -218,35 +236,38 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", round
 
         def learn(batches: Iterator[pa.RecordBatch], common=common) -> Iterator[pa.RecordBatch]:
             own, words, codes = copy.copy(common.value), shared.value, WordCodes()
-            own.weights = own.weights.copy()
-            seen, slopes = np.zeros_like(own.weights), np.zeros_like(own.weights)
+            own.weights, seen = own.weights.copy(), np.zeros(len(own.weights), np.float32)
             for batch in batches:
                 for _, found, starts in _sequences(texts(batch.column(0)), codes, words, 8 * STEP_TOKENS):
                     leaves = words.leaves[found]
                     features = own.features(leaves, starts)
                     for first in range(0, len(found), STEP_TOKENS):
-                        own.step(features[:, first : first + STEP_TOKENS], leaves[first : first + STEP_TOKENS], seen, slopes)
-            own.weights -= common.value.weights
-            for block, moved in enumerate(own.weights.reshape(-1, BLOCK)):
-                if moved.any():
-                    yield pa.record_batch([pa.array([block], pa.int64()), pa.array([moved.tobytes()], pa.binary())], ["block", "moved"])
+                        own.step(features[:, first : first + STEP_TOKENS], leaves[first : first + STEP_TOKENS], seen)
+            for first in range(0, len(seen), BLOCK):
+                moved = np.flatnonzero(seen[first : first + BLOCK])
+                if len(moved):
+                    change = (own.weights[first + moved] - common.value.weights[first + moved]).astype(np.float16)
+                    yield pa.record_batch([pa.array([first], pa.int64()), pa.array([moved.astype(np.int16).tobytes()], pa.binary()),
+                                           pa.array([change.tobytes()], pa.binary())], ["first", "rows", "change"])
 
         def opened(row) -> tuple[int, tuple[np.ndarray, np.ndarray]]:
-            moved = np.frombuffer(row.moved, np.float32)
-            return row.block, (moved, (moved != 0).astype(np.uint16))
-
-        part = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-        moves = (part.mapInArrow(learn, "block long, moved binary").rdd.map(opened)
-                 .reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1])).mapValues(lambda x: x[0] / np.maximum(x[1], 1).astype(np.float32)))
-        weights = model.weights.reshape(-1, BLOCK).copy()
-        for block, moved in moves.collect():
-            weights[block] += moved
+            total, times = np.zeros((BLOCK, BRANCHES), np.float32), np.zeros((BLOCK, 1), np.float32)
+            rows = np.frombuffer(row.rows, np.int16)
+            total[rows], times[rows] = np.frombuffer(row.change, np.float16).reshape(-1, BRANCHES), 1
+            return row.first, (total, times)
+
+        part = docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number).coalesce(max(1, vocabulary.tokens // rounds // TASK_TOKENS))
+        moves = (part.mapInArrow(learn, "first long, rows binary, change binary").rdd.map(opened)
+                 .reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1])).mapValues(lambda x: (x[0] / np.maximum(x[1], 1)).astype(np.float16)))
         model = copy.copy(model)
-        model.weights = weights.ravel()
+        model.weights = model.weights.copy()
+        for first, moved in moves.collect():
+            model.weights[first : first + BLOCK] += moved[: len(model.weights) - first]
     return model
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                frequent_share: float = FREQUENT_SHARE, most_rows: int = MOST_ROWS) -> DataFrame:
     """Log10 probability of every whole text under a model learned from ``training``.
 
     Tokens are the words between ASCII white space, A-Z lower-cased, and one end
@@ -257,10 +278,14 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 
     Counts of frequent words are at hand in every task.  All other words are
     joined with their counts, so no table of the whole vocabulary is held anywhere.
+
+    Two bounds keep the model within a task's memory: words below
+    ``frequent_share`` of all tokens share leaves, and ``most_rows`` limits the
+    weights.  A share of 0 and a limit above the number of words switch them off.
     """
     counts = stored(count_words(training, text_col), "word_counts")
-    vocabulary = vocabulary_of(counts)
-    model = train(training, vocabulary, text_col)
+    vocabulary = vocabulary_of(counts, frequent_share)
+    model = train(training, vocabulary, text_col, most_rows=most_rows)
     context = docs.sparkSession.sparkContext
     shared, learned = context.broadcast(vocabulary), context.broadcast(model)
 

@@ -36,7 +36,7 @@ def test_scores(spark):
 def test_probabilities_add_up():
     vocabulary = Vocabulary(np.arange(10, dtype=np.uint64), np.arange(10, 0, -1), 80, 30, np.array([20.5, 15.0]))
     model = MaxentModel(vocabulary)
-    model.weights = np.random.default_rng(0).normal(size=model.weights.size).astype(np.float32) / 5
+    model.weights = np.random.default_rng(0).normal(size=model.weights.shape).astype(np.float32) / 5
     features = np.tile(np.array([[3], [9], [27]], np.uint64), 12)
     chances = 10 ** model.log_probabilities(features, np.arange(12))
     assert chances.sum() == pytest.approx(1, abs=1e-5)
@@ -51,8 +51,33 @@ def test_context_tells_all_of_many_words_apart():
     features = model.features(leaves, np.array([0]))
     assert features.shape == (FEATURES, len(leaves))
     before = model.log_probabilities(features[:, -size:], leaves[-size:])
-    seen, slopes = np.zeros_like(model.weights), np.zeros_like(model.weights)
+    seen = np.zeros(len(model.weights), np.float32)
     for first in range(0, len(leaves), size):
-        model.step(features[:, first : first + size], leaves[first : first + size], seen, slopes)
+        model.step(features[:, first : first + size], leaves[first : first + size], seen)
     after = model.log_probabilities(features[:, -size:], leaves[-size:])
     assert np.mean(after > before + 1) > 0.99
+
+
+def test_every_leaf_has_a_way_of_its_own():
+    random = np.random.default_rng(4)
+    for size in (1, 2, 16, 17, 700):
+        counts = np.sort((random.pareto(1, size) * 9).astype(int) + 1)
+        vocabulary = Vocabulary(np.arange(size, dtype=np.uint64), counts, int(counts.sum()), size, np.array([0.5]))
+        model = MaxentModel(vocabulary)
+        ways = {tuple(model.steps[first : first + depth]) for first, depth in zip(model.first_step, model.depth)}
+        assert len(ways) == size + 1
+        # Untrained, a leaf is as probable as its counts say.
+        chances = 10 ** model.log_probabilities(np.zeros((FEATURES, size + 1), np.uint64), np.arange(size + 1))
+        assert chances == pytest.approx(vocabulary.leaf_weights / vocabulary.leaf_weights.sum(), rel=1e-3)
+
+
+def test_a_step_follows_the_slope():
+    vocabulary = Vocabulary(np.arange(40, dtype=np.uint64), np.full(40, 5), 200, 40, np.array([0.5]))
+    model = MaxentModel(vocabulary)
+    leaves = np.random.default_rng(5).integers(0, 41, 500)
+    features = model.features(leaves, np.array([0]))
+    loss = -model.log_probabilities(features, leaves).sum()
+    for _ in range(5):
+        model.step(features, leaves, np.zeros(len(model.weights), np.float32))
+        before, loss = loss, -model.log_probabilities(features, leaves).sum()
+        assert loss < before
