@@ -21,7 +21,7 @@ from panelworks.plans.stages import audit_stages, index_stages
 from panelworks.session import fresh_dir, work_dir
 from panelworks.sources import api, delimited, landed
 from panelworks.sources.tables import load_tables, table_path
-from panelworks.streaming import deliveries
+from panelworks.streaming import deliveries, sessions
 
 DEFAULT_CUT_OFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_PROFILE_KEYS = ("XLA#2024", "XNH#2024", "XBB#2024")
@@ -230,3 +230,9 @@ def stream_delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     return deliveries.read_release_counts(spark, f"{root}/tables", t.areas)
 
+
+def delivery_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming job that groups each area's deliveries into sessions; returns those of the whole table."""
+    root = fresh_dir(spark, "stream_sessions")
+    sessions.start_session_stream(observation_stream(spark, folder), f"{root}/tables", f"{root}/checkpoint").awaitTermination()
+    return sessions.read_sessions(spark, f"{root}/tables")
