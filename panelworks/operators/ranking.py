@@ -21,10 +21,13 @@ def period_ranking(index: DataFrame, year: int, by: str) -> DataFrame:
 
 def rank_variants(index: DataFrame, spec: IndexSpec = DEFAULT_INDEX, per_year: bool = False) -> DataFrame:
     """Competition ranks of the main and robustness risk gaps and each variant's rank change."""
-    part = ["year"] if per_year else []
-    out = with_competition_rank(index, "risk_gap", part, name="rank_main")
-    for b in spec.blends:
-        out = with_competition_rank(out, b.gap_name, part, name=f"rank_{b.name.removeprefix('evi_')}")
+    names = {"rank_main": "risk_gap"} | {f"rank_{b.name.removeprefix('evi_')}": b.gap_name for b in spec.blends}
+    # One row per weighting, so a single ordering ranks them all.
+    weightings = F.explode(F.array(*[F.struct(F.lit(n).alias("weighting"), F.col(gap).alias("gap")) for n, gap in names.items()]))
+    rows = index.select("area_code", "year", weightings.alias("_w")).select("area_code", "year", "_w.*")
+    ranked = with_competition_rank(rows, "gap", ["weighting", *(["year"] if per_year else [])])
+    ranks = ranked.groupBy("area_code", "year").agg(*[F.max(F.when(F.col("weighting") == n, F.col("rank"))).alias(n) for n in names])
+    out = index.join(ranks, ["area_code", "year"]).select(*index.columns, *names)
     for b in spec.blends:
         out = out.withColumn(b.rank_change, F.col(f"rank_{b.name.removeprefix('evi_')}") - F.col("rank_main"))
     return out
