@@ -16,10 +16,10 @@ from pyspark.sql import SparkSession
 
 
 def _query_functions() -> dict:
-    from panelworks.plans import audit, clusters, index, outputs, snapshot
+    from panelworks.plans import audit, clusters, history, index, outputs, snapshot
 
     found = {}
-    for module in (audit, index, snapshot, clusters, outputs):
+    for module in (audit, index, snapshot, clusters, history, outputs):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
