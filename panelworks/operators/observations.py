@@ -13,7 +13,7 @@ key's rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.functions.dimensions import keep_members, lookup
@@ -255,3 +255,28 @@ def implausible_values(
         "area_code", "indicator_code", "year", "value", "unit", "release_id", "reason",
         F.coalesce(in_window & at_bound, F.lit(False)).alias("sets_bound"),
     )
+
+
+def source_agreement(obs: DataFrame, areas: DataFrame, indicators: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """How far the values of two delivering channels lie apart, per indicator, over the cells that both report.
+
+    Each channel's deliveries are resolved on their own.  A cell then holds one
+    value per channel, and its few channels are paired within the row.
+    """
+    rows = screen_for_grid(obs.where(F.col("source").isNotNull()), indicators, grid)
+    resolved = rows.groupBy(*CELL_KEYS, "source").agg(F.max(F.struct("reported_at", "release_id", "value")).alias("_w"))
+    resolved = resolved.join(areas.select("area_code"), "area_code", "left_semi").withColumn("number", parse_decimal(F.col("_w.value")))
+    cells = resolved.where(F.col("number").isNotNull()).groupBy(*CELL_KEYS).agg(F.collect_list(F.struct("source", "number")).alias("_own"))
+
+    def pairs_of(a: Column) -> Column:
+        later = F.filter("_own", lambda b: b["source"] > a["source"])
+        return F.transform(later, lambda b: F.struct(
+            a["source"].alias("source_a"), b["source"].alias("source_b"), (a["number"] - b["number"]).alias("difference")))
+
+    pairs = cells.select("indicator_code", F.explode(F.flatten(F.transform("_own", pairs_of))).alias("_p")).select("indicator_code", "_p.*")
+    return pairs.groupBy("indicator_code", "source_a", "source_b").agg(
+        F.count(F.lit(1)).alias("shared_cells"),
+        F.count_if(F.col("difference") == 0).alias("equal_cells"),
+        F.avg("difference").alias("mean_difference"),
+        F.avg(F.abs("difference")).alias("mean_abs_difference"),
+    )

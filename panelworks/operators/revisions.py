@@ -71,22 +71,43 @@ def impact_indices(spec: IndexSpec = DEFAULT_INDEX) -> dict[str, str]:
     return {v: own.get(v, max(spec.blends, key=lambda b: b.extra_weight).name) for v in VARIABLES}
 
 
+def _winners_by_instant(obs: DataFrame, areas: DataFrame, indicators: DataFrame, grid: GridSpec) -> DataFrame:
+    """``(*cell, since, value, release_id)``: what each grid cell held after every instant of delivery.
+
+    Deliveries of one instant collapse to the winner before the rows are shuffled.
+    """
+    rows = screen_for_grid(obs, indicators, grid).groupBy(*CELL_KEYS, F.col("reported_at").alias("since")).agg(
+        F.max(F.struct("release_id", "value")).alias("_w"))
+    return rows.join(areas.select("area_code"), "area_code", "left_semi").select(
+        *CELL_KEYS, "since", parse_decimal(F.col("_w.value")).alias("value"), F.col("_w.release_id").alias("release_id"))
+
+
 def value_spans(obs: DataFrame, areas: DataFrame, indicators: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Every value that a grid cell ever had: ``(*cell, value, since, until, latest)``.
 
     It was current after ``since`` up to and including ``until`` (NULL for the
-    last one); ``latest`` is the cell's value of today.  Deliveries of one
-    instant collapse to the winner before the rows are shuffled.
+    last one); ``latest`` is the cell's value of today.
     """
-    rows = screen_for_grid(obs, indicators, grid).groupBy(*CELL_KEYS, F.col("reported_at").alias("since")).agg(
-        F.max(F.struct("release_id", "value")).alias("_w"))
-    rows = rows.join(areas.select("area_code"), "area_code", "left_semi").withColumn("value", parse_decimal(F.col("_w.value")))
     cell = Window.partitionBy(*CELL_KEYS).orderBy("since")
-    return rows.select(
+    return _winners_by_instant(obs, areas, indicators, grid).select(
         *CELL_KEYS, "value", "since", F.lead("since").over(cell).alias("until"),
         F.last("value").over(cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("latest"))
 
 
+def value_history(obs: DataFrame, areas: DataFrame, indicators: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """The longest spans of time in which the current value of a grid cell stayed the same.
+
+    A value sent again unchanged begins no span; a missing value is a value of
+    its own.  ``valid_to`` is NULL for the value of today.
+    """
+    cell = Window.partitionBy(*CELL_KEYS).orderBy("since")
+    rows = _winners_by_instant(obs, areas, indicators, grid)
+    before = F.lag(F.struct("value")).over(cell)
+    begins = before.isNull() | ~before["value"].eqNullSafe(F.col("value"))
+    return rows.withColumn("_begins", begins).where("_begins").select(
+        *CELL_KEYS, "value", F.col("since").alias("valid_from"), F.lead("since").over(cell).alias("valid_to"), "release_id")
+
+
 def values_as_of_dates(spans: DataFrame, instants: list[dt.datetime]) -> DataFrame:
     """Per instant, indicator and year: areas with a value, how many of these values were final, and their mean.
 

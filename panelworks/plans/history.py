@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from panelworks.operators import cluster as cl_ops
 from panelworks.operators import coverage as cov_ops
 from panelworks.operators import index as idx_ops
+from panelworks.operators import influence, outlook, repair
+from panelworks.operators import observations as obs_ops
 from panelworks.operators import revisions as rev_ops
 from panelworks.operators import trends as trend_ops
 from panelworks.plans.clusters import points
@@ -80,3 +82,42 @@ def robust_trends(spark: SparkSession, folder: str) -> DataFrame:
 def possible_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """Areas that lead the risk-gap ranking of a year under some weight of services employment."""
     return trend_ops.possible_leaders(index_stages(spark, folder).indexed)
+
+
+def value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that a grid cell ever had, with the time in which it was the current one; published as a table."""
+    t, jobs = load_tables(spark, folder), jobs_for(spark, folder)
+    jobs.publish(rev_ops.value_history(t.observations, t.areas, t.indicators), "value_history")
+    return jobs.read("value_history")
+
+
+def source_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the delivering channels lie apart on the cells that two of them report."""
+    t = load_tables(spark, folder)
+    return obs_ops.source_agreement(t.observations, t.areas, t.indicators)
+
+
+def repair_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Current values that change once misspelt codes are repaired; repaired rows and those beyond repair are published aside."""
+    t, jobs = load_tables(spark, folder), jobs_for(spark, folder)
+    rows = repair.repair_codes(t.observations, t.areas, t.indicators)
+    jobs.publish_many({
+        "repaired_observations": rows.where("state = 'repaired'").drop("state"),
+        "unrepaired_observations": rows.where("state = 'unknown'").drop("state"),
+        "repaired_values": repair.repaired_values(rows),
+    })
+    return jobs.read("repaired_values")
+
+
+def scaling_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each area that sets a scaling bound shifts the index and ranking of all others."""
+    p = index_stages(spark, folder)
+    checkpoint_dir(spark)
+    return influence.scaling_influence(p.wide.checkpoint(eager=True), p.windows, p.index_spec)
+
+
+def area_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each area would move if it followed the one that stood in its place years ago; published as a table."""
+    p, jobs = index_stages(spark, folder), jobs_for(spark, folder)
+    jobs.publish(outlook.area_outlook(p.index, p.windows), "area_outlook")
+    return jobs.read("area_outlook")

@@ -20,8 +20,8 @@ from panelworks.plans.jobs import cardinality_checks, jobs_for, summary_row
 from panelworks.plans.stages import audit_stages, index_stages
 from panelworks.session import fresh_dir, work_dir
 from panelworks.sources import api, delimited, landed
-from panelworks.sources.tables import load_tables, table_path
-from panelworks.streaming import deliveries, sessions
+from panelworks.sources.tables import TABLE_SCHEMAS, load_tables, table_path
+from panelworks.streaming import deliveries, requests, sessions
 
 DEFAULT_CUT_OFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_PROFILE_KEYS = ("XLA#2024", "XNH#2024", "XBB#2024")
@@ -51,6 +51,11 @@ def read_landed_csv_declared(spark: SparkSession, folder: str) -> DataFrame:
     return jobs_for(spark, folder).read_landed(with_header=False)
 
 
+def read_landed_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """The type that each column of the landed CSV files with a header line turns out to have."""
+    return landed.inferred_columns(load_tables(spark, folder).landed_lines)
+
+
 def quarantine_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed CSV lines that are not header, blank or well-formed data, with the reason."""
     return landed.quarantine_landed_lines(load_tables(spark, folder).landed_lines)
@@ -202,11 +207,16 @@ def merge_observation_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.merge_releases(t.observations, t.areas, t.indicators, fresh_dir(spark, "merged"))
 
 
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table read as a file stream."""
+    path = table_path(folder, name)
+    glob = path[:-1] + "[" + path[-1] + "]"
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("basePath", folder.rstrip("/")).parquet(glob)
+
+
 def observation_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The observations table read as a file stream."""
-    path = table_path(folder, "observations")
-    glob = path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(deliveries.OBSERVATION_SCHEMA).option("basePath", folder.rstrip("/")).parquet(glob)
+    return table_stream(spark, folder, "observations")
 
 
 def stream_current_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,3 +246,10 @@ def delivery_sessions(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "stream_sessions")
     sessions.start_session_stream(observation_stream(spark, folder), f"{root}/tables", f"{root}/checkpoint").awaitTermination()
     return sessions.read_sessions(spark, f"{root}/tables")
+
+
+def unanswered_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming job that reports failed API attempts which no valid attempt of the same request followed in time."""
+    root = fresh_dir(spark, "stream_requests")
+    requests.start_request_stream(table_stream(spark, folder, "api_responses"), f"{root}/tables", f"{root}/checkpoint").awaitTermination()
+    return requests.read_unanswered(spark, f"{root}/tables")

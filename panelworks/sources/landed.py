@@ -15,7 +15,7 @@ gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.values import INTEGER_PATTERN, parse_decimal, strip_blanks
@@ -107,3 +107,36 @@ def quarantine_landed_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither header, blank nor well-formed data, with the reason."""
     bad = _lines(lines, None).where(F.col("reason").isNotNull())
     return bad.select("file_name", "line_no", "reason", "line")
+
+
+def inferred_columns(lines: DataFrame) -> DataFrame:
+    """The narrowest type that fits every text of each column, per file with a header line.
+
+    No line is rejected: fields that a short line lacks count as empty and
+    surplus ones are ignored.  All lines of a file take part, in one aggregate
+    per file and field, so a misfit on the last line widens the type too.
+    """
+    rows = split_fields(lines.where(~F.col("file_name").endswith(NO_HEADER_SUFFIX)))
+    is_header = F.col("line_no") == 1
+    fields = rows.where(is_header | (F.col("_clean") != "")).select("file_name", is_header.alias("_header"), F.posexplode("_fields").alias("_at", "_text"))
+    data, text = ~F.col("_header"), F.col("_text")
+    fits = {
+        "boolean": F.lower(text).isin("true", "false"),
+        "bigint": text.rlike(r"^[+-]?[0-9]+\z") & text.try_cast("bigint").isNotNull(),
+        "double": text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
+    }
+    filled = data & (text != "")
+    columns = fields.groupBy("file_name", "_at").agg(
+        F.max(F.when(F.col("_header"), text)).alias("column_name"),
+        F.count_if(data).alias("_lines"),
+        F.count_if(filled).alias("filled_rows"),
+        *[F.count_if(filled & ~fit).alias(f"_not_{kind}") for kind, fit in fits.items()],
+    )
+    kind = F.when(F.col("filled_rows") == 0, "string")
+    for name in fits:
+        kind = kind.when(F.col(f"_not_{name}") == 0, name)
+    # Every line has a first field, so the count there is that of the file's lines.
+    file_lines = F.max("_lines").over(Window.partitionBy("file_name"))
+    return columns.withColumn("_lines", file_lines).where(F.col("column_name").isNotNull()).select(
+        "file_name", (F.col("_at") + 1).alias("position"), "column_name", kind.otherwise("string").alias("inferred_type"),
+        "filled_rows", (F.col("_lines") - F.col("filled_rows")).alias("empty_rows"))
