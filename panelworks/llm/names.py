@@ -55,6 +55,12 @@ GIVEN_NAMES = {
         "Георгий", "Григорий", "Даниил", "Денис", "Дмитрий", "Евгений", "Егор", "Иван", "Игорь", "Илья", "Кирилл",
         "Константин", "Лев", "Леонид", "Максим", "Матвей", "Михаил", "Никита", "Николай", "Олег", "Павел", "Пётр",
         "Роман", "Руслан", "Семён", "Сергей", "Станислав", "Степан", "Тимофей", "Фёдор", "Эдуард", "Юрий", "Ярослав"],
+    ("greek", "female"): [
+        "Αγγελική", "Αικατερίνη", "Αλεξάνδρα", "Αναστασία", "Άννα", "Βασιλική", "Γεωργία", "Δέσποινα", "Δήμητρα", "Ειρήνη", "Ελένη",
+        "Ευαγγελία", "Ιωάννα", "Κατερίνα", "Κωνσταντίνα", "Μαρία", "Παναγιώτα", "Παρασκευή", "Σοφία", "Χριστίνα"],
+    ("greek", "male"): [
+        "Αθανάσιος", "Αλέξανδρος", "Αναστάσιος", "Αντώνης", "Βασίλης", "Γεώργιος", "Γιάννης", "Γιώργος", "Δημήτρης", "Δημήτριος",
+        "Ευάγγελος", "Ιωάννης", "Κώστας", "Κωνσταντίνος", "Μιχάλης", "Νίκος", "Νικόλαος", "Παναγιώτης", "Σπύρος", "Χρήστος"],
 }
 
 #: Forms of address that stand before a person's name, whatever the name is.

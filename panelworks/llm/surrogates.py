@@ -25,10 +25,13 @@ ALPHABETS = (
     "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿß",
     "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
     "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
-#: The same for surnames, where vowels replace vowels.
+#: The same for surnames, where vowels replace vowels and every letter has a partner; no letter stands twice.
 NAME_ALPHABETS = (
-    "aeiou", "bcdfghjklmnprstvwz", "AEIOU", "BCDFGHJKLMNPRSTVWZ", "áéíóúäöüèêàâ", "аеиоуыэюя", "бвгджзклмнпрстфхцчш",
-    "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШ")
+    "aeiou", "bcdfghjklmnprstvwz", "qxy", "AEIOU", "BCDFGHJKLMNPRSTVWZ", "QXY",
+    "áéíóúäöüèêàâ", "ãåæëìîïòôõøùûýÿāăąēęěīōőœūůű", "çñßćčďđğģķļłńņňřśşšťźżž",
+    "ÀÁÂÃÄÅÆÈÉÊËÌÍÎÏÒÓÔÕÖØÙÚÛÜÝĀĂĄĒĘĚĪİŌŐŒŪŮŰ", "ÇÐÑÞĆČĎĐĞĢĶĻŁŃŅŇŘŚŞŠŤŹŻŽ",
+    "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "ёйщъь", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШ", "ЁЙЩЪЫЬ", "ђѓєѕіїјљњћќѝўџѐ", "ЂЃЄЅІЇЈЉЊЋЌЍЎЏЀ",
+    "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ", "ΆΈΉΊΌΎΏ")
 HEX = "0123456789abcdef"
 ROUNDS = 6
 
@@ -119,7 +122,7 @@ class Replacer:
         self.numbered = [(kind, re.compile(pattern), make) for kind, pattern, make in numbered]
         self.email = re.compile(r"(?<![\w.+%-])([\w.+%-]+)@((?:[\w-]+\.)+)([^\W\d_]{2,})")
         self.given = {name: (key, i) for key, names in GIVEN_NAMES.items() for i, name in enumerate(names)}
-        capital = "[A-ZÀ-ÖØ-ÞĀĂĄĆČĎĐĒĘĚĞĢĪİĶĻŁŃŅŇŌŐŒŘŚŞŠŤŪŮŰŹŻŽЀ-Я]"
+        capital = "[A-ZÀ-ÖØ-ÞĀĂĄĆČĎĐĒĘĚĞĢĪİĶĻŁŃŅŇŌŐŒŘŚŞŠŤŪŮŰŹŻŽЀ-ЯΆΈ-ΏΑ-Ω]"
         part = rf"{capital}[\w'’-]+"
         # What follows is only looked at, as it may begin a name itself.
         self.name = re.compile(rf"(?<![^\W_])({capital}\w+)(?=(?:-{capital}\w+)?(?: {capital}\.)? (?:(?:van|von|de|del|la|du|der|den) ){{0,2}}({part}))")
@@ -167,9 +170,14 @@ class Replacer:
         return GIVEN_NAMES[key][self.permutation.other(place, len(GIVEN_NAMES[key]), "|".join(key))]
 
     def _family(self, value: str) -> str:
-        # Cyrillic surnames show the gender in their ending.
-        ending = value[-2:] if "а" <= value[-1] <= "я" else ""
-        return self.permutation.spelled(value[: len(value) - len(ending)], "family", NAME_ALPHABETS) + ending
+        # Cyrillic and Greek surnames show the gender in their ending.
+        shown = len(value) > 3 and ("а" <= value[-1] <= "я" or "ά" <= value[-1] <= "ώ")
+        stem, ending = (value[:-2], value[-2:]) if shown else (value, "")
+        while True:
+            stem = self.permutation.spelled(stem, "family", NAME_ALPHABETS)
+            # Given names are surrogates of given names only, so going on until another one comes keeps people apart.
+            if stem + ending not in self.given:
+                return stem + ending
 
     def entities(self, text: str) -> list[tuple[int, int, str, str]]:
         """``(start, end, kind, surrogate)`` of all entities, in text order, without overlaps."""
