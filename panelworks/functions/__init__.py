@@ -6,6 +6,7 @@ from panelworks.functions.values import (
     format_fixed,
     is_decimal_text,
     parse_decimal,
+    parse_decimals,
     round_half_away,
     strip_blanks,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "format_fixed",
     "is_decimal_text",
     "parse_decimal",
+    "parse_decimals",
     "round_half_away",
     "strip_blanks",
 ]

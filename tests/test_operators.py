@@ -304,3 +304,13 @@ def test_rankings_side_by_side_keep_areas_of_either_side(spark):
     assert got == {
         "A": ("a", False, 0.1, 0.5, 2, 1, -1), "B": (None, True, 0.3, 0.5, 1, 1, 0),
         "C": ("c", False, None, None, None, None, None), "D": ("d", False, None, 0.2, None, 3, None)}
+
+
+def test_series_values_are_read_once_and_carried_forward(spark):
+    texts = [" 7", None, "..", "3.5", "1e999", "x", "", "4", "1.2.3", "5 ", "6"]
+    rows = spark.createDataFrame([([(t,) for t in texts],)], "winners array<struct<value: string>>")
+    out = panel_ops.series_values(rows, 2015, 2025)
+    assert out.first()["_values"] == [7.0, None, None, 3.5, None, None, None, 4.0, None, 5.0, 6.0]
+    filled = out.select("_filled")
+    assert filled.first()[0] == [7.0, 7.0, 7.0, 3.5, 3.5, 3.5, 3.5, 4.0, 4.0, 5.0, None]
+    assert filled._jdf.queryExecution().optimizedPlan().toString().count("try_cast") == 1
