@@ -18,11 +18,13 @@ def series_versions(obs: DataFrame, indicators: DataFrame, grid: GridSpec = DEFA
 
     The first value of a cell is the earliest delivered one that can be read.
     """
-    rows = screen_for_grid(obs, indicators, grid)
-    delivery, readable = F.struct(*WINNER_FIELDS), parse_decimal(F.col("value")).isNotNull()
+    delivery = F.struct(*WINNER_FIELDS)
+    # Read every value once, not once for each year that it is compared with.
+    rows = screen_for_grid(obs, indicators, grid).select(
+        "area_code", "indicator_code", "year", delivery.alias("_any"), F.when(parse_decimal(F.col("value")).isNotNull(), delivery).alias("_readable"))
     years = range(grid.first_year, grid.last_year + 1)
-    picked = [F.max(F.when(F.col("year") == y, delivery)).alias(f"_last{y}") for y in years]
-    picked += [F.min(F.when((F.col("year") == y) & readable, delivery)).alias(f"_first{y}") for y in years]
+    picked = [F.max(F.when(F.col("year") == y, F.col("_any"))).alias(f"_last{y}") for y in years]
+    picked += [F.min(F.when(F.col("year") == y, F.col("_readable"))).alias(f"_first{y}") for y in years]
     return rows.groupBy("area_code", "indicator_code").agg(*picked).select(
         "area_code", "indicator_code", F.array(*[f"_last{y}" for y in years]).alias("winners"), F.array(*[f"_first{y}" for y in years]).alias("firsts"))
 
@@ -33,7 +35,8 @@ def revised_cells(versions: DataFrame, areas: DataFrame, grid: GridSpec = DEFAUL
     window = (windows.analysis_first - grid.first_year + 1, windows.analysis_last - windows.analysis_first + 1)
     pairs = F.explode(F.arrays_zip(F.slice("winners", *window).alias("now"), F.slice("firsts", *window).alias("first")))
     cells = known.select("indicator_code", pairs.alias("cell"))
-    same = parse_decimal(F.col("cell.now.value")).eqNullSafe(parse_decimal(F.col("cell.first.value")))
+    now, first = F.col("cell.now.value"), F.col("cell.first.value")
+    same = now.eqNullSafe(first) | parse_decimal(now).eqNullSafe(parse_decimal(first))  # equal texts need not be read
     return cells.groupBy("indicator_code").agg(F.count_if(~same).alias("revised_cells"))
 
 

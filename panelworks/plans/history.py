@@ -37,6 +37,8 @@ def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
     versions = rev_ops.series_versions(t.observations, t.indicators, now.grid_spec).checkpoint(eager=True)
     # Both computations start from the same pass over the feed.
     now.series, first.series = versions.drop("firsts"), versions.select("area_code", "indicator_code", F.col("firsts").alias("winners"))
+    # The scaling bounds and the scaled values both read a wide table, so each is built once.
+    now.wide, first.wide = now.wide.checkpoint(eager=True), first.wide.checkpoint(eager=True)
     impact = rev_ops.revision_impact(now.wide, now.bounds, first.wide, first.bounds, now.index_spec)
     revised = rev_ops.revised_cells(versions, t.areas, now.grid_spec, now.windows)
     names = F.create_map(*[F.lit(x) for pair in rev_ops.impact_indices(now.index_spec).items() for x in pair])

@@ -99,3 +99,12 @@ def test_one_outlier_barely_moves_a_trend(spark):
     bounds = spark.createDataFrame([("v", 0.0, 10.0)], "variable string, min_value double, max_value double")
     found = {r.area_code: (r.observed_years, r.slope, r.scaled_slope) for r in trends.robust_trends(clean, bounds).collect()}
     assert found == {"plain": (5, 1.0, 0.1), "outlier": (5, 1.0, 0.1), "one": (1, None, None), "none": (0, None, None)}
+
+
+def test_impact_reads_stored_wide_tables(spark, small_dir, monkeypatch):
+    """Bounds and scaled values share a wide table, so it must not be built again for each of them."""
+    given, compare = [], history.rev_ops.revision_impact
+    monkeypatch.setattr(history.rev_ops, "revision_impact", lambda *frames: given.extend(frames[:4]) or compare(*frames))
+    history.revision_impact(spark, small_dir)
+    plans = [frame._jdf.queryExecution().optimizedPlan().toString() for frame in given]
+    assert [plan.count("Aggregate") for plan in plans] == [0, 1, 0, 1]
