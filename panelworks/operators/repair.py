@@ -26,6 +26,11 @@ def code_repairs(obs: DataFrame, dim: DataFrame, column: str) -> DataFrame:
 
 
 def repair_codes(obs: DataFrame, areas: DataFrame, indicators: DataFrame) -> DataFrame:
+    """``apply_repairs`` with the repairs that the feed itself calls for."""
+    return apply_repairs(obs, code_repairs(obs, areas, "area_code"), code_repairs(obs, indicators, "indicator_code"))
+
+
+def apply_repairs(obs: DataFrame, area_repairs: DataFrame, indicator_repairs: DataFrame) -> DataFrame:
     """Every row with its codes repaired, what was delivered beside them, and its ``state``.
 
     ``state`` is ``known`` (nothing to repair), ``repaired`` or ``unknown``
@@ -33,8 +38,8 @@ def repair_codes(obs: DataFrame, areas: DataFrame, indicators: DataFrame) -> Dat
     area with a large share of the feed meets no partner in the joins.
     """
     rows, missing = obs.select(*OBSERVATION_COLUMNS), []
-    for column, dim in (("area_code", areas), ("indicator_code", indicators)):
-        repairs = code_repairs(obs, dim, column).select(F.col("delivered").alias(f"_{column}"), F.col("known").alias("_known"))
+    for column, repairs in (("area_code", area_repairs), ("indicator_code", indicator_repairs)):
+        repairs = repairs.select(F.col("delivered").alias(f"_{column}"), F.col("known").alias("_known"))
         rows = rows.join(repairs, F.col(column) == F.col(f"_{column}"), "left")
         missing.append(F.col(f"_{column}").isNotNull() & F.col(f"_no_{column}"))
         rows = rows.withColumn(f"_no_{column}", F.col("_known").isNull()).withColumn(f"delivered_{column}", F.col(column)).withColumn(

@@ -102,10 +102,17 @@ def source_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def repair_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Current values that change once misspelt codes are repaired; repaired rows and those beyond repair are published aside."""
     t, jobs = load_tables(spark, folder), jobs_for(spark, folder)
-    rows = repair.repair_codes(t.observations, t.areas, t.indicators)
+    # Spark knows the size of stored repairs; unless there are very many, the feed is matched with them where it lies.
     jobs.publish_many({
-        "repaired_observations": rows.where("state = 'repaired'").drop("state"),
-        "unrepaired_observations": rows.where("state = 'unknown'").drop("state"),
+        "area_code_repairs": repair.code_repairs(t.observations, t.areas, "area_code"),
+        "indicator_code_repairs": repair.code_repairs(t.observations, t.indicators, "indicator_code"),
+    })
+    rows = repair.apply_repairs(t.observations, jobs.read("area_code_repairs"), jobs.read("indicator_code_repairs"))
+    jobs.publish(rows.where("state != 'known'"), "misspelt_observations")
+    misspelt = jobs.read("misspelt_observations")
+    jobs.publish_many({
+        "repaired_observations": misspelt.where("state = 'repaired'").drop("state"),
+        "unrepaired_observations": misspelt.where("state = 'unknown'").drop("state"),
         "repaired_values": repair.repaired_values(rows),
     })
     return jobs.read("repaired_values")

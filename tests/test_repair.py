@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from panelworks.operators import repair, revisions
+from panelworks.plans import history
 from panelworks.sources import landed
 from panelworks.spec import GridSpec
 
@@ -47,3 +48,14 @@ def test_one_misfit_on_the_last_line_widens_a_type(spark):
     assert [tuple(r)[1:] for r in found] == [
         (1, "whole", "bigint", 4, 0), (2, "real", "double", 4, 0), (3, "flag", "boolean", 3, 1), (4, "none", "string", 0, 4),
         (5, "big", "double", 3, 1), (6, "spaced", "string", 3, 1), (7, "late", "string", 3, 1), (1, "only", "string", 0, 0)]
+
+
+def test_repairs_are_stored_before_the_feed_is_matched(spark, small_dir, monkeypatch):
+    jobs = history.jobs_for(spark, small_dir)
+    monkeypatch.setattr(history, "jobs_for", lambda *_: jobs)
+    changed = history.repair_codes(spark, small_dir)
+    assert changed.count() > 0
+    repairs = jobs.read("area_code_repairs").where("known IS NOT NULL")
+    assert repairs.count() > 0 and repairs.where("upper(trim(delivered)) != upper(trim(known))").count() == 0
+    misspelt, parts = jobs.read("misspelt_observations"), [jobs.read(f"{kind}_observations") for kind in ("repaired", "unrepaired")]
+    assert misspelt.count() == sum(part.count() for part in parts)
