@@ -15,7 +15,9 @@ Three ways to keep results current while deliveries keep landing:
 * ``merge_releases``: a batch job that applies releases in ascending order
   into a stored current table and records every release merged with its row
   count, so a stopped run resumes from the next one and a release that has
-  grown since is merged again.
+  grown since is merged again.  A commit adds its deliveries beside the rows
+  stored before, readers see the winner of both, and the last commit of a run
+  rewrites them as one row per cell, so no row is rewritten for every commit.
 
 Progress lives in the streaming checkpoint or in a note committed together with
 the stored table; stored versions are written to new folders and committed by
@@ -64,6 +66,22 @@ def current_rows(stored: DataFrame) -> DataFrame:
     )
 
 
+def _stored(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The stored rows of table ``name``, one per key, or None if nothing is committed.
+
+    Only the current table can have deliveries beside its own files, listed in its note.
+    """
+    found = store.committed(spark, root, name)
+    if found is None:
+        return None
+    path, note = found
+    rows, added = spark.read.parquet(path), note.splitlines()[1:]
+    if not added:
+        return rows
+    deliveries = spark.read.schema(rows.schema).parquet(*[f"{root}/{folder}" for folder in added])
+    return rows.unionByName(deliveries).groupBy(*CELL_KEYS).agg(F.max("_w").alias("_w"))
+
+
 def _upsert(spark: SparkSession, root: str, name: str, updates: DataFrame, keys: list[str]) -> None:
     """New version of table ``name`` = stored rows of untouched keys + ``updates``; committed by marker.
 
@@ -71,11 +89,10 @@ def _upsert(spark: SparkSession, root: str, name: str, updates: DataFrame, keys:
     """
     updates = updates.persist()
     try:
-        path = store.committed_path(spark, root, name)
-        if path is None:
+        old = _stored(spark, root, name)
+        if old is None:
             merged = updates
         else:
-            old = spark.read.parquet(path)
             touched = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
             same_key = [old[k].eqNullSafe(touched[f"_u_{k}"]) for k in keys]
             merged = old.join(touched, same_key, "left_anti").unionByName(updates)
@@ -112,7 +129,10 @@ def start_current_stream(
 
 def read_current_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored current table kept by ``start_current_stream`` or ``merge_releases``."""
-    return current_rows(store.read_committed(spark, table_root, "current_observations"))
+    stored = _stored(spark, table_root, "current_observations")
+    if stored is None:
+        raise FileNotFoundError(f"no current table is committed under {table_root}")
+    return current_rows(stored)
 
 
 # ---------------------------------------------------------------------------
@@ -186,7 +206,8 @@ def merge_releases(
     once into its winning deliveries, stored by commit; ``releases_per_commit``
     releases are then applied at a time (the merge rule is associative, so
     applying them together equals applying them one by one).  The releases
-    merged are recorded with the table in one commit.  ``stop_after_commits``
+    merged are recorded with the table in one commit, as are the folders that
+    hold deliveries not yet rewritten into the table's own files.  ``stop_after_commits``
     ends the run early, as a stop would.  Returns the stored table.
     """
     spark = observations.sparkSession
@@ -201,23 +222,29 @@ def merge_releases(
     place = F.array_position(F.array(*map(F.lit, pending)).cast("array<string>"), release) - 1
     rows = observations.withColumn("_commit", F.floor(place / releases_per_commit).cast("int")).where(F.col("_commit") >= 0)
     winners = keep_members(_winners(rows, indicators, grid, "_commit"), "area_code", areas, "area_code")
-    staged = f"{table_root}/pending/{new_run_id()}"
+    staged = f"pending/{new_run_id()}"
     if chunks:
-        winners.write.partitionBy("_commit").parquet(staged)
+        winners.write.partitionBy("_commit").parquet(f"{table_root}/{staged}")
+        filled = {r[0] for r in spark.read.schema(winners.schema).parquet(f"{table_root}/{staged}").select("_commit").distinct().collect()}
     for number, chunk in enumerate(chunks[:stop_after_commits]):
-        merged = spark.read.schema(winners.schema).parquet(staged).where(F.col("_commit") == number).select(*CELL_KEYS, "_w")
-        path = store.committed_path(spark, table_root, "current_observations")
-        if path is not None:
-            merged = spark.read.parquet(path).unionByName(merged).groupBy(*CELL_KEYS).agg(F.max("_w").alias("_w"))
         done |= {r: delivered[r] for r in chunk}
-        store.publish(merged, table_root, "current_observations", note=json.dumps(done))
+        found = store.committed(spark, table_root, "current_observations")
+        if found is None:
+            first = spark.read.schema(winners.schema).parquet(f"{table_root}/{staged}").where(F.col("_commit") == number)
+            store.publish(first.select(*CELL_KEYS, "_w"), table_root, "current_observations", note=json.dumps(done))
+            continue
+        path, note = found
+        added = note.splitlines()[1:] + [f"{staged}/_commit={number}"] * (number in filled)
+        store.commit(spark, table_root, "current_observations", path, "\n".join([json.dumps(done), *added]))
+        if number == len(chunks) - 1 and added:
+            store.publish(_stored(spark, table_root, "current_observations"), table_root, "current_observations", note=json.dumps(done))
     return read_current_table(spark, table_root)
 
 
 def merged_releases(spark: SparkSession, table_root: str) -> dict[str, int]:
     """The releases merged so far and how many rows each had."""
     found = store.committed(spark, table_root, "current_observations")
-    return json.loads(found[1]) if found and found[1] else {}
+    return json.loads(found[1].partition("\n")[0]) if found and found[1] else {}
 
 
 def last_merged_release(spark: SparkSession, table_root: str) -> str | None:

@@ -56,6 +56,26 @@ def test_merge_resumes_from_the_next_release(spark, small_dir, scratch):
     assert same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in expected]) is None
 
 
+def test_a_commit_of_releases_does_not_rewrite_the_stored_rows(spark, scratch):
+    areas = spark.createDataFrame([("A",), ("B",)], "area_code string")
+    indicators = spark.createDataFrame([("I",)], "indicator_code string")
+    rows = [("A", "I", 2020, str(n), "api", f"R{n}", dt.datetime(2020, n, 1)) for n in (1, 2, 3, 4)]
+    rows.append(("B", "I", 2021, "7", "api", "R2", dt.datetime(2020, 2, 1)))
+    obs = spark.createDataFrame(rows, deliveries.OBSERVATION_SCHEMA)
+
+    def merged(stop):
+        out = deliveries.merge_releases(obs, areas, indicators, scratch, releases_per_commit=1, stop_after_commits=stop)
+        return sorted((r.area_code, r.value) for r in out.collect()), deliveries.store.committed_path(spark, scratch, "current_observations")
+
+    first, files = merged(1)
+    assert first == [("A", 1.0)]
+    assert merged(1) == ([("A", 2.0), ("B", 7.0)], files)
+    assert merged(1) == ([("A", 3.0), ("B", 7.0)], files)
+    last, rewritten = merged(None)
+    assert last == [("A", 4.0), ("B", 7.0)]
+    assert spark.read.parquet(rewritten).count() == 2  # one row per cell again
+
+
 def test_stream_survives_a_restart(spark, small_dir, scratch):
     # The feed is split into delivery files that arrive in two batches, rows in reverse order.
     table = pq.read_table(os.path.join(small_dir, "observations.parquet"))
