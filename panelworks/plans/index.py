@@ -73,7 +73,7 @@ def index_contributions(spark: SparkSession, folder: str) -> DataFrame:
 def forward_fill_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Errors that carrying known values forward would have made, per variable and years carried."""
     p = index_stages(spark, folder)
-    return panel_ops.forward_fill_backtest(p.clean_with_names, idx_ops.variable_bounds(p.bounds))
+    return panel_ops.forward_fill_backtest(p.clean_input, idx_ops.variable_bounds(p.bounds))
 
 
 def implausible_values(spark: SparkSession, folder: str) -> DataFrame:
