@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelworks.functions.values import parse_decimal
+from panelworks.operators import cluster as cl_ops
 from panelworks.operators import index as idx_ops
 from panelworks.operators import observations as obs_ops
 from panelworks.operators import panel as panel_ops
@@ -19,7 +20,7 @@ from panelworks.operators.profiles import double_text
 from panelworks.operators.quantiles import exact_median
 from panelworks.operators.ranking import compare_rankings, year_over_year
 from panelworks.operators.reconcile import recomputed_index, reconcile_summary
-from panelworks.spec import INDEX_COLUMNS, VARIABLES, PanelWindows
+from panelworks.spec import DEFAULT_KMEANS, INDEX_COLUMNS, VARIABLES, PanelWindows
 
 OBS_SCHEMA = "area_code string, indicator_code string, year int, value string, source string, release_id string, reported_at timestamp"
 
@@ -314,3 +315,25 @@ def test_series_values_are_read_once_and_carried_forward(spark):
     filled = out.select("_filled")
     assert filled.first()[0] == [7.0, 7.0, 7.0, 3.5, 3.5, 3.5, 3.5, 4.0, 4.0, 5.0, None]
     assert filled._jdf.queryExecution().optimizedPlan().toString().count("try_cast") == 1
+
+
+def test_all_fits_of_a_sweep_share_their_passes_over_the_points(spark):
+    places = [(0.1, 0.1), (0.1, 0.2), (0.9, 0.1), (0.9, 0.2), (0.5, 0.9), (0.5, 0.8)]
+    points = spark.createDataFrame([(f"A{i}", *p) for i, p in enumerate(places)], "area_code string, evi_main_avg double, dri_avg double")
+    prepared = cl_ops.prepared_points(points)
+    group = "test-sweep"
+    spark.sparkContext.setJobGroup(group, "a sweep of 20 seeds")
+    fits = cl_ops.kmeans_sweep(prepared)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    prepared.unpersist()
+    assert [f.seed for f in fits] == list(DEFAULT_KMEANS.seeds)
+    assert cl_ops.best_fit(fits).cost == pytest.approx(0.015)
+    assert 0 < len(jobs) < len(fits)
+
+
+def test_a_sweep_finds_no_more_clusters_than_places(spark):
+    points = spark.createDataFrame([(f"A{i}", 0.5, i % 2 / 2) for i in range(9)], "area_code string, evi_main_avg double, dri_avg double")
+    fits = cl_ops.kmeans_sweep(cl_ops.prepared_points(points))
+    assert {len(f.model.clusterCenters()) for f in fits} == {2} and {f.cost for f in fits} == {0.0}
+    assert cl_ops.kmeans_sweep(cl_ops.prepared_points(points.limit(0))) == []
