@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelworks.operators import observations as obs_ops
 from panelworks.operators import profiles as prof_ops
 from panelworks.plans import clusters, index, outputs
-from panelworks.plans.jobs import PanelJobs
+from panelworks.plans.jobs import PanelJobs, cardinality_checks, summary_row
 from panelworks.plans.stages import index_stages
 from panelworks.sources.tables import load_tables
 from panelworks.streaming import deliveries
@@ -177,3 +177,12 @@ def test_feed_counts_match_the_listed_rows(spark, small_dir):
     assert found.orphan_rows == obs_ops.orphan_observations(t.observations, t.areas, t.indicators).count()
     assert found.duplicate_key_rows == obs_ops.duplicate_rows(t.observations).count()
     assert tuple(obs_ops.feed_counts(t.observations.limit(0), t.areas, t.indicators).first()) == (0, 0, 0)
+
+
+def test_tables_of_the_audit_do_not_read_the_feed_again(spark, small_dir):
+    p = index_stages(spark, small_dir)
+    expected = sorted(map(tuple, p.panel.collect()), key=repr)
+    p.materialize_panel()
+    assert sorted(map(tuple, p.panel.collect()), key=repr) == expected
+    for table in (cardinality_checks(p), summary_row(p)):
+        assert not any("observations.parquet" in file for file in table.inputFiles())
